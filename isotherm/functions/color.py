@@ -107,14 +107,18 @@ def ramp_by_name(value, name_col, scales: dict[str, Iterable[Stop]]) -> dict[str
 
 
 def pack_argb(alpha, red, green, blue) -> Column:
-    """alpha * 2^24 + red * 2^16 + green * 2^8 + blue, as a signed 32-bit int."""
-    packed = (
-        F.shiftleft(_lit(alpha).cast("long"), 24)
-        + F.shiftleft(_col(red).cast("long"), 16)
-        + F.shiftleft(_col(green).cast("long"), 8)
-        + _col(blue).cast("long")
+    """alpha * 2^24 + red * 2^16 + green * 2^8 + blue as a 32-bit int (two's complement).
+
+    Built from int shifts and ORs only, so each channel is referenced once
+    and an alpha of 128 or more wraps to a negative int instead of
+    overflowing.
+    """
+    return (
+        F.shiftleft(_lit(alpha).cast("int"), 24)
+        .bitwiseOR(F.shiftleft(_col(red).cast("int"), 16))
+        .bitwiseOR(F.shiftleft(_col(green).cast("int"), 8))
+        .bitwiseOR(_col(blue).cast("int"))
     )
-    return F.when(packed >= 2**31, packed - 2**32).otherwise(packed).cast("int")
 
 
 def hex_color(red, green, blue) -> Column:

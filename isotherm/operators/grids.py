@@ -154,8 +154,8 @@ def rolling_normals(grids: DataFrame, window_years: int) -> DataFrame:
         raise ValueError("the window must cover at least one year")
     offsets = F.sequence(F.lit(1), F.lit(window_years))
     fanned = grids.select(
-        (F.col("year") + F.explode(offsets)).alias("year"), "grid_lat", "grid_lon", F.col("temp_c").alias("past")
-    )
+        F.col("year").alias("source_year"), F.explode(offsets).alias("offset"), "grid_lat", "grid_lon", F.col("temp_c").alias("past")
+    ).select((F.col("source_year") + F.col("offset")).alias("year"), "grid_lat", "grid_lon", "past")
     past = fanned.groupBy("year", "grid_lat", "grid_lon").agg(
         F.avg("past").alias("normal"), F.count(F.lit(1)).cast("int").alias("years")
     )
@@ -207,6 +207,11 @@ def attach_grids(df: DataFrame, arrays: DataFrame, keys: Sequence[str] = ("year"
     return df.join(side, list(keys), "inner")
 
 
+def grids_broadcastable(arrays: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize grid arrays and report whether they may be broadcast."""
+    return checked_small(arrays, MAX_BROADCAST_GRIDS)
+
+
 def grid_arrays(grids: DataFrame, value: str = "temp_c", keys: Sequence[str] = ("year",)) -> DataFrame:
     """Each grid as one array of 64,800 values in node order (index + 1 for ``element_at``).
 

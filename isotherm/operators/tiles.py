@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.color import TILE_ALPHA, Stop, pack_argb, ramp, ramp_by_name
 from isotherm.functions.geo import TILE_PIXEL_ZOOM, TILE_SIZE, cell_corners, pow2, tile_lat, tile_lon
-from isotherm.operators.grids import attach_grids, bilinear_from_array
+from isotherm.operators.grids import attach_grids, bilinear_from_array, grids_broadcastable
 
 PIXELS_PER_TILE = TILE_SIZE * TILE_SIZE
 MAX_PYRAMID_ZOOM = 3
@@ -109,8 +109,14 @@ def render_grid_tiles(
     spark = tiles.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = tiles.repartition(n, *keys, *TILE_KEYS)
-    with_grid = attach_grids(spread, arrays, keys)
-    pixels = explode_pixels(with_grid)
+    stored, small = grids_broadcastable(arrays)
+    if small:
+        # Pixels are generated from the small tile rows first and then probe
+        # the broadcast grids, so the 0.5 MB array is read in place from the
+        # broadcast relation instead of travelling with every generated row.
+        pixels = explode_pixels(spread).join(F.broadcast(stored), list(keys), "inner")
+    else:
+        pixels = explode_pixels(spread.join(stored, list(keys), "inner"))
     # Each stage is its own projection so that the optimizer keeps the value
     # as one column instead of inlining it into every branch of the ramp.
     scale_cols = [scale_col] if scale_col and scale_col not in keys else []

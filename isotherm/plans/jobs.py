@@ -22,7 +22,7 @@ from isotherm.operators import tiles as tile_ops
 from isotherm.operators.common import materialize
 from isotherm.operators.layers import caption
 from isotherm.operators.observations import locate_temperatures, yearly_location_means
-from isotherm.operators.rasters import encode_pngs
+from isotherm.operators.rasters import encode_grouped_pngs, encode_pngs
 from isotherm.plans.grid_queries import DEFAULT_BASELINE, deviation_grids
 from isotherm.plans.map_queries import layer_grid_arrays
 from isotherm.session import output_root
@@ -258,7 +258,7 @@ def refresh_year(spark: SparkSession, root: str, year: int = 2000, output: str |
 def write_world_images(spark: SparkSession, pixels: DataFrame, name: str, output: str | None = None) -> DataFrame:
     """Encode each year's 360 x 180 pixel rows as one PNG at target/world/<name>/<year>.png."""
     out = _out(spark, output)
-    pngs = encode_pngs(pixels, ["year"], width=360, height=180)
+    pngs = encode_grouped_pngs(pixels, ["year"], width=360, height=180)
     with_path = pngs.withColumn("path", F.format_string(f"target/world/{name}/%d.png", F.col("year")))
     written = write_binary_files(with_path.withColumn("png_copy", F.col("png")), out, "path", "png_copy")
     written.select("year", "path").write.mode("overwrite").parquet(f"{out}/world/{name}")

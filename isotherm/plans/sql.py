@@ -68,7 +68,7 @@ def distance_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
         f"(sin(radians({lat1})) * sin(radians({lat2})) + "
         f"cos(radians({lat1})) * cos(radians({lat2})) * cos(radians({lon1} - {lon2})))"
     )
-    return f"(6378100e0 * acos(greatest(-1e0, least(1e0, {c}))))"
+    return f"(6378100e0 * acos(CASE WHEN {c} > 1e0 THEN 1e0 WHEN {c} < -1e0 THEN -1e0 ELSE {c} END))"
 
 
 def idw_sql(targets: str, target_cols: str, pair_filter: str = "TRUE") -> str:
