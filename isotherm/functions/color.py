@@ -106,6 +106,49 @@ def ramp_by_name(value, name_col, scales: dict[str, Iterable[Stop]]) -> dict[str
     return out
 
 
+def ramp_packed(value, stops: Iterable[Stop]) -> Column:
+    """The ramp color as one int (red << 16 | green << 8 | blue), null for a null value.
+
+    One comparison chain picks the bracket and blends all three channels,
+    which generates far less code than three separate channel chains.
+    """
+    v = _col(value)
+    scale = normalize_scale(stops)
+    if not scale:
+        return F.when(v.isNotNull(), F.lit(0))
+
+    def packed(r, g, b) -> Column:
+        return F.shiftleft(r, 16).bitwiseOR(F.shiftleft(g, 8)).bitwiseOR(b)
+
+    def const(stop) -> Column:
+        return F.lit((stop[1] << 16) | (stop[2] << 8) | stop[3])
+
+    expr = F.when(v < scale[0][0], const(scale[0]))
+    for lo, hi in zip(scale, scale[1:]):
+        blended = packed(*[blend_channel(v, lo[0], lo[i], hi[0], hi[i]) for i in (1, 2, 3)])
+        expr = expr.when(v < hi[0], blended)
+    return F.when(v.isNotNull(), expr.otherwise(const(scale[-1])))
+
+
+def ramp_packed_by_name(value, name_col, scales: dict[str, Iterable[Stop]]) -> Column:
+    """``ramp_packed`` with a per-row scale chosen by name; unknown or empty scales give black."""
+    v, name = _col(value), _col(name_col)
+    expr = None
+    for key, stops in scales.items():
+        branch = ramp_packed(v, stops)
+        expr = F.when(name == key, branch) if expr is None else expr.when(name == key, branch)
+    expr = F.lit(0) if expr is None else expr.otherwise(F.lit(0))
+    return F.when(v.isNotNull(), expr)
+
+
+def unpack_rgb(packed: Column) -> dict[str, Column]:
+    return {
+        "red": F.shiftright(packed, 16).bitwiseAND(F.lit(255)),
+        "green": F.shiftright(packed, 8).bitwiseAND(F.lit(255)),
+        "blue": packed.bitwiseAND(F.lit(255)),
+    }
+
+
 def pack_argb(alpha, red, green, blue) -> Column:
     """alpha * 2^24 + red * 2^16 + green * 2^8 + blue as a 32-bit int (two's complement).
 

@@ -20,7 +20,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.color import TILE_ALPHA, Stop, pack_argb, ramp, ramp_by_name
+from isotherm.functions.color import TILE_ALPHA, Stop, pack_argb, ramp, ramp_by_name, ramp_packed, ramp_packed_by_name, unpack_rgb
 from isotherm.functions.geo import TILE_PIXEL_ZOOM, TILE_SIZE, cell_corners, pow2, tile_lat, tile_lon
 from isotherm.operators.grids import attach_grids, bilinear_from_array, grids_broadcastable
 
@@ -134,16 +134,26 @@ def color_pixels(
     scale_col: str | None = None,
     alpha: int = TILE_ALPHA,
 ) -> DataFrame:
-    """Color pixel rows that carry ``value``: keys, zoom, x, y, px, py, red, green, blue, alpha."""
-    colors = _colors(F.col("value"), scale, F.col(scale_col) if scale_col else None, scales)
-    return valued.select(
+    """Color pixel rows that carry ``value``: keys, zoom, x, y, px, py, red, green, blue, alpha.
+
+    A fixed scale is applied as one packed-color chain in its own projection
+    and then unpacked, which keeps the generated code of the pixel stage
+    small.
+    """
+    if scales is None:
+        rgb = ramp_packed(F.col("value"), scale)
+    else:
+        rgb = ramp_packed_by_name(F.col("value"), F.col(scale_col), scales)
+    packed = valued.select(*keys, *TILE_KEYS, "px", "py", rgb.alias("rgb"))
+    c = unpack_rgb(F.col("rgb"))
+    return packed.select(
         *keys,
         *TILE_KEYS,
         "px",
         "py",
-        colors["red"].alias("red"),
-        colors["green"].alias("green"),
-        colors["blue"].alias("blue"),
+        c["red"].alias("red"),
+        c["green"].alias("green"),
+        c["blue"].alias("blue"),
         F.lit(alpha).alias("alpha"),
     )
 
