@@ -21,8 +21,9 @@ from isotherm.functions.geo import GRID_NODES, GRID_WIDTH, bilinear, cell_corner
 from isotherm.operators.common import checked_small
 from isotherm.operators.interpolate import DEFAULT_POWER, idw
 
-# Grid arrays (one per year and layer, about 0.5 MB each) that may be broadcast.
-MAX_BROADCAST_GRIDS = 64
+# Grid arrays (one per year and layer, about 0.5 MB each) that may be broadcast;
+# their number is bounded by configured layers times years, not by data volume.
+MAX_BROADCAST_GRIDS = 256
 
 GRID_COLUMNS = ["year", "grid_lat", "grid_lon", "temp_c"]
 
