@@ -8,8 +8,10 @@ sets decide.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,10 @@ BANDS, BAND_VALUES = 38, 5
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 # Values each side of a link may differ in, in standard deviations, before the screen drops it.
 SCREEN_DEVIATIONS = 6
-# Members of a bucket compared with all others in the first round; four times as many in each later one.
-FIRST_PIVOTS = 8
+# Buckets of up to so many members are compared pair by pair.
+SMALL_BUCKET = 8
+# Bits that stand for how a set differs from another.
+MARKS = 512
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(0, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -95,6 +99,41 @@ def _confirmed(size: int, percent: int):
     return run
 
 
+def _differences(size: int, percent: int):
+    """How each set differs from the centre of its bucket, and whether the two are linked.
+
+    Shingles that the centre lacks come first, then those that it has alone.
+    Two linked sets, one of which is not linked to the centre, must agree in
+    part of their differences, for else these would add up to more than a link
+    allows.  By how much they must agree bounds how many of a set's first
+    differences have to be compared: ``few`` with sets as far from the centre,
+    all in ``tokens`` with sets linked to it.  ``marks`` has a bit for every
+    difference, to bound how far two sets can agree.
+    """
+    share = (100 - percent) / (100 + percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked, few, tokens, total, marks = [], [], [], [], []
+            for own, centre in zip(shingle_sets(batch.column("a_text"), size), shingle_sets(batch.column("b_text"), size)):
+                apart = np.concatenate([np.setdiff1d(own, centre, assume_unique=True), np.setdiff1d(centre, own, assume_unique=True)])
+                both = (len(own) + len(centre) - len(apart)) // 2
+                linked.append(100 * both >= percent * (both + len(apart)))
+                few.append(len(apart) - math.floor((len(apart) + share * (len(centre) - len(own))) / 2 - 1e-6))
+                beyond = max(1, math.ceil((len(apart) - share * (len(centre) + len(own))) / 2 - 1e-6))
+                total.append((len(own), len(apart)))
+                mark = np.zeros(MARKS, np.uint8)
+                mark[(apart >> np.uint64(20)) % np.uint64(MARKS)] = 1
+                marks.append(np.packbits(mark).view(np.int64))
+                tokens.append(apart[: few[-1] if linked[-1] else max(few[-1], len(apart) - beyond + 1)].view(np.int64))
+            sizes = np.array(total, np.int64).reshape(-1, 2)
+            columns = [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(few, pa.int32()), pa.array(sizes[:, 0]), pa.array(sizes[:, 1])]
+            columns += [pa.array(x, pa.list_(pa.int64())) for x in (marks, tokens)]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "linked", "few", "n", "apart", "marks", "tokens"])
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85) -> DataFrame:
     """One row per document: doc_id, text_key, n_shingles, component_id, kept.
 
@@ -107,9 +146,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85)
     links, and stands for itself when its component has no id at all.
 
     Equal sets are one class from the start, however many copies there are.
-    In each bucket of candidates a few members are compared with the rest;
-    whoever proves connected needs no further comparison, and only buckets
-    that still hold several components go on, with more members to compare.
+    Every set is first compared with the most central one of its buckets.
+    Buckets that then lie in one component are done.  In the others small
+    numbers of members are compared in pairs; of many members only those that
+    differ from the bucket's centre in the same shingles.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     schema = "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>, bits array<long>"
@@ -125,34 +165,41 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85)
     texts = docs.join(samples, docs["doc_id"].eqNullSafe(samples["doc_id"]) & (docs["text_key"] == samples["text_key"]))
     texts = stored(texts.select("set_key", "text").dropDuplicates(["set_key"]), "texts")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def beside(pairs: DataFrame) -> DataFrame:
         left = texts.select(F.col("set_key").alias("a"), F.col("text").alias("a_text"))
         right = texts.select(F.col("set_key").alias("b"), F.col("text").alias("b_text"))
-        return pairs.join(left, "a").join(right, "b").mapInArrow(_confirmed(shingle_words, percent), "a long, b long")
+        return pairs.join(left, "a").join(right, "b")
 
-    members = members.select("bucket", F.struct(F.col("set_key").alias("id"), "n", "bits").alias("m"))
-    nearest = members.groupBy("bucket").agg(F.min("m").alias("p"))
-    first = members.join(nearest, "bucket").where(_similar("m", "p", percent)).groupBy(F.col("m.id").alias("a")).agg(F.min("p.id").alias("b"))
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return beside(pairs).mapInArrow(_confirmed(shingle_words, percent), "a long, b long")
+
+    # The text that others were copied from shares more buckets, with more members, than its copies do.
+    rank = members.join(shared, "bucket").groupBy("set_key").agg(F.sum("size").alias("rank"))
+    members = members.join(rank, "set_key").select("bucket", F.struct("rank", F.col("set_key").alias("id"), "n", "bits").alias("m"))
+    members = stored(members, "members")
+    central = members.groupBy("bucket").agg(F.max("m").alias("p"))
+    near = members.join(central, "bucket").where(_similar("m", "p", percent))
+    first = near.groupBy(F.col("m.id").alias("a")).agg(F.max(F.struct("p.rank", "p.id"))["id"].alias("b"))
     links = stored(confirmed(first), "links")
     labels = connected_components(links)
-    pivots = FIRST_PIVOTS
-    while True:
-        known = members.join(labels.select(F.col("node").alias("id"), "component"), F.col("m.id") == F.col("id"), "left")
-        known = known.select("bucket", "m", F.coalesce("component", "m.id").alias("c"))
-        open_ = known.groupBy("bucket").agg(F.count("*").alias("size"), F.min("c").alias("c0"), F.max("c").alias("c1")).where("c0 < c1")
-        chance = F.pmod(F.xxhash64("m.id", F.lit(pivots)), F.col("size")) < pivots
-        known = stored(known.join(open_.select("bucket", "size"), "bucket").withColumn("pivot", chance), "open")
-        if known.isEmpty():
-            break
-        chosen = known.where("pivot").select("bucket", F.col("m").alias("p"), F.col("c").alias("pc"))
-        pairs = known.join(chosen, "bucket").where("c <> pc and (not pivot or m.id < p.id)").where(_similar("m", "p", percent))
-        pairs = pairs.select(F.least("m.id", "p.id").alias("a"), F.greatest("m.id", "p.id").alias("b")).distinct()
-        found = stored(confirmed(pairs), "links")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            labels = connected_components(links)
-        members = known.where("not pivot").select("bucket", "m")
-        pivots *= 4
+    known = members.join(labels.select(F.col("node").alias("id"), "component"), F.col("m.id") == F.col("id"), "left")
+    known = known.select("bucket", "m", F.coalesce("component", "m.id").alias("c"))
+    split = known.groupBy("bucket").agg(F.count("*").alias("size"), F.min("c").alias("c0"), F.max("c").alias("c1"), F.max("m").alias("p")).where("c0 < c1")
+    known = stored(known.join(split.select("bucket", "size", "p"), "bucket"), "split-buckets")
+
+    small = known.where(F.col("size") <= SMALL_BUCKET).select("bucket", "m", "c")
+    other = small.select("bucket", F.col("m").alias("p"), F.col("c").alias("pc"))
+    pairs = small.join(other, "bucket").where("c <> pc and m.id < p.id").where(_similar("m", "p", percent))
+    pairs = pairs.select(F.col("m.id").alias("a"), F.col("p.id").alias("b"))
+
+    large = known.where((F.col("size") > SMALL_BUCKET) & (F.col("m.id") != F.col("p.id"))).select(F.col("m.id").alias("a"), F.col("p.id").alias("b"))
+    apart = stored(beside(large.distinct()).mapInArrow(_differences(shingle_words, percent), "a long, b long, linked boolean, few int, n long, apart long, marks array<long>, tokens array<long>"), "differences")
+    tokens = apart.select("a", "b", "linked", "few", F.struct("n", "apart", "marks").alias("s"), F.posexplode("tokens").alias("at", "token"))
+    some = tokens.where("at < few").select(F.col("a").alias("x"), "b", "token", F.col("linked").alias("near"), F.col("s").alias("xs"))
+    shares = (F.col("x") != F.col("a")) & (F.col("near") | ((F.col("at") < F.col("few")) & (F.col("x") < F.col("a")))) & _agreeing("s", "xs", percent)
+    meets = tokens.where("not linked").join(some, ["b", "token"]).where(shares)
+    pairs = pairs.unionByName(meets.select(F.least("a", "x").alias("a"), F.greatest("a", "x").alias("b"))).distinct()
+    labels = connected_components(links.unionByName(apart.where("linked").select("a", "b")).unionByName(stored(confirmed(pairs), "links")))
 
     classed = signed.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left")
     classed = classed.select("doc_id", "text_key", "n_shingles", F.coalesce("component", "set_key").alias("component"))
@@ -165,6 +212,21 @@ def _similar(left: str, right: str, percent: int) -> Column:
     """Whether two sets may reach the similarity, by their sizes and the signature bits they share."""
     values, share = 2 * PERMUTATIONS, (1 + percent / 100) / 2
     most = values * (1 - share) + SCREEN_DEVIATIONS * (values * share * (1 - share)) ** 0.5
-    differing = reduce(lambda x, y: x + y, (F.bit_count(F.col(f"{left}.bits")[i].bitwiseXOR(F.col(f"{right}.bits")[i])) for i in range(3)))
+    differing = reduce(add, (F.bit_count(F.col(f"{left}.bits")[i].bitwiseXOR(F.col(f"{right}.bits")[i])) for i in range(3)))
     n, m = F.col(f"{left}.n"), F.col(f"{right}.n")
     return (F.col(f"{left}.id") != F.col(f"{right}.id")) & (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differing <= most)
+
+
+def _agreeing(left: str, right: str, percent: int) -> Column:
+    """Whether two sets may differ from one centre alike enough to be linked; never false for linked sets.
+
+    Each shared difference is a shared bit, or shares its bit with another
+    difference of the same set.
+    """
+    shared, own = ([F.bit_count(x) for x in bits] for bits in (
+        [F.col(f"{left}.marks")[i].bitwiseAND(F.col(f"{right}.marks")[i]) for i in range(MARKS // 64)],
+        [F.col(f"{left}.marks")[i] for i in range(MARKS // 64)],
+    ))
+    share = (100 - percent) / (100 + percent)
+    needed = (F.col(f"{left}.apart") + F.col(f"{right}.apart") - share * (F.col(f"{left}.n") + F.col(f"{right}.n"))) / 2 - 1e-6
+    return reduce(add, shared) + F.col(f"{left}.apart") - reduce(add, own) >= needed
