@@ -113,7 +113,7 @@ def write_warc(records: DataFrame, folder: str, prefer: str = "date") -> None:
     """
     size = F.length("payload")
     large = records.where(size >= LEAST_SHARED_BYTES)
-    shared = large.groupBy("digest").agg(F.max(F.struct(prefer, "record_id", "url", "date")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    shared = large.groupBy("digest").agg(F.max(F.struct(F.col(prefer).alias("rank"), "record_id", "url", "date")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     df = records.join(shared.select("digest", "first"), "digest", "left")
     revisit = F.col("first").isNotNull() & (size >= LEAST_SHARED_BYTES) & (F.col("first.record_id") != F.col("record_id"))
     df = df.withColumn("revisit", F.coalesce(revisit, F.lit(False)))

@@ -25,6 +25,7 @@ from isotherm.llm.words import chunks, joined, scan, sequences
 # 38 bands of 5 values: a link at similarity 0.8 shares no band with a chance of 3e-7.
 BANDS, BAND_VALUES = 38, 5
 PERMUTATIONS = BANDS * BAND_VALUES // 2
+LEAST_PERCENT = 80
 # Values each side of a link may differ in, in standard deviations, before the screen drops it.
 SCREEN_DEVIATIONS = 6
 # Buckets of up to so many members are compared pair by pair.
@@ -151,6 +152,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85)
     numbers of members are compared in pairs; of many members only those that
     differ from the bucket's centre in the same shingles.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"the signature finds links from {LEAST_PERCENT} percent on")
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     schema = "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>, bits array<long>"
     signed = stored(docs.mapInArrow(_signatures(shingle_words), schema), "signatures")
