@@ -85,3 +85,14 @@ def calendar_date(year, month_text, day_text) -> Column:
     """
     m, d = parse_int(month_text), parse_int(day_text)
     return F.when(is_real_date(year, m, d), F.make_date(_col(year), m, d))
+
+
+def utc_date(moment: Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(moment: Column) -> Column:
+    """The start of a timestamp's UTC hour, also where the session's zone is half an hour off."""
+    micros = F.unix_micros(moment)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))

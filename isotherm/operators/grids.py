@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import GRID_NODES, GRID_WIDTH, bilinear, cell_corners, node_index, node_lon
-from isotherm.operators.common import checked_small
+from isotherm.operators.common import checked_small, materialize
 from isotherm.operators.interpolate import DEFAULT_POWER, idw
 
 # Grid arrays (one per year and layer, about 0.5 MB each) that may be broadcast;
@@ -208,9 +208,16 @@ def attach_grids(df: DataFrame, arrays: DataFrame, keys: Sequence[str] = ("year"
     return df.join(side, list(keys), "inner")
 
 
-def grids_broadcastable(arrays: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize grid arrays and report whether they may be broadcast."""
-    return checked_small(arrays, MAX_BROADCAST_GRIDS)
+def group_of(keys: Sequence[str], groups: int) -> Column:
+    """Which of so many groups a grid belongs to."""
+    return F.pmod(F.hash(*keys), F.lit(groups))
+
+
+def grid_groups(arrays: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Stored grid arrays in groups of about ``MAX_BROADCAST_GRIDS`` at most, each small enough to broadcast."""
+    stored = materialize(arrays)
+    groups = -(-stored.count() // MAX_BROADCAST_GRIDS) or 1
+    return [stored] if groups == 1 else [stored.where(group_of(keys, groups) == i) for i in range(groups)]
 
 
 def grid_arrays(grids: DataFrame, value: str = "temp_c", keys: Sequence[str] = ("year",)) -> DataFrame:
@@ -228,7 +235,7 @@ def grid_arrays(grids: DataFrame, value: str = "temp_c", keys: Sequence[str] = (
     )
 
 
-def bilinear_from_array(grid_col: str, lat, lon) -> F.Column:
+def bilinear_from_array(grid_col: str, lat, lon) -> Column:
     """Bilinear value at (lat, lon) reading the four corner nodes from a node array.
 
     Corners outside the lattice give null.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from isotherm.operators.common import checked_small
 from isotherm.operators.tiles import TILE_KEYS, tile_pyramid
 
-# Images (key rows, each possibly holding a 0.5 MB grid array) drawn per call.
+# Key rows, each possibly holding a 0.5 MB grid array, that are broadcast to the pixels.
 MAX_IMAGE_KEYS = 64
 
 
@@ -58,7 +58,7 @@ def render_custom(
     and blue columns, so the value is computed once per pixel.
     ``locate(px, py)`` returns (lat, lon).  ``measure`` may read columns of
     ``keys`` (for example a year and its grid array); each key row gets an
-    image, and the key rows are checked for size before they are broadcast.
+    image; a few keys are broadcast to the pixels, or the pixels to many keys.
     """
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pixels = spark.range(0, width * height, 1, n).select(
@@ -69,10 +69,10 @@ def render_custom(
     out_keys: list[str] = []
     if keys is not None:
         stored, small = checked_small(keys, MAX_IMAGE_KEYS)
-        if not small:
-            raise ValueError(f"render_custom draws at most {MAX_IMAGE_KEYS} images per call")
         out_keys = [k for k in keys.columns if k != "grid"]
-        located = located.join(F.broadcast(stored), how="inner")
+        # Every key row gets every pixel.  Of many keys the pixels are the
+        # smaller side: their number is fixed by the size of the image.
+        located = located.join(F.broadcast(stored), how="inner") if small else stored.join(F.broadcast(located), how="inner")
     valued = located.select(*out_keys, "px", "py", measure(F.col("lat"), F.col("lon")).alias("value"))
     c = paint(F.col("value"))
     return valued.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.parse import fill_id
+from isotherm.functions.parse import fill_id, utc_date
 from isotherm.operators.layers import distinct_requests, layer_id
 from isotherm.operators.observations import locate_temperatures
 
@@ -40,7 +40,7 @@ def unique_clients(requests: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per UTC day and layer id, an estimate of the distinct clients."""
     return (
         requests.select(
-            F.to_date(F.col("requested_at")).alias("day"), layer_id(F.col("layer")).alias("layer_id"), "client"
+            utc_date(F.col("requested_at")).alias("day"), layer_id(F.col("layer")).alias("layer_id"), "client"
         )
         .groupBy("day", "layer_id")
         .agg(F.approx_count_distinct("client", rsd).alias("clients"))

@@ -16,13 +16,14 @@ never leave the task that generated them.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.color import TILE_ALPHA, Stop, pack_argb, ramp, ramp_by_name, ramp_packed, ramp_packed_by_name, unpack_rgb
+from isotherm.functions.color import TILE_ALPHA, Stop, bracket_number, ramp_packed, ramp_packed_in_bracket, scale_brackets, unpack_rgb
 from isotherm.functions.geo import TILE_PIXEL_ZOOM, TILE_SIZE, cell_corners, pow2, tile_lat, tile_lon
-from isotherm.operators.grids import attach_grids, bilinear_from_array, grids_broadcastable
+from isotherm.operators.grids import bilinear_from_array, grid_groups, group_of
 
 PIXELS_PER_TILE = TILE_SIZE * TILE_SIZE
 MAX_PYRAMID_ZOOM = 3
@@ -84,12 +85,6 @@ def tile_pixel_locations(tiles: DataFrame) -> DataFrame:
     return explode_pixels(tiles.select(*TILE_KEYS)).select(*TILE_KEYS, "px", "py", "lat", "lon")
 
 
-def _colors(value: Column, scale: Iterable[Stop] | None, scale_name: Column | None, scales: dict | None) -> dict[str, Column]:
-    if scales is not None:
-        return ramp_by_name(value, scale_name, scales)
-    return ramp(value, scale)
-
-
 def render_grid_tiles(
     tiles: DataFrame,
     arrays: DataFrame,
@@ -109,14 +104,13 @@ def render_grid_tiles(
     spark = tiles.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = tiles.repartition(n, *keys, *TILE_KEYS)
-    stored, small = grids_broadcastable(arrays)
-    if small:
-        # Pixels are generated from the small tile rows first and then probe
-        # the broadcast grids, so the 0.5 MB array is read in place from the
-        # broadcast relation instead of travelling with every generated row.
-        pixels = explode_pixels(spread).join(F.broadcast(stored), list(keys), "inner")
-    else:
-        pixels = explode_pixels(spread.join(stored, list(keys), "inner"))
+    # Pixels are generated from the small tile rows first and then probe the
+    # broadcast grids, so the 0.5 MB array is read in place from the broadcast
+    # relation instead of travelling with every generated row.  Many grids are
+    # broadcast in groups, each to its own tiles.
+    groups = grid_groups(arrays, keys)
+    own = [spread] if len(groups) == 1 else [spread.where(group_of(keys, len(groups)) == i) for i in range(len(groups))]
+    pixels = reduce(DataFrame.unionByName, (explode_pixels(t).join(F.broadcast(g), list(keys), "inner") for t, g in zip(own, groups)))
     # Each stage is its own projection so that the optimizer keeps the value
     # as one column instead of inlining it into every branch of the ramp.
     scale_cols = [scale_col] if scale_col and scale_col not in keys else []
@@ -137,13 +131,16 @@ def color_pixels(
     """Color pixel rows that carry ``value``: keys, zoom, x, y, px, py, red, green, blue, alpha.
 
     A fixed scale is applied as one packed-color chain in its own projection
-    and then unpacked, which keeps the generated code of the pixel stage
+    and then unpacked.  Of several scales, the value's bracket is found first
+    and then blended once.  Both keep the generated code of the pixel stage
     small.
     """
     if scales is None:
         rgb = ramp_packed(F.col("value"), scale)
     else:
-        rgb = ramp_packed_by_name(F.col("value"), F.col(scale_col), scales)
+        brackets, places = scale_brackets(scales)
+        valued = valued.withColumn("bracket", bracket_number(F.col("value"), F.col(scale_col), places))
+        rgb = ramp_packed_in_bracket(F.col("value"), F.col("bracket"), brackets)
     packed = valued.select(*keys, *TILE_KEYS, "px", "py", rgb.alias("rgb"))
     c = unpack_rgb(F.col("rgb"))
     return packed.select(
@@ -158,75 +155,6 @@ def color_pixels(
     )
 
 
-def grid_tile_rasters(
-    tiles: DataFrame,
-    arrays: DataFrame,
-    keys: Sequence[str] = ("year",),
-    scale: Iterable[Stop] | None = None,
-    scales: dict[str, Iterable[Stop]] | None = None,
-    scale_col: str | None = None,
-    alpha: int = TILE_ALPHA,
-    partitions: int | None = None,
-) -> DataFrame:
-    """One row per tile with ``argb``: 65,536 packed colors in row-major pixel order.
-
-    The array is built in place with ``transform`` over the pixel indices, so
-    pixels are never exploded into rows and regrouped.
-    """
-    spark = tiles.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = tiles.repartition(n, *keys, *TILE_KEYS)
-    with_grid = attach_grids(spread, arrays, keys)
-    scale_name = F.col(scale_col) if scale_col else None
-
-    # Chained transforms: pixel index -> location -> value -> packed color, so
-    # that no lambda repeats the work of an earlier step.
-    indices = F.sequence(F.lit(0), F.lit(PIXELS_PER_TILE - 1))
-
-    def locate(p: Column) -> Column:
-        lat, lon = pixel_location(p, F.col("zoom"), F.col("x"), F.col("y"))
-        return F.struct(lat.alias("lat"), lon.alias("lon"))
-
-    def interpolate(loc: Column) -> Column:
-        return bilinear_from_array("grid", loc["lat"], loc["lon"])
-
-    def paint(v: Column) -> Column:
-        c = _colors(v, scale, scale_name, scales)
-        return pack_argb(F.lit(alpha), c["red"], c["green"], c["blue"])
-
-    argb = F.transform(F.transform(F.transform(indices, locate), interpolate), paint)
-    extra = [scale_col] if scale_col else []
-    return with_grid.select(
-        *keys,
-        *TILE_KEYS,
-        *[c for c in extra if c not in keys],
-        F.lit(TILE_SIZE).alias("width"),
-        F.lit(TILE_SIZE).alias("height"),
-        argb.alias("argb"),
-    )
-
-
-def rasters_from_pixels(pixels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Assemble pixel rows (keys, px, py, red, green, blue, alpha) into row-major argb arrays.
-
-    A tile's 65,536 pixels are one bounded group; the array is sorted by
-    pixel index, so the result does not depend on row order.
-    """
-    p = F.col("py") * TILE_SIZE + F.col("px")
-    packed = pack_argb(F.col("alpha"), F.col("red"), F.col("green"), F.col("blue"))
-    return (
-        pixels.select(*keys, F.struct(p.alias("p"), packed.alias("argb")).alias("pix"))
-        .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list("pix")).alias("pixels"))
-        .select(
-            *keys,
-            F.lit(TILE_SIZE).alias("width"),
-            F.lit(TILE_SIZE).alias("height"),
-            F.col("pixels.argb").alias("argb"),
-        )
-    )
-
-
 def corner_offsets(points: DataFrame, point_keys: Sequence[str]) -> DataFrame:
     """lat0, lat1, lon0, lon1 (east corner wrapped to -180) and fx, fy for each point."""
     c = cell_corners(F.col("lat"), F.col("lon"))

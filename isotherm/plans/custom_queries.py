@@ -14,7 +14,6 @@ from isotherm.operators import grids as grid_ops
 from isotherm.operators.common import materialize
 from isotherm.operators.render import map_tiles as run_per_tile
 from isotherm.operators.render import render_custom as draw
-from isotherm.plans.grid_queries import stored_grids
 from isotherm.plans.interpolation_queries import yearly_samples
 from isotherm.plans.reading_queries import DEFAULT_YEAR
 
@@ -57,7 +56,7 @@ def render_custom(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, widt
 
     Pixel (px, py) sits at lat = 90 - 180 * py / height, lon = 360 * px / width - 180.
     """
-    grids = stored_grids(spark, root).where(F.col("year") == year)
+    grids = grid_ops.make_grids(yearly_samples(spark, root).where(F.col("year") == year))
     arrays = materialize(grid_ops.grid_arrays(grids))
 
     def locate(px, py):

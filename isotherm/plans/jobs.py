@@ -26,10 +26,14 @@ from isotherm.operators.rasters import encode_grouped_pngs, encode_pngs
 from isotherm.plans.grid_queries import DEFAULT_BASELINE, deviation_grids
 from isotherm.plans.map_queries import layer_grid_arrays
 from isotherm.session import output_root
-from isotherm.sources.sinks import read_if_exists, tile_path, write_binary_files, write_partitioned
+from isotherm.sources.sinks import read_if_exists, replace_years, tile_path, write_binary_files, write_partitioned
 from isotherm.sources.tables import read_readings, read_stations, read_table
 
 TILE_TABLE_KEYS = ["layer", "year", "zoom", "x", "y"]
+TILE_TABLE_SCHEMA = "zoom int, x int, y int, path string, width int, height int, png binary, source long, layer string, year int"
+TILES_PER_YEAR = sum(4**zoom for zoom in range(tile_ops.MAX_PYRAMID_ZOOM + 1))
+# Layer years that are rendered and committed together.
+YEARS_PER_COMMIT = 21
 
 
 def _out(spark: SparkSession, output: str | None) -> str:
@@ -55,8 +59,8 @@ def load_readings(spark: SparkSession, root: str, output: str | None = None) ->
     """
     out = _out(spark, output)
     raw = read_readings(spark, root)
-    write_partitioned(reading_ops.valid_observations(raw), f"{out}/observations", ["year"])
-    write_partitioned(reading_ops.reading_quarantine(raw), f"{out}/quarantine/readings", ["year"])
+    replace_years(reading_ops.valid_observations(raw), f"{out}/observations", raw)
+    replace_years(reading_ops.reading_quarantine(raw), f"{out}/quarantine/readings", raw)
     return spark.read.parquet(f"{out}/observations").select("stn", "wban", "year", "date", "temp_c", "loaded_at")
 
 
@@ -67,11 +71,8 @@ def locate_with_quarantine(spark: SparkSession, root: str, output: str | None =
     keys = station_ops.clean_stations(stations).select("stn", "wban").distinct()
     bad = reading_ops.typed_readings(readings).where(F.col("reason").isNotNull())
     matched_bad = bad.join(keys, ["stn", "wban"], "left_semi")
-    write_partitioned(
-        matched_bad.select("stn", "wban", "year", "month", "day", "temp", "loaded_at", "reason"),
-        f"{out}/quarantine/located_readings",
-        ["year"],
-    )
+    columns = ["stn", "wban", "year", "month", "day", "temp", "loaded_at", "reason"]
+    replace_years(matched_bad.select(*columns), f"{out}/quarantine/located_readings", readings)
     return locate_temperatures(readings, stations).select("date", "lat", "lon", "temp_c")
 
 
@@ -79,7 +80,7 @@ def unmatched_with_quarantine(spark: SparkSession, root: str, output: str | None
     """The unmatched-readings report; the unmatched rows themselves are written as a quarantine table."""
     out = _out(spark, output)
     readings, stations = read_readings(spark, root), read_stations(spark, root)
-    write_partitioned(reading_ops.unmatched_reading_rows(readings, stations), f"{out}/quarantine/unmatched", ["year"])
+    replace_years(reading_ops.unmatched_reading_rows(readings, stations), f"{out}/quarantine/unmatched", readings)
     return reading_ops.unmatched_readings(readings, stations)
 
 
@@ -87,7 +88,9 @@ def merge_deduplicated(spark: SparkSession, root: str, output: str | None = None
     """Upsert the de-duplicated readings into the stored table, one year partition at a time.
 
     Years in the new delivery are merged with what is stored for them (the
-    latest load still wins and copies add up); other years are untouched.
+    latest load still wins); other years are untouched.  copies counts the
+    rows of the latest delivery that has the key, so a repeated run changes
+    nothing.
     """
     out = _out(spark, output)
     path = f"{out}/readings_deduplicated"
@@ -96,13 +99,12 @@ def merge_deduplicated(spark: SparkSession, root: str, output: str | None = None
     if stored is not None:
         years = incoming.select("year").distinct()
         previous = stored.join(F.broadcast(years), "year", "left_semi")
-        expanded = previous.select("stn", "wban", "year", "month", "day", "temp", "loaded_at", "copies").unionByName(
-            incoming.select("stn", "wban", "year", "month", "day", "temp", "loaded_at", "copies")
-        )
+        columns = ["stn", "wban", "year", "month", "day", "temp", "loaded_at", "copies"]
+        expanded = previous.select(*columns, F.lit(0).alias("delivery")).unionByName(incoming.select(*columns, F.lit(1).alias("delivery")))
         best = F.max(F.struct(F.col("loaded_at"), F.col("temp").isNotNull().alias("has_temp"), F.col("temp")))
         incoming = (
             expanded.groupBy("stn", "wban", "year", "month", "day")
-            .agg(best.alias("best"), F.sum("copies").alias("copies"))
+            .agg(best.alias("best"), F.max(F.struct("delivery", "copies"))["copies"].alias("copies"))
             .select("stn", "wban", "year", "month", "day", "best.temp", "best.loaded_at", "copies")
         )
         incoming = materialize(incoming)
@@ -126,59 +128,58 @@ def write_yearly_grids(spark: SparkSession, root: str, output: str | None = None
         samples = samples.join(F.broadcast(done), "year", "left_anti")
     grids = grid_ops.make_grids(samples)
     write_partitioned(grids, path, ["year"])
+    if read_if_exists(spark, path) is None:
+        return grids
     return spark.read.parquet(path).select("year", "grid_lat", "grid_lon", "temp_c")
 
 
 # --- tiles -----------------------------------------------------------------
 
 
-def _write_tile_batch(spark: SparkSession, pngs: DataFrame, out: str, extra: dict | None = None) -> None:
-    """Write PNG files for tile rows (layer, year, zoom, x, y, png) and append them to the tile table.
+def _write_tiles(spark: SparkSession, arrays: DataFrame, out: str, redo: bool = False, **colors) -> DataFrame:
+    """Render the pyramid of each (layer, year) of ``arrays`` and return their rows of the tile table.
 
-    Files are written by the executors during the same job that appends the
-    table, each under a temporary name and renamed into place; a tile is in
-    the table only once its file is complete.
+    A layer's year is done when all its tiles are stored and were made from
+    the same grid and colors.  The others are rendered a few at a time; each
+    group's files are in place before its part of the table is replaced, so a
+    restart goes on with the first unfinished group.
     """
-    with_path = pngs.withColumn("path", tile_path(F.col("layer"), F.col("year"), F.col("zoom"), F.col("x"), F.col("y")))
-    written = write_binary_files(with_path.withColumn("png_copy", F.col("png")), out, "path", "png_copy")
-    cols = [*TILE_TABLE_KEYS, "path", F.lit(tile_ops.TILE_SIZE).alias("width"), F.lit(tile_ops.TILE_SIZE).alias("height"), "png"]
-    for name, value in (extra or {}).items():
-        cols.append(value.alias(name))
-    written.select(*cols).write.mode("append").partitionBy("layer", "year").parquet(f"{out}/tiles")
-
-
-def _pending_tiles(spark: SparkSession, tiles: DataFrame, out: str) -> DataFrame:
+    look = F.lit(repr(colors))
+    arrays = materialize(arrays.withColumn("source", F.xxhash64("grid", look)))
+    keys = arrays.select("layer", "year", "source")
     stored = read_if_exists(spark, f"{out}/tiles")
-    if stored is None:
-        return tiles
-    done = stored.select(*TILE_TABLE_KEYS)
-    return tiles.join(done, TILE_TABLE_KEYS, "left_anti")
-
-
-def _tile_table(spark: SparkSession, out: str, layers: list[str] | None = None) -> DataFrame:
-    t = spark.read.parquet(f"{out}/tiles")
-    if layers is not None:
-        t = t.where(F.col("layer").isin(layers))
-    return t
-
-
-def _render_layer_grids(
-    spark: SparkSession, grids: DataFrame, value: str, layer: str, scale, out: str
-) -> DataFrame:
-    """Render the pyramid of each grid as layer ``layer``; skip tiles already stored."""
-    arrays = materialize(grid_ops.grid_arrays(grids, value).withColumn("layer", F.lit(layer)))
-    tiles = tile_ops.tile_pyramid(arrays.select("layer", "year"))
-    pending = materialize(_pending_tiles(spark, tiles, out))
-    pixels = tile_ops.render_grid_tiles(pending, arrays, keys=("layer", "year"), scale=scale)
-    _write_tile_batch(spark, encode_pngs(pixels, TILE_TABLE_KEYS), out)
-    return _tile_table(spark, out, [layer]).select(*TILE_TABLE_KEYS, "path", "width", "height")
-
-
-def temperature_tiles(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    if stored is not None and not redo:
+        whole = stored.groupBy("layer", "year", "source").agg(F.countDistinct("zoom", "x", "y").alias("n")).where(F.col("n") == TILES_PER_YEAR)
+        keys = keys.join(whole, ["layer", "year", "source"], "left_anti")
+    pending = sorted((r["layer"], r["year"]) for r in keys.collect())  # configured layers times years
+    for i in range(0, len(pending), YEARS_PER_COMMIT):
+        some = spark.createDataFrame(pending[i : i + YEARS_PER_COMMIT], "layer string, year int")
+        group = materialize(arrays.join(F.broadcast(some), ["layer", "year"], "left_semi"))
+        tiles = tile_ops.tile_pyramid(group.drop("grid", "source"))
+        pixels = tile_ops.render_grid_tiles(tiles, group.select("layer", "year", "grid"), keys=("layer", "year"), **colors)
+        pngs = encode_pngs(pixels, TILE_TABLE_KEYS).join(F.broadcast(group.select("layer", "year", "source")), ["layer", "year"])
+        with_path = pngs.withColumn("path", tile_path(F.col("layer"), F.col("year"), F.col("zoom"), F.col("x"), F.col("y")))
+        written = write_binary_files(with_path.withColumn("png_copy", F.col("png")), out, "path", "png_copy")
+        side = F.lit(tile_ops.TILE_SIZE)
+        table = written.select(*TILE_TABLE_KEYS, "path", side.alias("width"), side.alias("height"), "png", "source")
+        write_partitioned(table, f"{out}/tiles", ["layer", "year"])
+    if read_if_exists(spark, f"{out}/tiles") is None:
+        return spark.createDataFrame([], TILE_TABLE_SCHEMA)
+    table = spark.read.schema(TILE_TABLE_SCHEMA).parquet(f"{out}/tiles")
+    return table.join(F.broadcast(arrays.select("layer", "year")), ["layer", "year"], "left_semi")
+
+
+def _render_layer_grids(spark: SparkSession, grids: DataFrame, value: str, layer: str, scale, out: str, redo: bool = False) -> DataFrame:
+    """Render the pyramid of each grid as layer ``layer``; skip years whose tiles are up to date."""
+    arrays = grid_ops.grid_arrays(grids, value).withColumn("layer", F.lit(layer))
+    return _write_tiles(spark, arrays, out, redo, scale=scale).select(*TILE_TABLE_KEYS, "path", "width", "height")
+
+
+def temperature_tiles(spark: SparkSession, root: str, output: str | None = None, redo: bool = False) -> DataFrame:
     """Render every year's temperature pyramid (zoom 0..3) to PNG files and the tile table."""
     out = _out(spark, output)
     grids = write_yearly_grids(spark, root, out)
-    return _render_layer_grids(spark, grids, "temp_c", "temperatures", TEMPERATURE_SCALE, out)
+    return _render_layer_grids(spark, grids, "temp_c", "temperatures", TEMPERATURE_SCALE, out, redo)
 
 
 def deviation_tiles(
@@ -190,14 +191,14 @@ def deviation_tiles(
     normal = grid_ops.normals(grids, first, last)
     normal.write.mode("overwrite").parquet(f"{out}/normals/{first}-{last}")
     dev = deviation_grids(spark, root, first, last, grids=grids)
-    write_partitioned(dev, f"{out}/deviations/{first}-{last}", ["year"])
-    dev = spark.read.parquet(f"{out}/deviations/{first}-{last}")
+    dev = materialize(dev)
+    replace_years(dev, f"{out}/deviations/{first}-{last}", grids)
     return _render_layer_grids(spark, dev, "deviation", "deviations", DEVIATION_SCALE, out)
 
 
 def write_tiles(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Write every temperature tile as a PNG file; one row per file written."""
-    tiles = temperature_tiles(spark, root, output)
+    """Write every temperature tile as a PNG file, over those of earlier runs; one row per file written."""
+    tiles = temperature_tiles(spark, root, output, redo=True)
     return tiles.select("year", "zoom", "x", "y", "path")
 
 
@@ -209,14 +210,7 @@ def render_layers(spark: SparkSession, root: str, output: str | None = None) ->
     grids = write_yearly_grids(spark, root, out)
     arrays = materialize(layer_grid_arrays(spark, root, grids))
     scales = palette_scales(read_table(spark, root, "palettes"))
-    tiles = tile_ops.tile_pyramid(arrays.select("layer", "palette", "year"))
-    pending = materialize(_pending_tiles(spark, tiles, out))
-    pixels = tile_ops.render_grid_tiles(
-        pending, arrays.drop("palette"), keys=("layer", "year"), scales=scales, scale_col="palette"
-    )
-    _write_tile_batch(spark, encode_pngs(pixels, TILE_TABLE_KEYS), out)
-    offered = arrays.select("layer").distinct()
-    manifest = _tile_table(spark, out).join(offered, "layer", "left_semi").select(
+    manifest = _write_tiles(spark, arrays, out, scales=scales, scale_col="palette").select(
         *TILE_TABLE_KEYS, "path", caption(F.col("layer"), F.col("year")).alias("caption")
     )
     manifest.write.mode("overwrite").parquet(f"{out}/manifest")
@@ -228,28 +222,23 @@ def refresh_year(spark: SparkSession, root: str, year: int = 2000, output: str |
 
     Only partition ``year`` of the means and grid tables and only that
     year's tile files and tile-table partition are rewritten; the readings
-    scan is pruned to the year.  Rerunning gives the same stored state.
+    scan is pruned to the year.  Rerunning gives the same stored state.  A
+    year without readings is left empty in all tables; its old tile files stay
+    on disk but are no longer listed.
     """
     out = _out(spark, output)
     readings = read_readings(spark, root).where(F.col("year") == year)
     means = yearly_location_means(readings, read_stations(spark, root))
-    write_partitioned(means, f"{out}/means", ["year"])
-    samples = spark.read.parquet(f"{out}/means").where(F.col("year") == year).select(
-        "year", "lat", "lon", F.col("temp_c").alias("value")
-    )
-    write_partitioned(grid_ops.make_grids(samples), f"{out}/grids", ["year"])
-    grid = spark.read.parquet(f"{out}/grids").where(F.col("year") == year).select("year", "grid_lat", "grid_lon", "temp_c")
-    arrays = materialize(grid_ops.grid_arrays(grid).withColumn("layer", F.lit("temperatures")))
-    tiles = tile_ops.tile_pyramid(arrays.select("layer", "year"))
-    pixels = tile_ops.render_grid_tiles(tiles, arrays, keys=("layer", "year"), scale=TEMPERATURE_SCALE)
-    pngs = encode_pngs(pixels, TILE_TABLE_KEYS)
-    with_path = pngs.withColumn("path", tile_path(F.col("layer"), F.col("year"), F.col("zoom"), F.col("x"), F.col("y")))
-    written = write_binary_files(with_path.withColumn("png_copy", F.col("png")), out, "path", "png_copy")
-    table = written.select(
-        *TILE_TABLE_KEYS, "path", F.lit(tile_ops.TILE_SIZE).alias("width"), F.lit(tile_ops.TILE_SIZE).alias("height"), "png"
-    )
-    write_partitioned(table, f"{out}/tiles", ["layer", "year"])
-    return grid
+    this = spark.createDataFrame([(year,)], "year int")
+    means = materialize(means)
+    replace_years(means, f"{out}/means", this)
+    grid = materialize(grid_ops.make_grids(means.select("year", "lat", "lon", F.col("temp_c").alias("value"))))
+    replace_years(grid, f"{out}/grids", this)
+    _render_layer_grids(spark, grid, "temp_c", "temperatures", TEMPERATURE_SCALE, out, redo=True)
+    if grid.isEmpty() and read_if_exists(spark, f"{out}/tiles") is not None:
+        none = spark.createDataFrame([], TILE_TABLE_SCHEMA).drop("layer", "year")
+        none.write.mode("overwrite").parquet(f"{out}/tiles/layer=temperatures/year={year}")
+    return grid.select("year", "grid_lat", "grid_lon", "temp_c")
 
 
 # --- world images ----------------------------------------------------------

@@ -10,10 +10,12 @@ renamed into place, so a reader or a retried task never sees a partial file.
 from __future__ import annotations
 
 import os
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,20 +30,26 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -
     )
 
 
+def replace_years(df: DataFrame, path: str, years: DataFrame) -> None:
+    """Replace every year of ``years`` in the table at ``path`` by its rows in ``df``, also by none."""
+    write_partitioned(df, path, ["year"])
+    empty = years.select("year").distinct().join(df.select("year").distinct(), "year", "left_anti")
+    for row in empty.toLocalIterator():
+        df.drop("year").limit(0).write.mode("overwrite").parquet(f"{path}/year={row['year']}")
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    local = path.replace("file:", "", 1)
-    if "://" in path and not path.startswith("file:"):
-        try:
-            return spark.read.parquet(path)
-        except Exception:
-            return None
-    if not os.path.isdir(local) or not any(n for n in os.listdir(local) if not n.startswith(("_", "."))):
+    """The table at ``path``, or None where nothing is stored; any other trouble is raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place):
         return None
-    return spark.read.parquet(path)
+    names = [f.getPath().getName() for f in files.listStatus(place)]
+    return spark.read.parquet(path) if any(not n.startswith(("_", ".")) for n in names) else None
 
 
 def _local_path(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
+    return re.sub("^file:(//)?", "", path)
 
 
 def write_file_atomically(path: str, data: bytes) -> None:
@@ -56,21 +64,42 @@ def write_file_atomically(path: str, data: bytes) -> None:
     os.replace(tmp, path)
 
 
+def file_writer(root: str) -> Callable[[str, bytes], None]:
+    """A function that writes bytes to a path below ``root``, which may be an address of shared storage.
+
+    Object stores show a file only once it is complete.  An address that no
+    installed file system serves raises an error.
+    """
+    if "://" not in root or root.startswith("file:"):
+        base = _local_path(root)
+        return lambda path, data: write_file_atomically(os.path.join(base, path), data)
+    files, base = FileSystem.from_uri(root)
+
+    def write(path: str, data: bytes) -> None:
+        target = f"{base.rstrip('/')}/{path}"
+        files.create_dir(os.path.dirname(target), recursive=True)
+        with files.open_output_stream(target) as out:
+            out.write(data)
+
+    return write
+
+
 def write_binary_files(df: DataFrame, root: str, path_col: str = "path", data_col: str = "png") -> DataFrame:
     """Write each row's bytes to ``root/<path>`` from the executors; returns the rows without bytes.
 
     Writing is a ``mapInPandas`` over the rows, so files are produced where
     the bytes already are, in parallel, with nothing collected to the driver.
-    ``root`` must be a folder every executor can reach.
+    ``root`` must be a folder or address that every executor can reach.
     """
-    base = _local_path(root)
+    file_writer(root)
     out_cols = [c for c in df.columns if c != data_col]
     out_schema = df.select(*out_cols).schema
 
     def write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        write = file_writer(root)
         for batch in batches:
             for rel, data in zip(batch[path_col], batch[data_col]):
-                write_file_atomically(os.path.join(base, rel), bytes(data))
+                write(rel, bytes(data))
             yield batch[out_cols]
 
     return df.mapInPandas(write_batches, out_schema)

@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.parse import calendar_date, fill_id
+from isotherm.functions.parse import calendar_date, fill_id, utc_hour
 from isotherm.operators import grids as grid_ops
 from isotherm.operators import readings as reading_ops
 from isotherm.operators.common import materialize
@@ -199,7 +199,7 @@ def stream_tile_request_counts(
     requests = stream_source(spark, root, "tile_requests", TILE_REQUESTS_SCHEMA, source)
     unique = requests.withWatermark("requested_at", REQUEST_LATENESS).dropDuplicatesWithinWatermark(["request_id"])
     counts = (
-        unique.select(F.date_trunc("hour", F.col("requested_at")).alias("window_start"), layer_id(F.col("layer")).alias("layer_id"))
+        unique.select(utc_hour(F.col("requested_at")).alias("window_start"), layer_id(F.col("layer")).alias("layer_id"))
         .groupBy("window_start", "layer_id")
         .agg(F.count(F.lit(1)).alias("requests"))
     )

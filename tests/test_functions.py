@@ -127,12 +127,13 @@ def test_packed_ramp_equals_channel_ramp(spark):
 
 
 def test_packed_ramp_by_name(spark):
-    from isotherm.functions.color import DEVIATION_SCALE, ramp_packed_by_name, unpack_rgb
+    from isotherm.functions.color import DEVIATION_SCALE, bracket_number, ramp_packed_in_bracket, scale_brackets, unpack_rgb
 
     scales = {"t": TEMPERATURE_SCALE, "d": DEVIATION_SCALE, "empty": []}
     rows = [(v, n) for v in (-70.0, -3.0, 0.5, 6.0, 45.0) for n in ("t", "d", "empty", "missing")]
     df = spark.createDataFrame(rows, "v double, n string")
-    c = unpack_rgb(ramp_packed_by_name(F.col("v"), F.col("n"), scales))
+    brackets, places = scale_brackets(scales)
+    c = unpack_rgb(ramp_packed_in_bracket(F.col("v"), bracket_number(F.col("v"), F.col("n"), places), brackets))
     got = df.select("v", "n", c["red"], c["green"], c["blue"]).collect()
     for r in got:
         expected = (0, 0, 0) if r["n"] in ("empty", "missing") else colors(spark, scales[r["n"]], r["v"])
