@@ -106,94 +106,11 @@ def ramp_by_name(value, name_col, scales: dict[str, Iterable[Stop]]) -> dict[str
     return out
 
 
-def ramp_packed(value, stops: Iterable[Stop]) -> Column:
-    """The ramp color as one int (red << 16 | green << 8 | blue), null for a null value.
-
-    One comparison chain picks the bracket and blends all three channels,
-    which generates far less code than three separate channel chains.
-    """
-    v = _col(value)
-    scale = normalize_scale(stops)
-    if not scale:
-        return F.when(v.isNotNull(), F.lit(0))
-
-    def packed(r, g, b) -> Column:
-        return F.shiftleft(r, 16).bitwiseOR(F.shiftleft(g, 8)).bitwiseOR(b)
-
-    def const(stop) -> Column:
-        return F.lit((stop[1] << 16) | (stop[2] << 8) | stop[3])
-
-    expr = F.when(v < scale[0][0], const(scale[0]))
-    for lo, hi in zip(scale, scale[1:]):
-        blended = packed(*[blend_channel(v, lo[0], lo[i], hi[0], hi[i]) for i in (1, 2, 3)])
-        expr = expr.when(v < hi[0], blended)
-    return F.when(v.isNotNull(), expr.otherwise(const(scale[-1])))
-
-
-Bracket = tuple[float | None, float | None, int, int, int, int, int, int]
-
-
-def scale_brackets(scales: dict[str, Iterable[Stop]]) -> tuple[list[Bracket], dict[str, tuple[int, list[float]]]]:
-    """All brackets of all scales in one list, and per scale its first bracket and its thresholds.
-
-    A bracket holds both thresholds and both colors; an end bracket has no
-    thresholds and one color twice.
-    """
-    brackets: list[Bracket] = []
-    places: dict[str, tuple[int, list[float]]] = {}
-    for name, stops in scales.items():
-        scale = normalize_scale(stops)
-        if not scale:
-            continue
-        places[name] = (len(brackets), [s[0] for s in scale])
-        brackets.append((None, None, *scale[0][1:], *scale[0][1:]))
-        brackets += [(lo[0], hi[0], *lo[1:], *hi[1:]) for lo, hi in zip(scale, scale[1:])]
-        brackets.append((None, None, *scale[-1][1:], *scale[-1][1:]))
-    return brackets, places
-
-
-def bracket_number(value, name_col, places: dict[str, tuple[int, list[float]]]) -> Column:
-    """The number of the bracket that holds the value on the scale named by the row; -1 for an unknown scale."""
-    v, name = _col(value), _col(name_col)
-    out = F.when(v.isNull(), F.lit(None).cast("int"))
-    for key, (first, thresholds) in places.items():
-        place = F.when(v < thresholds[0], F.lit(first))
-        for i, threshold in enumerate(thresholds[1:], 1):
-            place = place.when(v < threshold, F.lit(first + i))
-        out = out.when(name == key, place.otherwise(F.lit(first + len(thresholds))))
-    return out.otherwise(F.lit(-1))
-
-
-def ramp_packed_in_bracket(value, bracket, brackets: list[Bracket]) -> Column:
-    """The packed color of a value whose bracket is known; black for bracket -1.
-
-    The bracket's numbers are read from constant arrays, so one blend serves
-    every scale.
-    """
-    v, at = _col(value), _col(bracket)
-    if not brackets:
-        return F.when(at.isNotNull(), F.lit(0))
-
-    def read(column: int, kind: str) -> Column:
-        return F.get(F.array(*(F.lit(b[column]).cast(kind) for b in brackets)), at)
-
-    low = read(0, "double")
-    part = F.coalesce((v - low) / (read(1, "double") - low), F.lit(0.0))
-
-    def channel(i: int) -> Column:
-        start = read(2 + i, "int")
-        return F.floor(part * (read(5 + i, "int") - start).cast("double") + start + F.lit(0.5)).cast("int")
-
-    packed = F.shiftleft(channel(0), 16).bitwiseOR(F.shiftleft(channel(1), 8)).bitwiseOR(channel(2))
-    return F.when(at < 0, F.lit(0)).when(at.isNotNull(), packed)
-
-
-def unpack_rgb(packed: Column) -> dict[str, Column]:
-    return {
-        "red": F.shiftright(packed, 16).bitwiseAND(F.lit(255)),
-        "green": F.shiftright(packed, 8).bitwiseAND(F.lit(255)),
-        "blue": packed.bitwiseAND(F.lit(255)),
-    }
+def scale_array(stops: Iterable[Stop]) -> Column:
+    """A fixed scale as a constant array of its sorted stops."""
+    fields = ("threshold", "red", "green", "blue")
+    rows = [F.struct(*(F.lit(v).alias(name) for name, v in zip(fields, stop))) for stop in normalize_scale(stops)]
+    return F.array(*rows).cast("array<struct<threshold:double,red:int,green:int,blue:int>>")
 
 
 def pack_argb(alpha, red, green, blue) -> Column:

@@ -9,14 +9,12 @@ dozen rows); their interval table is broadcast after a size check.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.operators.common import checked_small
 
-# Stops a palette table may hold to be broadcast and compiled into expressions.
+# Stops a palette table may hold to be broadcast.
 MAX_PALETTE_STOPS = 100_000
 
 
@@ -102,19 +100,7 @@ def ramp_values(values: DataFrame, palettes: DataFrame, value: str = "value") ->
     return b.select(*keep, "palette", channel("red").alias("red"), channel("green").alias("green"), channel("blue").alias("blue"))
 
 
-def palette_scales(palettes: DataFrame, names: Sequence[str] | None = None) -> dict[str, list[tuple[float, int, int, int]]]:
-    """Palettes as in-memory scales, to compile per-pixel color expressions.
-
-    Palettes are configuration, a few dozen stops; the table is checked
-    against a size bound before its rows are read.  Each scale is already
-    sorted with the winning stop of every threshold.
-    """
-    stored, small = checked_small(effective_stops(palettes), MAX_PALETTE_STOPS)
-    if not small:
-        raise ValueError(f"palette table exceeds {MAX_PALETTE_STOPS} stops; too large to compile into expressions")
-    rows = stored.orderBy("palette", "threshold").collect()
-    scales: dict[str, list[tuple[float, int, int, int]]] = {}
-    for r in rows:
-        if names is None or r["palette"] in names:
-            scales.setdefault(r["palette"], []).append((float(r["threshold"]), int(r["red"]), int(r["green"]), int(r["blue"])))
-    return scales
+def palette_scales(palettes: DataFrame) -> DataFrame:
+    """Each palette as one row: ``palette`` and ``scale``, its winning stops sorted by threshold."""
+    stop = F.struct(F.col("threshold").cast("double").alias("threshold"), *(F.col(c).cast("int").alias(c) for c in ("red", "green", "blue")))
+    return effective_stops(palettes).groupBy("palette").agg(F.array_sort(F.collect_list(stop)).alias("scale"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import GRID_NODES, GRID_WIDTH, bilinear, cell_corners, node_index, node_lon
-from isotherm.operators.common import checked_small, materialize
+from isotherm.operators.common import checked_small
 from isotherm.operators.interpolate import DEFAULT_POWER, idw
 
 # Grid arrays (one per year and layer, about 0.5 MB each) that may be broadcast;
@@ -215,23 +215,26 @@ def group_of(keys: Sequence[str], groups: int) -> Column:
 
 def grid_groups(arrays: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     """Stored grid arrays in groups of about ``MAX_BROADCAST_GRIDS`` at most, each small enough to broadcast."""
-    stored = materialize(arrays)
-    groups = -(-stored.count() // MAX_BROADCAST_GRIDS) or 1
-    return [stored] if groups == 1 else [stored.where(group_of(keys, groups) == i) for i in range(groups)]
+    groups = -(-arrays.count() // MAX_BROADCAST_GRIDS) or 1
+    return [arrays] if groups == 1 else [arrays.where(group_of(keys, groups) == i) for i in range(groups)]
 
 
 def grid_arrays(grids: DataFrame, value: str = "temp_c", keys: Sequence[str] = ("year",)) -> DataFrame:
     """Each grid as one array of 64,800 values in node order (index + 1 for ``element_at``).
 
-    The group of one grid is exactly the 64,800 nodes of the lattice, so the
-    array size is fixed by the lattice and not by the data volume.
+    The array's size is fixed by the lattice and not by the data volume.
+    Nodes that a grid lacks are null.
     """
     idx = node_index("grid_lat", "grid_lon")
+    cells = F.col("cells")
+    lacking = F.array_except(F.sequence(F.lit(0), F.lit(GRID_NODES - 1)), cells["idx"])
+    filled = F.array_sort(F.concat(cells, F.transform(lacking, lambda i: F.struct(i.alias("idx"), F.lit(None).cast("double").alias("v")))))
     return (
-        grids.select(*keys, idx.alias("idx"), F.col(value).alias("v"))
+        grids.select(*keys, idx.alias("idx"), F.col(value).cast("double").alias("v"))
+        .where(F.col("idx").isNotNull())
         .groupBy(*keys)
         .agg(F.array_sort(F.collect_list(F.struct("idx", "v"))).alias("cells"))
-        .select(*keys, F.col("cells.v").alias("grid"))
+        .select(*keys, F.when(F.size(cells) == GRID_NODES, cells["v"]).otherwise(filled["v"]).alias("grid"))
     )
 
 

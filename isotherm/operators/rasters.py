@@ -1,11 +1,4 @@
-"""Rasters and PNG tiles assembled from colored pixel rows.
-
-Pixel rows are generated per tile inside one task (see ``tiles``), so a
-tile's pixels are gathered into two aligned arrays (pixel index, packed
-color) by an aggregate that needs no exchange.  Only then does a tile
-cross into Python, as one row, to be placed in row-major order and
-encoded: moving 65,536 pixel rows one by one through Arrow costs twenty
-times more than the whole color computation.
+"""PNG images from finished tiles, or from colored pixel rows that may be spread over tasks.
 """
 
 from __future__ import annotations
@@ -34,61 +27,14 @@ def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 
 
-def pixel_lists(pixels: DataFrame, keys: Sequence[str], width: int = TILE_SIZE) -> DataFrame:
-    """Per image: ``ps`` (pixel indices) and ``argbs`` (packed colors), aligned lists.
+def with_png(rasters: DataFrame, width: int = TILE_SIZE, height: int = TILE_SIZE) -> DataFrame:
+    """Replace ``argb``, an image's packed colors, by ``png``, its RGBA PNG bytes; pixels without a color are clear."""
 
-    Both lists are built by the same aggregate, so they follow the same row
-    order.  Renderers generate an image's pixels inside the task that holds
-    the image row, already partitioned by the image keys, so this aggregate
-    needs no exchange: the 65,536 rows of a tile become two arrays in the
-    JVM before anything crosses into Python.
-    """
-    return _packed(pixels, keys, width).groupBy(*keys).agg(
-        F.collect_list("p").alias("ps"), F.collect_list("argb").alias("argbs")
-    )
-
-
-def _place(pdf: pd.DataFrame, n: int) -> np.ndarray:
-    image = np.zeros(n, dtype=np.int32)
-    image[np.asarray(pdf["ps"].iloc[0], dtype=np.int64)] = np.asarray(pdf["argbs"].iloc[0], dtype=np.int32)
-    return image
-
-
-def assemble_rasters(pixels: DataFrame, keys: Sequence[str], width: int = TILE_SIZE, height: int = TILE_SIZE) -> DataFrame:
-    """One row per image: keys, width, height and ``argb`` (row-major packed colors)."""
-    lists = pixel_lists(pixels, keys, width)
-    n = width * height
-    key_list = list(keys)
-
-    def place(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = {k: [pdf[k].iloc[0]] for k in key_list}
-        row.update({"width": [width], "height": [height], "argb": [_place(pdf, n)]})
-        return pd.DataFrame(row)
-
-    schema = T.StructType(
-        _key_fields(lists, keys)
-        + [
-            T.StructField("width", T.IntegerType()),
-            T.StructField("height", T.IntegerType()),
-            T.StructField("argb", T.ArrayType(T.IntegerType())),
-        ]
-    )
-    return lists.groupBy(*keys).applyInPandas(place, schema)
-
-
-def encode_pngs(pixels: DataFrame, keys: Sequence[str], width: int = TILE_SIZE, height: int = TILE_SIZE) -> DataFrame:
-    """One row per image: keys and ``png`` (RGBA PNG bytes of the pixel rows)."""
-    lists = pixel_lists(pixels, keys, width)
-    n = width * height
-    key_list = list(keys)
-
-    def encode(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = {k: [pdf[k].iloc[0]] for k in key_list}
-        row["png"] = [encode_argb(_place(pdf, n), width, height)]
-        return pd.DataFrame(row)
+    @F.pandas_udf("binary")
+    def encode(images: pd.Series) -> pd.Series:
+        return images.map(lambda argb: encode_argb(np.nan_to_num(argb), width, height))
 
-    schema = T.StructType(_key_fields(lists, keys) + [T.StructField("png", T.BinaryType())])
-    return lists.groupBy(*keys).applyInPandas(encode, schema)
+    return rasters.withColumn("png", encode("argb")).drop("argb")
 
 
 def encode_grouped_pngs(pixels: DataFrame, keys: Sequence[str], width: int, height: int) -> DataFrame:

@@ -6,28 +6,32 @@ zoom + 8).  A grid tile colors each pixel with the grid interpolated
 bilinearly at that corner; a station tile runs the interpolation at every
 pixel directly.
 
-Rendering keeps a tile as one row until the last moment: the row carries its
-year's grid as an array of 64,800 node values, pixels are generated from it
-with ``explode`` in the same stage, and the four corner reads are array
-lookups.  No pixel row is shuffled to meet its grid, and a tile's pixels
-never leave the task that generated them.
+Rendering keeps a tile as one row until the last moment: the row meets its
+year's grid, an array of 64,800 node values, and the whole tile is drawn at
+once with NumPy.  Pixel rows are unfolded from the finished tile only where a
+caller wants them, and no pixel row is ever shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from isotherm.functions.color import TILE_ALPHA, Stop, bracket_number, ramp_packed, ramp_packed_in_bracket, scale_brackets, unpack_rgb
+from isotherm.functions.color import TILE_ALPHA, Stop, scale_array
 from isotherm.functions.geo import TILE_PIXEL_ZOOM, TILE_SIZE, cell_corners, pow2, tile_lat, tile_lon
-from isotherm.operators.grids import bilinear_from_array, grid_groups, group_of
+from isotherm.functions.pixels import ramp_argb, read_bilinear
+from isotherm.operators.grids import grid_groups, group_of
 
 PIXELS_PER_TILE = TILE_SIZE * TILE_SIZE
 MAX_PYRAMID_ZOOM = 3
 TILE_KEYS = ["zoom", "x", "y"]
+TILES_PER_TASK = 64
 
 
 def with_tile_location(df: DataFrame) -> DataFrame:
@@ -85,72 +89,64 @@ def tile_pixel_locations(tiles: DataFrame) -> DataFrame:
     return explode_pixels(tiles.select(*TILE_KEYS)).select(*TILE_KEYS, "px", "py", "lat", "lon")
 
 
-def render_grid_tiles(
+def tile_rasters(
     tiles: DataFrame,
     arrays: DataFrame,
     keys: Sequence[str] = ("year",),
     scale: Iterable[Stop] | None = None,
-    scales: dict[str, Iterable[Stop]] | None = None,
-    scale_col: str | None = None,
     alpha: int = TILE_ALPHA,
-    partitions: int | None = None,
 ) -> DataFrame:
-    """Colored pixels of each tile, from the grid array of its keys.
+    """Each tile drawn from the grid array of its keys: keys, zoom, x, y and ``argb``, its packed colors row by row.
 
-    ``tiles`` holds keys, zoom, x, y (and ``scale_col`` when the scale is
-    chosen per row from ``scales``).  ``arrays`` holds keys and ``grid``.
-    Output: keys, zoom, x, y, px, py, red, green, blue, alpha.
+    ``tiles`` holds keys, zoom, x, y.  ``arrays`` holds keys, ``grid`` and,
+    unless one ``scale`` serves all, the sorted stops in ``scale``; it should
+    be stored, as it is read more than once.
     """
-    spark = tiles.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = tiles.repartition(n, *keys, *TILE_KEYS)
-    # Pixels are generated from the small tile rows first and then probe the
-    # broadcast grids, so the 0.5 MB array is read in place from the broadcast
-    # relation instead of travelling with every generated row.  Many grids are
-    # broadcast in groups, each to its own tiles.
+    if scale is not None:
+        arrays = arrays.withColumn("scale", scale_array(scale))
+    at_zoom = F.col("zoom") + TILE_PIXEL_ZOOM
+    steps = F.sequence(F.lit(0), F.lit(TILE_SIZE - 1))
+    located = tiles.select(
+        *keys,
+        *TILE_KEYS,
+        F.transform(steps, lambda p: tile_lat(F.col("y").cast("long") * TILE_SIZE + p, at_zoom)).alias("lats"),
+        F.transform(steps, lambda p: tile_lon(F.col("x").cast("long") * TILE_SIZE + p, at_zoom)).alias("lons"),
+    )
+    # Every tile row takes its 0.5 MB grid to Python, so tasks are kept to a few dozen tiles.
+    tasks = max(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-tiles.count() // TILES_PER_TASK))
+    spread = located.repartition(tasks, *keys, *TILE_KEYS)
     groups = grid_groups(arrays, keys)
     own = [spread] if len(groups) == 1 else [spread.where(group_of(keys, len(groups)) == i) for i in range(len(groups))]
-    pixels = reduce(DataFrame.unionByName, (explode_pixels(t).join(F.broadcast(g), list(keys), "inner") for t, g in zip(own, groups)))
-    # Each stage is its own projection so that the optimizer keeps the value
-    # as one column instead of inlining it into every branch of the ramp.
-    scale_cols = [scale_col] if scale_col and scale_col not in keys else []
-    valued = pixels.select(
-        *keys, *TILE_KEYS, *scale_cols, "px", "py", bilinear_from_array("grid", F.col("lat"), F.col("lon")).alias("value")
-    )
-    return color_pixels(valued, keys, scale, scales, scale_col, alpha)
-
-
-def color_pixels(
-    valued: DataFrame,
-    keys: Sequence[str],
-    scale: Iterable[Stop] | None = None,
-    scales: dict[str, Iterable[Stop]] | None = None,
-    scale_col: str | None = None,
-    alpha: int = TILE_ALPHA,
-) -> DataFrame:
-    """Color pixel rows that carry ``value``: keys, zoom, x, y, px, py, red, green, blue, alpha.
-
-    A fixed scale is applied as one packed-color chain in its own projection
-    and then unpacked.  Of several scales, the value's bracket is found first
-    and then blended once.  Both keep the generated code of the pixel stage
-    small.
-    """
-    if scales is None:
-        rgb = ramp_packed(F.col("value"), scale)
-    else:
-        brackets, places = scale_brackets(scales)
-        valued = valued.withColumn("bracket", bracket_number(F.col("value"), F.col(scale_col), places))
-        rgb = ramp_packed_in_bracket(F.col("value"), F.col("bracket"), brackets)
-    packed = valued.select(*keys, *TILE_KEYS, "px", "py", rgb.alias("rgb"))
-    c = unpack_rgb(F.col("rgb"))
-    return packed.select(
+    with_grid = reduce(DataFrame.unionByName, (t.join(F.broadcast(g), list(keys), "inner") for t, g in zip(own, groups)))
+    names = [*keys, *TILE_KEYS]
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                grid, lats, lons, stops = (row.column(c)[0].values for c in ("grid", "lats", "lons", "scale"))
+                values = read_bilinear(*(v.to_numpy(zero_copy_only=False) for v in (grid, lats, lons))).ravel()
+                thresholds, *channels = (f.to_numpy(zero_copy_only=False) for f in stops.flatten())
+                colors = pa.array(ramp_argb(values, thresholds, channels, alpha), mask=np.isnan(values) if grid.null_count else None)
+                yield pa.RecordBatch.from_arrays(
+                    [*(row.column(c) for c in names), pa.ListArray.from_arrays([0, len(colors)], colors)], [*names, "argb"]
+                )
+
+    schema = T.StructType([*(tiles.schema[c] for c in names), T.StructField("argb", T.ArrayType(T.IntegerType()))])
+    return with_grid.select(*names, "grid", "lats", "lons", "scale").mapInArrow(draw, schema)
+
+
+def raster_pixels(rasters: DataFrame, keys: Sequence[str] = ("year",), alpha: int = TILE_ALPHA) -> DataFrame:
+    """One row per pixel of each raster: keys, zoom, x, y, px, py, red, green, blue, alpha."""
+    p, c = F.col("p"), F.col("color")
+    return rasters.select(*keys, *TILE_KEYS, F.posexplode("argb").alias("p", "color")).select(
         *keys,
         *TILE_KEYS,
-        "px",
-        "py",
-        c["red"].alias("red"),
-        c["green"].alias("green"),
-        c["blue"].alias("blue"),
+        (p % TILE_SIZE).alias("px"),
+        (p / TILE_SIZE).cast("int").alias("py"),
+        F.shiftright(c, 16).bitwiseAND(F.lit(255)).alias("red"),
+        F.shiftright(c, 8).bitwiseAND(F.lit(255)).alias("green"),
+        c.bitwiseAND(F.lit(255)).alias("blue"),
         F.lit(alpha).alias("alpha"),
     )
 

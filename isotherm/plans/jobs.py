@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.color import DEVIATION_SCALE, TEMPERATURE_SCALE
+from isotherm.functions.color import DEVIATION_SCALE, TEMPERATURE_SCALE, scale_array
 from isotherm.operators import grids as grid_ops
 from isotherm.operators import readings as reading_ops
 from isotherm.operators import stations as station_ops
@@ -22,7 +22,7 @@ from isotherm.operators import tiles as tile_ops
 from isotherm.operators.common import materialize
 from isotherm.operators.layers import caption
 from isotherm.operators.observations import locate_temperatures, yearly_location_means
-from isotherm.operators.rasters import encode_grouped_pngs, encode_pngs
+from isotherm.operators.rasters import encode_grouped_pngs, with_png
 from isotherm.plans.grid_queries import DEFAULT_BASELINE, deviation_grids
 from isotherm.plans.map_queries import layer_grid_arrays
 from isotherm.session import output_root
@@ -136,7 +136,7 @@ def write_yearly_grids(spark: SparkSession, root: str, output: str | None = None
 # --- tiles -----------------------------------------------------------------
 
 
-def _write_tiles(spark: SparkSession, arrays: DataFrame, out: str, redo: bool = False, **colors) -> DataFrame:
+def _write_tiles(spark: SparkSession, arrays: DataFrame, out: str, redo: bool = False) -> DataFrame:
     """Render the pyramid of each (layer, year) of ``arrays`` and return their rows of the tile table.
 
     A layer's year is done when all its tiles are stored and were made from
@@ -144,8 +144,7 @@ def _write_tiles(spark: SparkSession, arrays: DataFrame, out: str, redo: bool =
     group's files are in place before its part of the table is replaced, so a
     restart goes on with the first unfinished group.
     """
-    look = F.lit(repr(colors))
-    arrays = materialize(arrays.withColumn("source", F.xxhash64("grid", look)))
+    arrays = materialize(arrays.withColumn("source", F.xxhash64("grid", "scale")))
     keys = arrays.select("layer", "year", "source")
     stored = read_if_exists(spark, f"{out}/tiles")
     if stored is not None and not redo:
@@ -155,9 +154,8 @@ def _write_tiles(spark: SparkSession, arrays: DataFrame, out: str, redo: bool =
     for i in range(0, len(pending), YEARS_PER_COMMIT):
         some = spark.createDataFrame(pending[i : i + YEARS_PER_COMMIT], "layer string, year int")
         group = materialize(arrays.join(F.broadcast(some), ["layer", "year"], "left_semi"))
-        tiles = tile_ops.tile_pyramid(group.drop("grid", "source"))
-        pixels = tile_ops.render_grid_tiles(tiles, group.select("layer", "year", "grid"), keys=("layer", "year"), **colors)
-        pngs = encode_pngs(pixels, TILE_TABLE_KEYS).join(F.broadcast(group.select("layer", "year", "source")), ["layer", "year"])
+        rasters = tile_ops.tile_rasters(tile_ops.tile_pyramid(group.select("layer", "year")), group.drop("source"), ["layer", "year"])
+        pngs = with_png(rasters).join(F.broadcast(group.select("layer", "year", "source")), ["layer", "year"])
         with_path = pngs.withColumn("path", tile_path(F.col("layer"), F.col("year"), F.col("zoom"), F.col("x"), F.col("y")))
         written = write_binary_files(with_path.withColumn("png_copy", F.col("png")), out, "path", "png_copy")
         side = F.lit(tile_ops.TILE_SIZE)
@@ -171,8 +169,8 @@ def _write_tiles(spark: SparkSession, arrays: DataFrame, out: str, redo: bool =
 
 def _render_layer_grids(spark: SparkSession, grids: DataFrame, value: str, layer: str, scale, out: str, redo: bool = False) -> DataFrame:
     """Render the pyramid of each grid as layer ``layer``; skip years whose tiles are up to date."""
-    arrays = grid_ops.grid_arrays(grids, value).withColumn("layer", F.lit(layer))
-    return _write_tiles(spark, arrays, out, redo, scale=scale).select(*TILE_TABLE_KEYS, "path", "width", "height")
+    arrays = grid_ops.grid_arrays(grids, value).withColumns({"layer": F.lit(layer), "scale": scale_array(scale)})
+    return _write_tiles(spark, arrays, out, redo).select(*TILE_TABLE_KEYS, "path", "width", "height")
 
 
 def temperature_tiles(spark: SparkSession, root: str, output: str | None = None, redo: bool = False) -> DataFrame:
@@ -204,13 +202,9 @@ def write_tiles(spark: SparkSession, root: str, output: str | None = None) -> Da
 
 def render_layers(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Render every configured layer and year to PNGs, the tile table and a manifest."""
-    from isotherm.operators.colors import palette_scales
-
     out = _out(spark, output)
     grids = write_yearly_grids(spark, root, out)
-    arrays = materialize(layer_grid_arrays(spark, root, grids))
-    scales = palette_scales(read_table(spark, root, "palettes"))
-    manifest = _write_tiles(spark, arrays, out, scales=scales, scale_col="palette").select(
+    manifest = _write_tiles(spark, layer_grid_arrays(spark, root, grids), out).select(
         *TILE_TABLE_KEYS, "path", caption(F.col("layer"), F.col("year")).alias("caption")
     )
     manifest.write.mode("overwrite").parquet(f"{out}/manifest")

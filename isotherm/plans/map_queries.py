@@ -1,10 +1,7 @@
 """Queries that color values and render tiles and world images.
 
-Pixel queries return one row per pixel; raster and PNG queries assemble the
-same pixel rows per image.  Grids are materialized once per query, turned
-into one array of node values per (layer,) year, and carried on each tile
-row so that pixels are generated and colored inside the task that holds the
-tile.
+Tiles are drawn whole, each from one array of node values per (layer,) year;
+pixel queries unfold the finished tiles into one row per pixel.
 """
 
 from __future__ import annotations
@@ -12,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.color import DEVIATION_SCALE, IMAGE_ALPHA, TEMPERATURE_SCALE, TILE_ALPHA, ramp
+from isotherm.functions.color import DEVIATION_SCALE, IMAGE_ALPHA, TEMPERATURE_SCALE, TILE_ALPHA, ramp, scale_array
 from isotherm.operators import grids as grid_ops
 from isotherm.operators import tiles as tile_ops
 from isotherm.operators.colors import bracket_values, palette_scales, ramp_values
@@ -20,8 +17,8 @@ from isotherm.operators.common import materialize
 from isotherm.operators.interpolate import idw
 from isotherm.operators.layers import layer_years
 from isotherm.operators.observations import yearly_location_means
-from isotherm.operators.rasters import assemble_rasters, encode_pngs
-from isotherm.plans.grid_queries import DEFAULT_BASELINE, deviation_grids, stored_grids
+from isotherm.operators.rasters import with_png
+from isotherm.plans.grid_queries import DEFAULT_BASELINE, deviation_grids, stored_grids, yearly_grid_table
 from isotherm.plans.interpolation_queries import yearly_samples
 from isotherm.plans.reading_queries import DEFAULT_YEAR
 from isotherm.plans.sql import JOINED_READINGS_CTE
@@ -125,18 +122,11 @@ WHERE a.x < pow(2, z.zoom) AND b.y < pow(2, z.zoom)
 """
 
 
-def grid_pixels(
-    grids: DataFrame, value: str, scale, keys=("year",), alpha: int = TILE_ALPHA, tiles: DataFrame | None = None
-) -> DataFrame:
-    """Colored pixels of the pyramid tiles of every grid in ``grids``."""
-    arrays = materialize(grid_ops.grid_arrays(grids, value, keys))
-    t = tiles if tiles is not None else tile_ops.tile_pyramid(arrays.select(*keys))
-    return tile_ops.render_grid_tiles(t, arrays, keys, scale=scale, alpha=alpha, partitions=_pixel_partitions(grids))
-
-
-def _pixel_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8) * 4
+def grid_rasters(grids: DataFrame, value: str, scale, tiles: DataFrame | None = None) -> DataFrame:
+    """The pyramid tiles (or the given ones) of every year's grid, drawn on one scale."""
+    arrays = materialize(grid_ops.grid_arrays(grids, value))
+    t = tiles if tiles is not None else tile_ops.tile_pyramid(arrays.select("year"))
+    return tile_ops.tile_rasters(t, arrays, scale=scale)
 
 
 def grid_tile(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, zoom: int = 0, x: int = 0, y: int = 0) -> DataFrame:
@@ -146,31 +136,36 @@ def grid_tile(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, zoom: in
     samples = yearly_samples(spark, root).where(F.col("year") == year)
     grids = grid_ops.make_grids(samples)
     tile = spark.createDataFrame([(year, zoom, x, y)], "year int, zoom int, x int, y int")
-    pixels = grid_pixels(grids, "temp_c", TEMPERATURE_SCALE, tiles=tile)
+    pixels = tile_ops.raster_pixels(grid_rasters(grids, "temp_c", TEMPERATURE_SCALE, tile))
     return pixels.select("px", "py", "red", "green", "blue", "alpha")
 
 
+def temperature_rasters(spark: SparkSession, root: str) -> DataFrame:
+    """Every temperature tile, zoom 0..3, all years, as packed colors."""
+    return grid_rasters(yearly_grid_table(spark, root), "temp_c", TEMPERATURE_SCALE)
+
+
 def temperature_tile_pixels(spark: SparkSession, root: str) -> DataFrame:
     """Every pixel of every temperature tile, zoom 0..3, all years."""
-    return grid_pixels(stored_grids(spark, root), "temp_c", TEMPERATURE_SCALE)
+    return tile_ops.raster_pixels(temperature_rasters(spark, root))
 
 
 def deviation_tile_pixels(
     spark: SparkSession, root: str, first: int = DEFAULT_BASELINE[0], last: int = DEFAULT_BASELINE[1]
 ) -> DataFrame:
     """Every pixel of every deviation tile for the given baseline."""
-    dev = materialize(deviation_grids(spark, root, first, last))
-    return grid_pixels(dev, "deviation", DEVIATION_SCALE)
+    return tile_ops.raster_pixels(grid_rasters(deviation_grids(spark, root, first, last), "deviation", DEVIATION_SCALE))
 
 
 def assemble_raster(spark: SparkSession, root: str) -> DataFrame:
     """Each temperature tile as a row-major array of packed colors."""
-    return assemble_rasters(temperature_tile_pixels(spark, root), TILE_ROW_KEYS)
+    side = F.lit(tile_ops.TILE_SIZE)
+    return temperature_rasters(spark, root).select(*TILE_ROW_KEYS, side.alias("width"), side.alias("height"), "argb")
 
 
 def encode_tiles(spark: SparkSession, root: str) -> DataFrame:
     """Each temperature tile as PNG bytes."""
-    return encode_pngs(temperature_tile_pixels(spark, root), TILE_ROW_KEYS)
+    return with_png(temperature_rasters(spark, root))
 
 
 def station_tiles(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -228,7 +223,7 @@ def world_deviation_image(
 
 
 def layer_grid_arrays(spark: SparkSession, root: str, grids: DataFrame | None = None) -> DataFrame:
-    """One grid array per configured (layer, year) that has a grid, with the layer's palette.
+    """One grid array per configured (layer, year) that has a grid, with the layer's color scale.
 
     Absolute layers use the year's grid; deviation layers subtract normals
     over their own baseline.  Baselines are found from the layer table and
@@ -251,21 +246,13 @@ def layer_grid_arrays(spark: SparkSession, root: str, grids: DataFrame | None =
     )
     cells = absolute.unionByName(deviation)
     arrays = grid_ops.grid_arrays(cells, "value", keys=("layer", "palette", "year"))
-    return arrays
+    scales = palette_scales(read_table(spark, root, "palettes"))
+    return arrays.join(scales, "palette", "left").select("layer", "year", "grid", F.coalesce("scale", scale_array([])).alias("scale"))
 
 
 def layer_tile_pixels(spark: SparkSession, root: str) -> DataFrame:
     """Pixels of every tile of every configured layer and year, in the layer's own palette."""
     arrays = materialize(layer_grid_arrays(spark, root))
-    scales = palette_scales(read_table(spark, root, "palettes"))
-    tiles = tile_ops.tile_pyramid(arrays.select("layer", "palette", "year"))
-    pixels = tile_ops.render_grid_tiles(
-        tiles,
-        arrays.drop("palette"),
-        keys=("layer", "year"),
-        scales=scales,
-        scale_col="palette",
-        partitions=_pixel_partitions(arrays),
-    )
-    return pixels
+    keys = ["layer", "year"]
+    return tile_ops.raster_pixels(tile_ops.tile_rasters(tile_ops.tile_pyramid(arrays.select(*keys)), arrays, keys), keys)
 

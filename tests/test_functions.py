@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import math
 
 import pytest
+import numpy as np
 from pyspark.sql import functions as F
 
 from isotherm.functions.color import TEMPERATURE_SCALE, pack_argb, ramp
@@ -109,32 +109,20 @@ def test_calendar_date(spark):
 def test_pack_argb(spark):
     assert one(spark, pack_argb(F.lit(127), F.lit(255), F.lit(255), F.lit(255))) == 2**31 - 1
     assert one(spark, pack_argb(F.lit(255), F.lit(0), F.lit(0), F.lit(1))) == -(2**24) + 1
-    assert math.isclose(0, 0)
 
 
-def test_packed_ramp_equals_channel_ramp(spark):
-    from isotherm.functions.color import DEVIATION_SCALE, ramp_packed, unpack_rgb
+def test_pixel_colors_equal_column_ramp(spark):
+    from isotherm.functions.color import DEVIATION_SCALE, normalize_scale
+    from isotherm.functions.pixels import ramp_argb
 
     values = [-80.0, -60.0, -55.5, -27.0, -0.001, 0.0, 1e-9, 6.0, 11.999, 22.0, 59.99, 60.0, 99.0, float("nan")]
     values += [i / 7.0 - 70.0 for i in range(0, 1000, 3)]
-    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
-    for scale in (TEMPERATURE_SCALE, DEVIATION_SCALE):
-        a = ramp(F.col("v"), scale)
-        b = unpack_rgb(ramp_packed(F.col("v"), scale))
-        rows = df.select(*[a[c].alias("a_" + c) for c in ("red", "green", "blue")], *[b[c].alias("b_" + c) for c in ("red", "green", "blue")]).collect()
-        for r in rows:
-            assert (r["a_red"], r["a_green"], r["a_blue"]) == (r["b_red"], r["b_green"], r["b_blue"])
-
-
-def test_packed_ramp_by_name(spark):
-    from isotherm.functions.color import DEVIATION_SCALE, bracket_number, ramp_packed_in_bracket, scale_brackets, unpack_rgb
-
-    scales = {"t": TEMPERATURE_SCALE, "d": DEVIATION_SCALE, "empty": []}
-    rows = [(v, n) for v in (-70.0, -3.0, 0.5, 6.0, 45.0) for n in ("t", "d", "empty", "missing")]
-    df = spark.createDataFrame(rows, "v double, n string")
-    brackets, places = scale_brackets(scales)
-    c = unpack_rgb(ramp_packed_in_bracket(F.col("v"), bracket_number(F.col("v"), F.col("n"), places), brackets))
-    got = df.select("v", "n", c["red"], c["green"], c["blue"]).collect()
-    for r in got:
-        expected = (0, 0, 0) if r["n"] in ("empty", "missing") else colors(spark, scales[r["n"]], r["v"])
-        assert tuple(r[2:]) == expected
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    doubled = [(1.0, 10, 20, 30), (0.0, 0, 0, 0), (1.0, 250, 250, 250)]
+    for scale in (TEMPERATURE_SCALE, DEVIATION_SCALE, doubled, [(5.0, 1, 2, 3)], []):
+        expected = ramp(F.col("v"), scale)
+        rows = df.orderBy("i").select(expected["red"], expected["green"], expected["blue"]).collect()
+        stops = np.array(normalize_scale(scale), dtype=float).reshape(-1, 4)
+        argb = ramp_argb(np.array(values), stops[:, 0], [stops[:, i] for i in (1, 2, 3)], 127)
+        assert [tuple(r) for r in rows] == [(c >> 16 & 255, c >> 8 & 255, c & 255) for c in argb.tolist()]
+        assert {c >> 24 for c in argb.tolist()} == {127}

@@ -7,10 +7,10 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from isotherm.functions.color import TEMPERATURE_SCALE
+from isotherm.functions.color import TEMPERATURE_SCALE, ramp
 from isotherm.operators import grids as grid_ops
 from isotherm.operators import tiles as tile_ops
-from isotherm.operators.rasters import assemble_rasters, encode_pngs
+from isotherm.operators.rasters import with_png
 from isotherm.sources.png import decode_rgba, encode_argb, unpack_argb
 
 
@@ -33,24 +33,40 @@ def small_grid(spark):
     )
 
 
-def test_rasters_and_pngs_match_pixel_rows(spark):
+def test_tiles_equal_colors_computed_per_point(spark):
+    """Pixels, rasters and PNGs show what the column expressions give at each pixel's own location."""
     grid = small_grid(spark)
-    arrays = grid_ops.grid_arrays(grid)
-    tiles = spark.createDataFrame([(2000, 1, 1, 0), (2000, 0, 0, 0)], "year int, zoom int, x int, y int")
-    pixels = tile_ops.render_grid_tiles(tiles, arrays, scale=TEMPERATURE_SCALE).cache()
-    keys = ["year", "zoom", "x", "y"]
-    rasters = {tuple(r[k] for k in keys): np.array(r["argb"], dtype=np.int32) for r in assemble_rasters(pixels, keys).collect()}
-    pngs = {tuple(r[k] for k in keys): bytes(r["png"]) for r in encode_pngs(pixels, keys).collect()}
-    assert set(rasters) == set(pngs) == {(2000, 1, 1, 0), (2000, 0, 0, 0)}
-    for key in rasters:
-        rows = pixels.where(
-            (F.col("zoom") == key[1]) & (F.col("x") == key[2]) & (F.col("y") == key[3])
-        ).select("px", "py", "red", "green", "blue", "alpha").toPandas()
-        expected = np.zeros((256, 256, 4), dtype=np.uint8)
-        expected[rows.py, rows.px] = rows[["red", "green", "blue", "alpha"]].to_numpy()
-        _, _, decoded = decode_rgba(pngs[key])
-        assert (decoded == expected).all()
-        assert (unpack_argb(rasters[key]).reshape(256, 256, 4) == expected).all()
+    tiles = spark.createDataFrame([(2000, 1, 1, 0), (2000, 0, 0, 0), (2000, 9, 300, 411)], "year int, zoom int, x int, y int")
+    keys = ["zoom", "x", "y"]
+    rasters = tile_ops.tile_rasters(tiles, grid_ops.grid_arrays(grid), scale=TEMPERATURE_SCALE).cache()
+    points = grid_ops.bilinear_at_points(tile_ops.tile_pixel_locations(tiles), grid, [*keys, "px", "py"])
+    c = ramp("temp_c", TEMPERATURE_SCALE)
+    colors = [c[name].alias(name) for name in ("red", "green", "blue")]
+    expected = points.select("year", *keys, "px", "py", *colors, F.lit(127).alias("alpha"))
+    pixels = tile_ops.raster_pixels(rasters)
+    assert pixels.count() == 3 * 65536
+    assert pixels.exceptAll(expected).isEmpty() and expected.exceptAll(pixels).isEmpty()
+    rows = pixels.toPandas()
+    for r in with_png(rasters.withColumn("copy", F.col("argb"))).collect():
+        own = rows[(rows.zoom == r.zoom) & (rows.x == r.x) & (rows.y == r.y)]
+        image = np.zeros((256, 256, 4), dtype=np.uint8)
+        image[own.py, own.px] = own[["red", "green", "blue", "alpha"]].to_numpy()
+        assert (decode_rgba(bytes(r.png))[2] == image).all()
+        assert (unpack_argb(np.array(r["copy"])).reshape(256, 256, 4) == image).all()
+
+
+def test_missing_nodes_leave_clear_pixels(spark):
+    """A grid without one node keeps all others in place."""
+    whole, keys = small_grid(spark), ["py", "px", "red", "green", "blue"]
+    tile = spark.createDataFrame([(2000, 0, 0, 0)], "year int, zoom int, x int, y int")
+
+    def pixels(grid):
+        rasters = tile_ops.tile_rasters(tile, grid_ops.grid_arrays(grid), scale=TEMPERATURE_SCALE)
+        return {(r.py, r.px): (r.red, r.green, r.blue) for r in tile_ops.raster_pixels(rasters).select(*keys).collect()}
+
+    full, gap = pixels(whole), pixels(whole.where("not (grid_lat = 0 and grid_lon = 0)"))
+    changed = [at for at in full if full[at] != gap[at]]
+    assert changed and all(gap[at] == (None, None, None) and abs(at[0] - 128) < 2 and abs(at[1] - 128) < 2 for at in changed)
 
 
 def test_bilinear_exact_at_nodes(spark):

@@ -74,10 +74,10 @@ def test_tiles_follow_their_baseline_and_restart(spark, small, tmp_path, monkeyp
 def test_many_grids_render_like_few(spark, monkeypatch):
     grids = spark.range(0, 5).select(F.col("id").cast("int").alias("year"), F.array_repeat(F.col("id") * 7.0 - 10, 64800).alias("grid"))
     tiles = grids.select("year", F.lit(0).alias("zoom"), F.lit(0).alias("x"), F.lit(0).alias("y"))
-    scales = {"p": [(-10.0, 0, 0, 0), (10.0, 200, 100, 50)]}
+    scale = [(-10.0, 0, 0, 0), (10.0, 200, 100, 50)]
 
     def colors():
-        pixels = tile_ops.render_grid_tiles(tiles.withColumn("palette", F.lit("p")), grids, scales=scales, scale_col="palette")
+        pixels = tile_ops.raster_pixels(tile_ops.tile_rasters(tiles, grids, scale=scale))
         return sorted(tuple(r) for r in pixels.groupBy("year", "red", "green", "blue").count().collect())
 
     few = colors()
