@@ -23,17 +23,21 @@ run in the hash aggregate instead of forcing a sort of all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import EARTH_RADIUS_M, SNAP_DISTANCE_M, great_circle_from_trig
-from isotherm.operators.common import checked_small
+from isotherm.operators.common import checked_small, materialize
 
 DEFAULT_POWER = 6.0
 # Target buckets of the salted join used when samples cannot be broadcast.
 DEFAULT_SALT_BUCKETS = 64
+# How much wider search cells are than the distance they must cover, so that rounding never hides a neighbour.
+CELL_MARGIN = 1.01
 
 
 def prepare_samples(samples: DataFrame, group_cols: Sequence[str] = ("year",)) -> DataFrame:
@@ -134,6 +138,33 @@ def idw(
     return agg.select(*target_keys, *out_groups, value.alias("value"))
 
 
+def _with_cells(points: DataFrame, width: float, prefix: str, around: bool = False) -> DataFrame:
+    """Add ``cell``, the cube of space that holds a point of the unit sphere, or a row for each of the 27 cubes around it.
+
+    Points whose straight distance is at most ``width`` lie in neighbouring
+    cubes, at the poles and across longitude 180 too.
+    """
+    lon = F.radians(f"{prefix}_lon")
+    place = [F.col(f"{prefix}_cos") * F.cos(lon), F.col(f"{prefix}_cos") * F.sin(lon), F.col(f"{prefix}_sin")]
+    axes = {f"cell_{i}": F.floor(v / width) for i, v in enumerate(place)}
+    if around:
+        for name, at in axes.items():
+            points = points.withColumn(name, F.explode(F.array(at - 1, at, at + 1)))
+        axes = {name: F.col(name) for name in axes}
+    return points.withColumn("cell", F.struct(*(at.alias(name) for name, at in axes.items()))).drop(*axes)
+
+
+def _with_trig(points: DataFrame, prefix: str, *others: str) -> DataFrame:
+    phi = F.radians("lat")
+    return points.select(
+        *others,
+        F.col("lat").alias(f"{prefix}_lat"),
+        F.col("lon").alias(f"{prefix}_lon"),
+        F.sin(phi).alias(f"{prefix}_sin"),
+        F.cos(phi).alias(f"{prefix}_cos"),
+    )
+
+
 def snap_samples(
     targets: DataFrame,
     samples: DataFrame,
@@ -145,34 +176,16 @@ def snap_samples(
     """For each target and group, the sample closer than ``snap_m`` with the least (lat, lon).
 
     Output: target_keys, group columns, lat, lon and value of that sample;
-    targets with no close sample give no row.
+    targets with no close sample give no row.  Only samples in cells next to
+    a target are compared with it.
     """
-    prepared, small = checked_small(prepare_samples(samples, group_cols))
-    phi = F.radians(F.col("lat"))
-    t = targets.select(
-        *target_keys,
-        F.col("lat").alias("t_lat"),
-        F.col("lon").alias("t_lon"),
-        F.sin(phi).alias("t_sin"),
-        F.cos(phi).alias("t_cos"),
-    )
-    if small:
-        pairs = t.join(F.broadcast(prepared), how="inner")
-    else:
-        salt_buckets = DEFAULT_SALT_BUCKETS
-        t = t.withColumn("salt", F.pmod(F.xxhash64(*target_keys), F.lit(salt_buckets)))
-        s = prepared.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        pairs = t.join(s, "salt")
+    width = min(2.0, snap_m / radius * CELL_MARGIN)
+    t = _with_cells(_with_trig(targets, "t", *target_keys), width, "t", around=True)
+    s = _with_cells(_with_trig(samples, "s", *group_cols, "value"), width, "s")
     d = great_circle_from_trig("t_sin", "t_cos", "t_lon", "s_sin", "s_cos", "s_lon", radius)
-    close = pairs.where(d < F.lit(float(snap_m)))
-    best = close.groupBy(*target_keys, *group_cols).agg(F.min_by(F.struct("s_lat", "s_lon", "value"), F.col("seq")).alias("best"))
-    return best.select(
-        *target_keys,
-        *group_cols,
-        F.col("best.s_lat").alias("lat"),
-        F.col("best.s_lon").alias("lon"),
-        F.col("best.value").alias("value"),
-    )
+    close = t.join(s, "cell").where(d < F.lit(float(snap_m)))
+    first = F.min(F.struct(F.col("s_lat").alias("lat"), F.col("s_lon").alias("lon"), "value"))
+    return close.groupBy(*target_keys, *group_cols).agg(first.alias("best")).select(*target_keys, *group_cols, "best.*")
 
 
 def distances_to_locations(
@@ -214,44 +227,26 @@ def nearest_locations(
 ) -> DataFrame:
     """For each target, the nearest location (ties to the least lat, lon) and its distance.
 
-    The minimum is a hash aggregate over a numeric key: the distance, with
-    ties broken by the location's sequence number in (lat, lon) order.
+    Targets are compared with the locations in the cells around them.  Those
+    with none that is certainly the nearest search again in wider cells; the
+    widest hold the whole sphere.
     """
-    ordered = (
-        locations.select("lat", "lon").distinct().orderBy("lat", "lon").withColumn("seq", F.monotonically_increasing_id())
-    )
-    stored, small = checked_small(ordered)
-    phi = F.radians(F.col("lat"))
-    t = targets.select(
-        *target_keys,
-        F.col("lat").alias("t_lat"),
-        F.col("lon").alias("t_lon"),
-        F.sin(phi).alias("t_sin"),
-        F.cos(phi).alias("t_cos"),
-    )
-    s = stored.select(
-        F.col("lat").alias("s_lat"),
-        F.col("lon").alias("s_lon"),
-        F.sin(F.radians("lat")).alias("s_sin"),
-        F.cos(F.radians("lat")).alias("s_cos"),
-        "seq",
-    )
-    if small:
-        pairs = t.join(F.broadcast(s), how="inner")
-    else:
-        buckets = DEFAULT_SALT_BUCKETS
-        t = t.withColumn("salt", F.pmod(F.xxhash64(*target_keys), F.lit(buckets)))
-        s = s.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-        pairs = t.join(s, "salt")
+    places = materialize(_with_trig(locations.select("lat", "lon").distinct(), "s"))
+    # At first a cell is about as wide as locations lie apart.
+    width = min(2.0, math.sqrt(4 * math.pi / max(places.count(), 1)))
+    left = materialize(_with_trig(targets, "t", *target_keys).withColumn("target", F.monotonically_increasing_id()))
     d = great_circle_from_trig("t_sin", "t_cos", "t_lon", "s_sin", "s_cos", "s_lon", radius)
-    pairs = pairs.withColumn("d", d)
-    agg = pairs.groupBy(*target_keys).agg(F.min("d").alias("meters"))
-    # Second pass over the same broadcast side: among locations at the minimum
-    # distance, the least sequence number (least lat, then lon) wins.
-    best = (
-        pairs.join(agg, list(target_keys))
-        .where(F.col("d") == F.col("meters"))
-        .groupBy(*target_keys)
-        .agg(F.min_by(F.struct("s_lat", "s_lon"), F.col("seq")).alias("best"), F.min("meters").alias("meters"))
-    )
-    return best.select(*target_keys, F.col("best.s_lat").alias("lat"), F.col("best.s_lon").alias("lon"), "meters")
+    found = []
+    while True:
+        pairs = _with_cells(left, width, "t", around=True).join(_with_cells(places, width, "s"), "cell")
+        best = pairs.groupBy("target", *target_keys).agg(F.min(F.struct(d.alias("meters"), "s_lat", "s_lon")).alias("best"))
+        if width >= 2.0:
+            found.append(best)
+            break
+        found.append(materialize(best.where(F.col("best.meters") * CELL_MARGIN <= width * radius)))
+        left = materialize(left.join(found[-1].select("target"), "target", "left_anti"))
+        if left.isEmpty():
+            break
+        width = min(2.0, width * 4)
+    nearest = reduce(DataFrame.unionByName, found).groupBy(*target_keys).agg(F.min("best").alias("best"))
+    return nearest.select(*target_keys, F.col("best.s_lat").alias("lat"), F.col("best.s_lon").alias("lon"), "best.meters")

@@ -27,7 +27,7 @@ from isotherm.plans.grid_queries import DEFAULT_BASELINE, deviation_grids
 from isotherm.plans.map_queries import layer_grid_arrays
 from isotherm.session import output_root
 from isotherm.sources.sinks import read_if_exists, replace_years, tile_path, write_binary_files, write_partitioned
-from isotherm.sources.tables import read_readings, read_stations, read_table
+from isotherm.sources.tables import read_readings, read_readings_csv, read_stations, read_stations_csv, read_table
 
 TILE_TABLE_KEYS = ["layer", "year", "zoom", "x", "y"]
 TILE_TABLE_SCHEMA = "zoom int, x int, y int, path string, width int, height int, png binary, source long, layer string, year int"
@@ -133,6 +133,23 @@ def write_yearly_grids(spark: SparkSession, root: str, output: str | None = None
     return spark.read.parquet(path).select("year", "grid_lat", "grid_lon", "temp_c")
 
 
+def grids_from_csv(spark: SparkSession, stations: str, readings: str | list[str], output: str | None = None) -> DataFrame:
+    """From raw CSV deliveries to location means and grids, both written by year; returns the grids.
+
+    ``stations`` is the station list and ``readings`` names the yearly files.
+    Readings with an impossible date or no numeric temperature are set aside.
+    """
+    out = _out(spark, output)
+    delivered = read_readings_csv(spark, readings)
+    years = materialize(delivered.select("year").distinct())
+    replace_years(reading_ops.reading_quarantine(delivered), f"{out}/quarantine/readings", years)
+    means = materialize(yearly_location_means(delivered, read_stations_csv(spark, stations)))
+    replace_years(means, f"{out}/means", years)
+    grids = materialize(grid_ops.make_grids(means.select("year", "lat", "lon", F.col("temp_c").alias("value"))))
+    replace_years(grids, f"{out}/grids", years)
+    return grids.select("year", "grid_lat", "grid_lon", "temp_c")
+
+
 # --- tiles -----------------------------------------------------------------
 
 
@@ -250,6 +267,7 @@ def write_world_images(spark: SparkSession, pixels: DataFrame, name: str, output
 
 __all__ = [
     "deviation_tiles",
+    "grids_from_csv",
     "load_readings",
     "load_stations",
     "locate_with_quarantine",

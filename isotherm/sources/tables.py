@@ -147,25 +147,26 @@ def read_stations_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Empty fields become null; quoting follows standard CSV.
     """
-    return spark.read.schema(STATIONS_SCHEMA).option("header", "false").option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(STATIONS_SCHEMA).option("escape", '"').csv(path)
 
 
 def read_readings_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Headerless yearly reading files named ``<year>.csv`` in one scan.
+    """Headerless yearly reading files (or folders of part files) named ``<year>.csv`` in one scan.
 
-    Each row is tagged with the year taken from its file name, so all years
-    are read as one job instead of one job per file.
+    The result has the columns of the readings table: the year comes from the
+    file name, and the load time, which a delivery lacks, is null.
     """
     return (
         spark.read.schema(READINGS_CSV_SCHEMA)
-        .option("header", "false")
+        .option("escape", '"')
         .csv(paths)
         .select(
             "stn",
             "wban",
-            F.regexp_extract(F.col("_metadata.file_name"), r"([0-9]{4})[.]csv$", 1).cast("int").alias("year"),
+            F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{4})[.]csv(/[^/]*)?$", 1).cast("int").alias("year"),
             "month",
             "day",
             "temp",
+            F.lit(None).cast("timestamp").alias("loaded_at"),
         )
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from isotherm.operators.interpolate import idw
+from isotherm.operators.interpolate import idw, nearest_locations, snap_samples
 from isotherm.operators.observations import yearly_location_means
+from isotherm.plans.jobs import grids_from_csv
 from isotherm.sources.tables import read_readings_csv, read_stations_csv
 
 
@@ -64,7 +66,7 @@ def test_hand_made_files(spark, tmp_path):
     (tmp_path / "stations.csv").write_text(STATIONS_CSV)
     (tmp_path / "2000.csv").write_text(READINGS_CSV)
     stations = read_stations_csv(spark, str(tmp_path / "stations.csv"))
-    readings = read_readings_csv(spark, str(tmp_path / "2000.csv")).withColumn("loaded_at", F.current_timestamp())
+    readings = read_readings_csv(spark, str(tmp_path / "2000.csv"))
     got = {
         (r["lat"], r["lon"]): (r["temp_c"], r["readings"])
         for r in yearly_location_means(readings, stations).collect()
@@ -73,3 +75,41 @@ def test_hand_made_files(spark, tmp_path):
     assert got[(10.0, 5.0)] == (pytest.approx(10.0), 2)
     assert got[(1.0, 2.0)] == (pytest.approx(20.0), 3)
     assert got[(0.0, 0.0)] == (pytest.approx(-40.0), 1)
+
+
+def test_nearest_and_close_locations_equal_plain_search(spark):
+    """Random places, and awkward ones: poles, both sides of longitude 180, off the map, repeated, 600 m apart."""
+    rng = np.random.default_rng(3)
+    spots = [(90.0, 0.0), (-90.0, 10.0), (0.0, 180.0), (10.0, 20.0), (10.0, 20.01), (48.0, -179.999)]
+    spots += [(float(a), float(b)) for a, b in zip(rng.uniform(-60, 75, 300), rng.uniform(-180, 180, 300))]
+    sites = [(89.999, 170.0), (-89.995, -100.0), (0.0, -180.0), (0.001, -179.995), (95.5, 200.0), (10.0, 20.005), (10.0, 20.005), (48.0, 179.998)]
+    sites += [(float(a), float(b)) for a, b in zip(rng.uniform(-90, 90, 200), rng.uniform(-180, 180, 200))]
+    targets = spark.createDataFrame([(i, *p) for i, p in enumerate(sites)], "site int, lat double, lon double")
+    places = spark.createDataFrame([(2000, *p, float(i)) for i, p in enumerate(spots)], "year int, lat double, lon double, value double")
+
+    phi, lam = np.radians(np.array(sites)).T
+    phi2, lam2 = np.radians(np.array(spots)).T
+    dots = np.outer(np.sin(phi), np.sin(phi2)) + np.outer(np.cos(phi), np.cos(phi2)) * np.cos(lam[:, None] - lam2)
+    meters = 6_378_100 * np.arccos(np.clip(dots, -1, 1))
+
+    got = {r.site: r for r in nearest_locations(targets, places, ["site"]).collect()}
+    assert len(got) == len(sites)
+    for i, row in got.items():
+        assert abs(row.meters - meters[i].min()) < 0.5
+        assert meters[i, spots.index((row.lat, row.lon))] < meters[i].min() + 0.5
+    close = {r.site: (r.lat, r.lon, r.value) for r in snap_samples(targets, places, ["site"]).collect()}
+    expected = {i: min((*spots[j], float(j)) for j in np.flatnonzero(row < 1000)) for i, row in enumerate(meters) if (row < 1000).any()}
+    assert close == expected and len(expected) >= 6
+    assert nearest_locations(targets, places.limit(0), ["site"]).count() == 0
+
+
+def test_raw_files_become_grids(spark, tmp_path):
+    """Made-up deliveries: a missing half of a key, an impossible date, a marker that is no number."""
+    (tmp_path / "stations.csv").write_text("010010,,+10.0,+020.0\n010020,00001,-30.0,-040.0\n010030,,,\n")
+    (tmp_path / "1999.csv").write_text("010010,,01,05,50.0\n010010,,01,06,68.0\n010010,,02,30,99.0\n010020,00001,07,01,*\n")
+    (tmp_path / "2000.csv").write_text("")
+    out = f"{tmp_path}/out"
+    grids = grids_from_csv(spark, f"{tmp_path}/stations.csv", [f"{tmp_path}/1999.csv", f"{tmp_path}/2000.csv"], out)
+    assert [tuple(r) for r in grids.groupBy("year", F.round("temp_c", 9)).count().collect()] == [(1999, 15.0, 64800)]
+    assert [(r.lat, r.lon, r.year) for r in spark.read.parquet(f"{out}/means").collect()] == [(10.0, 20.0, 1999)]
+    assert sorted(r.temp for r in spark.read.parquet(f"{out}/quarantine/readings").collect()) == ["*", "99.0"]
