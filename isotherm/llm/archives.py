@@ -9,6 +9,7 @@ record types and digests are made here.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -104,7 +105,7 @@ def read_arc(archives: DataFrame) -> DataFrame:
 
 
 def write_warc(records: DataFrame, folder: str, prefer: str = "date") -> None:
-    """Write ``records`` of ``read_arc`` as WARC files to the new folder ``folder``.
+    """Write ``records`` of ``read_arc`` as WARC files, each compressed by gzip, to the new folder ``folder``.
 
     Of records with equal payloads of LEAST_SHARED_BYTES or more, the one with
     the greatest ``prefer`` column (then record id) is a response and holds the
@@ -136,7 +137,7 @@ def write_warc(records: DataFrame, folder: str, prefer: str = "date") -> None:
     )
     # The text writer passes bytes through unchanged and ends each row as WARC ends a record.
     value = F.concat(F.encode(head, "UTF-8"), F.col("block")).cast("string").alias("value")
-    df.select(value).write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    df.select(value).write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(folder)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +163,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (c.as_py() for b in batches for c in b.column("content"))
+        files = (gzip.decompress(c.as_py()) for b in batches for c in b.column("content"))
         yield from _batches((row(*r) for data in files for r in warc_records(data)), _arrow(_WARC_SCHEMA))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
