@@ -47,11 +47,16 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", "kept_sha256")
 
 
-def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each document is of good quality, by its text and its site; trained on all labels."""
+def quality_of_documents(spark: SparkSession, folder: str, most_labels: int = 50_000) -> DataFrame:
+    """How likely each document is of good quality, by its text and its site.
+
+    The classifier is trained on at most ``most_labels`` labels, drawn by a
+    hash of the document's id, so that they can be sent to the texts.
+    """
     docs = _table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
     labels = _table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
-    model = quality_classifier.train(docs.join(labels, "doc_id"))
+    drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(most_labels)
+    model = quality_classifier.train(docs.join(F.broadcast(drawn), "doc_id"))
     return quality_classifier.classified(docs, model)
 
 
