@@ -138,6 +138,16 @@ def idw(
     return agg.select(*target_keys, *out_groups, value.alias("value"))
 
 
+def leave_one_out(samples: DataFrame, power: float = DEFAULT_POWER) -> DataFrame:
+    """``samples`` (year, lat, lon, value) with predicted: the value interpolated from the year's other samples.
+
+    A year's only sample cannot be predicted and gives no row.
+    """
+    keys = ["year", "lat", "lon"]
+    predicted = idw(samples.select(*keys), samples, keys, match_cols=["year"], power=power, exclude_same_location=True)
+    return samples.join(predicted.withColumnRenamed("value", "predicted"), keys)
+
+
 def _with_cells(points: DataFrame, width: float, prefix: str, around: bool = False) -> DataFrame:
     """Add ``cell``, the cube of space that holds a point of the unit sphere, or a row for each of the 27 cubes around it.
 

@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.color import hex_color
+from isotherm.functions.geo import pow2
 from isotherm.operators.colors import effective_stops
 from isotherm.operators.common import checked_small
-from isotherm.operators.tiles import is_pyramid_tile, tile_pyramid
+from isotherm.operators.tiles import MAX_PYRAMID_ZOOM, is_pyramid_tile, tile_pyramid
 from isotherm.sources.sinks import tile_path
 
 MAX_LAYERS = 100_000
+# The deepest zoom of the viewer.
+DEEPEST_ZOOM = 19
 URL_PATTERN_FORMAT = "target/%s/%d/{z}/{x}-{y}.png"
 
 
@@ -158,6 +161,28 @@ def valid_requests(requests: DataFrame, layers: DataFrame) -> DataFrame:
     return req.join(_layers_side(known), "layer_id", "left_semi").where(F.col("year").isNotNull() & is_pyramid_tile())
 
 
+def deeper_tiles(requests: DataFrame, layers: DataFrame, above: int = MAX_PYRAMID_ZOOM, deepest: int = DEEPEST_ZOOM) -> DataFrame:
+    """Tiles below the stored pyramid that viewers asked for: layer, year, zoom, x, y and the number of requests.
+
+    The year is moved into the layer's bounds, as for stored tiles.
+    """
+    side = pow2(F.col("zoom")).cast("long")
+    inside = F.col("zoom").between(above + 1, deepest) & F.col("x").between(0, side - 1) & F.col("y").between(0, side - 1)
+    asked = requests.where(inside & F.col("year").isNotNull())
+    asked = asked.select("request_id", layer_id(F.col("layer")).alias("layer"), "year", "zoom", "x", "y").distinct()
+    shown = clamp_year(F.col("year"), F.col("min_year"), F.col("max_year"))
+    known = asked.join(_layers_side(layers.select("layer", "min_year", "max_year")), "layer").withColumn("year", shown)
+    return known.groupBy("layer", "year", "zoom", "x", "y").agg(F.count("*").alias("requests"))
+
+
+def affected_layer_years(layers: DataFrame, years: DataFrame) -> DataFrame:
+    """The layers' years (layer, year) whose maps depend on readings of any of ``years``, through their baseline too."""
+    baseline = F.when(F.col("kind") == "deviation", F.sequence("base_from", "base_to"))
+    used = F.array_union(F.array("year"), F.coalesce(baseline, F.array().cast("array<int>")))
+    needed = layer_years(layers).select("layer", F.col("year").alias("shown"), F.explode(used).alias("year"))
+    return needed.join(years.select("year"), "year").select("layer", F.col("shown").alias("year")).distinct()
+
+
 def tile_popularity(requests: DataFrame, layers: DataFrame, k: int = 20) -> DataFrame:
     """Per layer, the tiles with at least the k-th largest request count, ties included.
 
@@ -173,10 +198,12 @@ def tile_popularity(requests: DataFrame, layers: DataFrame, k: int = 20) -> Data
 
 
 __all__ = [
+    "affected_layer_years",
     "attach_layer",
     "caption",
     "clamp_year",
     "clamp_years",
+    "deeper_tiles",
     "effective_stops",
     "layer_id",
     "layer_legend",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,17 @@ def with_png(rasters: DataFrame, width: int = TILE_SIZE, height: int = TILE_SIZE
     return rasters.withColumn("png", encode("argb")).drop("argb")
 
 
+def mean_color(argb: Column) -> Column:
+    """The mean of each channel (red, green, blue) over an image's packed colors."""
+
+    @F.pandas_udf("red double, green double, blue double")
+    def means(images: pd.Series) -> pd.DataFrame:
+        channels = [[np.mean(image.astype(np.int64) >> shift & 255) for shift in (16, 8, 0)] for image in images]
+        return pd.DataFrame(channels, columns=["red", "green", "blue"])
+
+    return means(argb)
+
+
 def encode_grouped_pngs(pixels: DataFrame, keys: Sequence[str], width: int, height: int) -> DataFrame:
     """PNG bytes per image when pixel rows may be spread over tasks (groups them first)."""
     packed = _packed(pixels, keys, width)

@@ -19,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,19 +97,22 @@ def tile_rasters(
     scale: Iterable[Stop] | None = None,
     alpha: int = TILE_ALPHA,
 ) -> DataFrame:
-    """Each tile drawn from the grid array of its keys: keys, zoom, x, y and ``argb``, its packed colors row by row.
+    """``tiles``, each drawn from the grid array of its keys, with ``argb``, its packed colors row by row.
 
-    ``tiles`` holds keys, zoom, x, y.  ``arrays`` holds keys, ``grid`` and,
-    unless one ``scale`` serves all, the sorted stops in ``scale``; it should
-    be stored, as it is read more than once.
+    ``tiles`` holds keys, zoom, x, y and whatever else should stay with them.
+    ``arrays`` holds keys, ``grid`` and, unless one ``scale`` serves all, the
+    sorted stops in ``scale``; it should be stored, as it is read more than
+    once.  With an earlier grid in ``before``, null where there was none,
+    ``changed`` counts the pixels that had another color then.
     """
+    compared = ["before"] if "before" in arrays.columns else []
     if scale is not None:
         arrays = arrays.withColumn("scale", scale_array(scale))
     at_zoom = F.col("zoom") + TILE_PIXEL_ZOOM
     steps = F.sequence(F.lit(0), F.lit(TILE_SIZE - 1))
+    names = tiles.columns
     located = tiles.select(
-        *keys,
-        *TILE_KEYS,
+        *names,
         F.transform(steps, lambda p: tile_lat(F.col("y").cast("long") * TILE_SIZE + p, at_zoom)).alias("lats"),
         F.transform(steps, lambda p: tile_lon(F.col("x").cast("long") * TILE_SIZE + p, at_zoom)).alias("lons"),
     )
@@ -118,22 +122,31 @@ def tile_rasters(
     groups = grid_groups(arrays, keys)
     own = [spread] if len(groups) == 1 else [spread.where(group_of(keys, len(groups)) == i) for i in range(len(groups))]
     with_grid = reduce(DataFrame.unionByName, (t.join(F.broadcast(g), list(keys), "inner") for t, g in zip(own, groups)))
-    names = [*keys, *TILE_KEYS]
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                grid, lats, lons, stops = (row.column(c)[0].values for c in ("grid", "lats", "lons", "scale"))
-                values = read_bilinear(*(v.to_numpy(zero_copy_only=False) for v in (grid, lats, lons))).ravel()
-                thresholds, *channels = (f.to_numpy(zero_copy_only=False) for f in stops.flatten())
-                colors = pa.array(ramp_argb(values, thresholds, channels, alpha), mask=np.isnan(values) if grid.null_count else None)
-                yield pa.RecordBatch.from_arrays(
-                    [*(row.column(c) for c in names), pa.ListArray.from_arrays([0, len(colors)], colors)], [*names, "argb"]
-                )
+                colors = _colors(row, "grid", alpha)
+                columns = [*(row.column(c) for c in names), pa.ListArray.from_arrays([0, len(colors)], colors)]
+                if compared:
+                    old = _colors(row, "before", alpha) if row.column("before")[0].is_valid else None
+                    same = pc.sum(pc.equal(colors.fill_null(0), old.fill_null(0))).as_py() if old else 0
+                    columns.append(pa.array([len(colors) - same], pa.int64()))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     schema = T.StructType([*(tiles.schema[c] for c in names), T.StructField("argb", T.ArrayType(T.IntegerType()))])
-    return with_grid.select(*names, "grid", "lats", "lons", "scale").mapInArrow(draw, schema)
+    if compared:
+        schema = schema.add("changed", "long")
+    return with_grid.select(*names, "grid", *compared, "lats", "lons", "scale").mapInArrow(draw, schema)
+
+
+def _colors(row: pa.RecordBatch, grid: str, alpha: int) -> pa.Array:
+    """The packed colors of one tile; null where a pixel lacks a node."""
+    nodes, lats, lons, stops = (row.column(c)[0].values for c in (grid, "lats", "lons", "scale"))
+    values = read_bilinear(*(v.to_numpy(zero_copy_only=False) for v in (nodes, lats, lons))).ravel()
+    thresholds, *channels = (f.to_numpy(zero_copy_only=False) for f in stops.flatten())
+    return pa.array(ramp_argb(values, thresholds, channels, alpha), mask=np.isnan(values) if nodes.null_count else None)
 
 
 def raster_pixels(rasters: DataFrame, keys: Sequence[str] = ("year",), alpha: int = TILE_ALPHA) -> DataFrame:

@@ -120,21 +120,8 @@ def color_at_points(spark: SparkSession, root: str) -> DataFrame:
 
 def idw_leave_one_out(spark: SparkSession, root: str, power: float = ip.DEFAULT_POWER) -> DataFrame:
     """Each sample predicted from the other samples of its year, with the error."""
-    samples = yearly_samples(spark, root)
-    targets = samples.select("year", "lat", "lon")
-    predicted = ip.idw(
-        targets,
-        samples,
-        target_keys=["year", "lat", "lon"],
-        group_cols=["year"],
-        match_cols=["year"],
-        power=power,
-        exclude_same_location=True,
-    )
-    return (
-        samples.join(predicted.withColumnRenamed("value", "predicted"), ["year", "lat", "lon"])
-        .select("year", "lat", "lon", F.col("value").alias("temp_c"), "predicted", (F.col("predicted") - F.col("value")).alias("error"))
-    )
+    predicted = ip.leave_one_out(yearly_samples(spark, root), power)
+    return predicted.select("year", "lat", "lon", F.col("value").alias("temp_c"), "predicted", (F.col("predicted") - F.col("value")).alias("error"))
 
 
 IDW_LEAVE_ONE_OUT_SQL = f"""

@@ -11,6 +11,8 @@ rest.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ from isotherm.operators import readings as reading_ops
 from isotherm.operators import stations as station_ops
 from isotherm.operators import tiles as tile_ops
 from isotherm.operators.common import materialize
-from isotherm.operators.layers import caption
+from isotherm.operators.layers import affected_layer_years, caption, deeper_tiles
 from isotherm.operators.observations import locate_temperatures, yearly_location_means
-from isotherm.operators.rasters import encode_grouped_pngs, with_png
+from isotherm.operators.rasters import encode_grouped_pngs, mean_color, with_png
 from isotherm.plans.grid_queries import DEFAULT_BASELINE, deviation_grids
 from isotherm.plans.map_queries import layer_grid_arrays
 from isotherm.session import output_root
@@ -34,6 +36,8 @@ TILE_TABLE_SCHEMA = "zoom int, x int, y int, path string, width int, height int,
 TILES_PER_YEAR = sum(4**zoom for zoom in range(tile_ops.MAX_PYRAMID_ZOOM + 1))
 # Layer years that are rendered and committed together.
 YEARS_PER_COMMIT = 21
+# When the maps were last published, unless the caller says otherwise.
+LAST_PUBLISHED = dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _out(spark: SparkSession, output: str | None) -> str:
@@ -228,6 +232,50 @@ def render_layers(spark: SparkSession, root: str, output: str | None = None) ->
     return spark.read.parquet(f"{out}/manifest")
 
 
+def republish_tiles(spark: SparkSession, root: str, published: dt.datetime = LAST_PUBLISHED, output: str | None = None) -> DataFrame:
+    """Rewrite the tiles of all layers that look different since ``published``, and leave all others alone.
+
+    Only years with new valid readings, and deviations from normals over such
+    years, are drawn: once from all readings and once from the older ones.
+    """
+    out = _out(spark, output)
+    readings, stations = read_readings(spark, root), read_stations(spark, root)
+    now = materialize(yearly_location_means(readings, stations))
+    then = materialize(yearly_location_means(readings.where(F.col("loaded_at") < F.lit(published)), stations))
+    older = then.groupBy("year").agg(F.sum("readings").alias("older"))
+    grown = now.groupBy("year").agg(F.sum("readings").alias("n")).join(older, "year", "left").where("older is null or older < n")
+    grown = materialize(grown.select("year"))
+
+    def grids(means: DataFrame) -> DataFrame:
+        return grid_ops.make_grids(means.select("year", "lat", "lon", F.col("temp_c").alias("value")))
+
+    after = materialize(grids(now))
+    before = after.join(grown, "year", "left_anti").unionByName(grids(then.join(grown, "year", "left_semi")))
+    earlier = layer_grid_arrays(spark, root, materialize(before)).select("layer", "year", F.col("grid").alias("before"))
+    affected = affected_layer_years(read_table(spark, root, "layers"), grown)
+    arrays = layer_grid_arrays(spark, root, after).join(affected, ["layer", "year"], "left_semi")
+    arrays = materialize(arrays.join(earlier, ["layer", "year"], "left"))
+
+    tiles = tile_ops.tile_pyramid(arrays.select("layer", "year", F.col("before").isNull().alias("is_new")))
+    changed = tile_ops.tile_rasters(tiles, arrays, ["layer", "year"]).where("changed > 0")
+    path = tile_path(F.col("layer"), F.col("year"), F.col("zoom"), F.col("x"), F.col("y"))
+    written = write_binary_files(with_png(changed).withColumn("path", path), out)
+    written.select(*TILE_TABLE_KEYS, "is_new", F.col("changed").alias("changed_pixels")).write.mode("overwrite").parquet(f"{out}/republished")
+    return spark.read.parquet(f"{out}/republished")
+
+
+def render_requested_tiles(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Draw and write the tiles that viewers asked for below the stored pyramid, with their mean colors."""
+    out = _out(spark, output)
+    arrays = materialize(layer_grid_arrays(spark, root))
+    tiles = materialize(deeper_tiles(read_table(spark, root, "tile_requests"), read_table(spark, root, "layers")))
+    drawn = tile_ops.tile_rasters(tiles, arrays, ["layer", "year"]).withColumn("mean", mean_color(F.col("argb")))
+    path = tile_path(F.col("layer"), F.col("year"), F.col("zoom"), F.col("x"), F.col("y"))
+    written = write_binary_files(with_png(drawn).withColumn("path", path), out)
+    written.select(*TILE_TABLE_KEYS, "requests", "path", "mean.*").write.mode("overwrite").parquet(f"{out}/requested")
+    return spark.read.parquet(f"{out}/requested")
+
+
 def refresh_year(spark: SparkSession, root: str, year: int = 2000, output: str | None = None) -> DataFrame:
     """Recompute one year's means, grid and tiles and replace them in the stored outputs.
 
@@ -274,6 +322,8 @@ __all__ = [
     "merge_deduplicated",
     "refresh_year",
     "render_layers",
+    "render_requested_tiles",
+    "republish_tiles",
     "temperature_tiles",
     "unmatched_with_quarantine",
     "write_tiles",

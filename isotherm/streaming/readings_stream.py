@@ -3,11 +3,10 @@
 Sources are Parquet folders read as streams, one file per trigger; stations
 and layers are static tables joined to each micro-batch.  Every query keeps
 its progress and state in a checkpoint folder, so a stopped job restarts
-where it left off without losing or double-counting rows.  Aggregates that
-users read (means, last-seen keys, request counts) are small next to the
-logs: they are kept in the state store and each micro-batch writes the
-complete current table into its own batch folder, which makes a replayed
-batch idempotent; readers take the latest committed batch.
+where it left off without losing or double-counting rows.  Tables that users
+read (means, last-seen keys, request counts) are kept as changes: each
+micro-batch writes only the keys it changed into its own batch folder, which
+makes a replayed batch idempotent, and readers take the newest row of a key.
 """
 
 from __future__ import annotations
@@ -18,10 +17,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.functions.parse import calendar_date, fill_id, utc_hour
+from isotherm.functions.parse import calendar_date, fill_id, utc_date, utc_hour
 from isotherm.operators import grids as grid_ops
 from isotherm.operators import readings as reading_ops
-from isotherm.operators.common import materialize
 from isotherm.operators.layers import layer_id
 from isotherm.operators.stations import clean_stations
 from isotherm.session import output_root
@@ -29,8 +27,6 @@ from isotherm.sources.sinks import read_if_exists, write_partitioned
 from isotherm.sources.tables import READINGS_SCHEMA, TILE_REQUESTS_SCHEMA, read_stations, table_path
 
 MICROS_PER_DAY = 86_400_000_000
-# How late a tile request may arrive and still be counted once.
-REQUEST_LATENESS = "6 hours"
 
 
 def stream_source(spark: SparkSession, root: str, name: str, schema, source: str | None = None) -> DataFrame:
@@ -60,34 +56,29 @@ def _paths(spark: SparkSession, name: str, output: str | None, checkpoint: str |
     return f"{out}/{name}", (checkpoint or f"{out}/_checkpoints/{name}")
 
 
-def _latest_batch(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest complete batch folder (``batch=<id>``) of a batch-versioned table."""
+def _write_batch(rows: DataFrame, batch_id: int, table: str, *folders: str) -> None:
+    """Add a micro-batch's rows to ``table``, in place of those that an earlier try of the batch left."""
+    write_partitioned(rows.withColumn("batch", F.lit(batch_id)), table, [*folders, "batch"])
+
+
+def _newest(spark: SparkSession, table: str, keys: list[str]) -> DataFrame | None:
+    """The newest row of every key in a table of changes, or None where nothing is stored."""
     stored = read_if_exists(spark, table)
     if stored is None:
         return None
-    latest = stored.agg(F.max("batch")).collect()[0][0]
-    return stored.where(F.col("batch") == latest).drop("batch")
-
-
-def _complete_table_sink(table: str):
-    """foreachBatch writer: the batch's complete result replaces batch folder ``batch=<id>``."""
+    values = F.struct(*(c for c in stored.columns if c not in (*keys, "batch")))
+    return stored.groupBy(*keys).agg(F.max_by(values, "batch").alias("newest")).select(*keys, "newest.*")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(table)
-        )
 
-    return write
+def _changes_sink(table: str):
+    """foreachBatch writer for an aggregate in update mode."""
+    return lambda batch, batch_id: _write_batch(batch, batch_id, table)
 
 
 def located_stream_sums(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Valid streamed readings joined to static located stations: year, lat, lon, temp_c."""
     valid = reading_ops.valid_observations(readings)
-    return valid.join(F.broadcast(clean_stations(stations)), ["stn", "wban"], "inner").select(
+    return valid.join(clean_stations(stations), ["stn", "wban"], "inner").select(
         "year", "lat", "lon", "temp_c"
     )
 
@@ -108,15 +99,13 @@ def stream_yearly_means(
     sums = located_stream_sums(readings, stations).groupBy("year", "lat", "lon").agg(
         F.sum("temp_c").alias("temp_sum"), F.count(F.lit(1)).alias("readings")
     )
-    q = sums.writeStream.outputMode("complete").option("checkpointLocation", f"{ckpt}/means").foreachBatch(
-        _complete_table_sink(table)
-    ).start()
+    q = sums.writeStream.outputMode("update").option("checkpointLocation", f"{ckpt}/means").foreachBatch(_changes_sink(table)).start()
     _run(q)
     keys = clean_stations(stations).select("stn", "wban").distinct()
     bad = reading_ops.typed_readings(stream_source(spark, root, "readings", READINGS_SCHEMA, source)).where(
         F.col("reason").isNotNull()
     )
-    quarantine = bad.join(F.broadcast(keys), ["stn", "wban"], "left_semi").select(
+    quarantine = bad.join(keys, ["stn", "wban"], "left_semi").select(
         "stn", "wban", "year", "month", "day", "temp", "loaded_at", "reason"
     )
     q2 = (
@@ -126,7 +115,7 @@ def stream_yearly_means(
         .start()
     )
     _run(q2)
-    means = _latest_batch(spark, table)
+    means = _newest(spark, table, ["year", "lat", "lon"])
     if means is None:
         return spark.createDataFrame([], "year int, lat double, lon double, temp_c double, readings bigint")
     return means.select(
@@ -178,9 +167,9 @@ def stream_station_last_seen(
     agg = keyed.groupBy("stn", "wban").agg(
         F.max("date").alias("last_date"), F.max("loaded_at").alias("last_loaded_at"), F.count(F.lit(1)).alias("rows")
     )
-    q = agg.writeStream.outputMode("complete").option("checkpointLocation", ckpt).foreachBatch(_complete_table_sink(table)).start()
+    q = agg.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(_changes_sink(table)).start()
     _run(q)
-    latest = _latest_batch(spark, table)
+    latest = _newest(spark, table, ["stn", "wban"])
     if latest is None:
         return spark.createDataFrame([], "stn string, wban string, last_date date, last_loaded_at timestamp, rows bigint")
     return latest.select("stn", "wban", "last_date", "last_loaded_at", "rows")
@@ -191,21 +180,26 @@ def stream_tile_request_counts(
 ) -> DataFrame:
     """Hourly distinct-request counts per layer id from the request log read as a stream.
 
-    Retries are dropped within a watermark of ``REQUEST_LATENESS`` on the
-    request time, which bounds the de-duplication state while counting rows
-    that arrive hours late.
+    Every micro-batch stores its request ids by day and counts again the hours
+    that it has requests of.  So a retry counts once and a late request still
+    counts, however late it is.
     """
     table, ckpt = _paths(spark, "tile_request_counts", output, checkpoint)
     requests = stream_source(spark, root, "tile_requests", TILE_REQUESTS_SCHEMA, source)
-    unique = requests.withWatermark("requested_at", REQUEST_LATENESS).dropDuplicatesWithinWatermark(["request_id"])
-    counts = (
-        unique.select(utc_hour(F.col("requested_at")).alias("window_start"), layer_id(F.col("layer")).alias("layer_id"))
-        .groupBy("window_start", "layer_id")
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
-    q = counts.writeStream.outputMode("complete").option("checkpointLocation", ckpt).foreachBatch(_complete_table_sink(table)).start()
+    hour = utc_hour(F.col("requested_at")).alias("window_start")
+    seen = requests.select("request_id", layer_id(F.col("layer")).alias("layer_id"), hour, utc_date(F.col("requested_at")).alias("day"))
+
+    def count_hours(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.distinct(), batch_id, f"{table}_ids", "day")
+        ids = read_if_exists(spark, f"{table}_ids")
+        if ids is not None:
+            hours = ids.where(F.col("batch") == batch_id).select("day", "window_start").distinct()
+            counts = ids.join(hours, ["day", "window_start"], "left_semi").groupBy("window_start", "layer_id")
+            _write_batch(counts.agg(F.count_distinct("request_id").alias("requests")), batch_id, table)
+
+    q = seen.writeStream.option("checkpointLocation", ckpt).foreachBatch(count_hours).start()
     _run(q)
-    latest = _latest_batch(spark, table)
+    latest = _newest(spark, table, ["window_start", "layer_id"])
     if latest is None:
         return spark.createDataFrame([], "window_start timestamp, layer_id string, requests bigint")
     return latest.select("window_start", "layer_id", "requests")
@@ -216,37 +210,24 @@ def stream_grid_refresh(
 ) -> DataFrame:
     """Keep every year's grid current while readings stream in.
 
-    Each micro-batch updates the location sums in the state store; the
-    batch writer compares each year's (sum, count) signature with the one
-    stored for the previous batch and recomputes and replaces the grid of
-    only the years that changed.
+    Each micro-batch stores the location sums that it changed, then makes and
+    replaces the grids of those years only.
     """
     table, ckpt = _paths(spark, "stream_grids", output, checkpoint)
-    means_table = f"{table}_means"
     readings = stream_source(spark, root, "readings", READINGS_SCHEMA, source)
     sums = located_stream_sums(readings, read_stations(spark, root)).groupBy("year", "lat", "lon").agg(
         F.sum("temp_c").alias("temp_sum"), F.count(F.lit(1)).alias("readings")
     )
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        current = materialize(batch)
-        previous = _latest_batch(spark, means_table)
-        signature = current.groupBy("year").agg(F.sum("temp_sum").alias("s"), F.sum("readings").alias("n"))
-        if previous is not None:
-            before = previous.groupBy("year").agg(F.sum("temp_sum").alias("s0"), F.sum("readings").alias("n0"))
-            changed = signature.join(before, "year", "left").where(
-                F.col("n0").isNull() | (F.col("n") != F.col("n0")) | (F.col("s") != F.col("s0"))
-            ).select("year")
-        else:
-            changed = signature.select("year")
-        changed = materialize(changed)
-        samples = current.join(F.broadcast(changed), "year", "left_semi").select(
-            "year", "lat", "lon", (F.col("temp_sum") / F.col("readings")).alias("value")
-        )
-        write_partitioned(grid_ops.make_grids(samples), table, ["year"])
-        _complete_table_sink(means_table)(current, batch_id)
-
-    q = sums.writeStream.outputMode("complete").option("checkpointLocation", ckpt).foreachBatch(refresh).start()
+        _write_batch(batch, batch_id, f"{table}_means")
+        current = _newest(spark, f"{table}_means", ["year", "lat", "lon"])
+        if current is not None:
+            years = spark.read.parquet(f"{table}_means").where(F.col("batch") == batch_id).select("year").distinct()
+            samples = current.join(years, "year", "left_semi").select("year", "lat", "lon", (F.col("temp_sum") / F.col("readings")).alias("value"))
+            write_partitioned(grid_ops.make_grids(samples), table, ["year"])
+
+    q = sums.writeStream.outputMode("update").option("checkpointLocation", ckpt).foreachBatch(refresh).start()
     _run(q)
     stored = read_if_exists(spark, table)
     if stored is None:

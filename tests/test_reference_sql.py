@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from isotherm.plans import grid_queries, interpolation_queries, map_queries, reading_queries, request_queries, station_queries
+from isotherm.plans import climate_jobs, grid_queries, interpolation_queries, map_queries, reading_queries, request_queries, station_queries
 from tests.conftest import duck
 
 CHEAP = {
@@ -31,6 +31,8 @@ CHEAP = {
     "nearest_station": (interpolation_queries.nearest_station, interpolation_queries.NEAREST_STATION_SQL),
     "snap_to_station": (interpolation_queries.snap_to_station, interpolation_queries.SNAP_TO_STATION_SQL),
     "idw_predict": (interpolation_queries.idw_predict, interpolation_queries.IDW_PREDICT_SQL),
+    "clean_daily_temperatures": (climate_jobs.clean_daily_temperatures, climate_jobs.CLEAN_DAILY_TEMPERATURES_SQL),
+    "idw_power_scores": (climate_jobs.idw_power_scores, climate_jobs.IDW_POWER_SCORES_SQL),
     "idw_leave_one_out": (interpolation_queries.idw_leave_one_out, interpolation_queries.IDW_LEAVE_ONE_OUT_SQL),
     "cell_corners": (grid_queries.cell_corners, grid_queries.CELL_CORNERS_SQL),
     "color_brackets": (map_queries.color_brackets, map_queries.COLOR_BRACKETS_SQL),
@@ -47,6 +49,7 @@ CHEAP = {
 
 GRIDS = {
     "make_grid": (grid_queries.make_grid, grid_queries.MAKE_GRID_SQL),
+    "temperature_anomaly_index": (climate_jobs.temperature_anomaly_index, climate_jobs.TEMPERATURE_ANOMALY_INDEX_SQL),
     "grid_normals": (grid_queries.grid_normals, grid_queries.GRID_NORMALS_SQL),
     "grid_deviation": (grid_queries.grid_deviation, grid_queries.GRID_DEVIATION_SQL),
     "global_mean_by_year": (grid_queries.global_mean_by_year, grid_queries.GLOBAL_MEAN_BY_YEAR_SQL),

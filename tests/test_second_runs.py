@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +13,8 @@ from isotherm.functions.parse import utc_date, utc_hour
 from isotherm.operators import grids as grid_ops
 from isotherm.operators import tiles as tile_ops
 from isotherm.plans import jobs
+from isotherm.plans.map_queries import layer_tile_pixels
+from isotherm.sources.png import decode_rgba
 from isotherm.sources.sinks import file_writer
 
 TABLES = ["stations", "readings", "palettes", "layers"]
@@ -102,3 +108,47 @@ def test_utc_days_and_hours_in_any_zone(spark):
             assert tuple(row) == ("2015-12-31", 1451602800000000)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def two_layers(spark, root):
+    """Keep one layer of each kind, the second with 1999 as its baseline."""
+    layers = spark.createDataFrame(
+        [("warm", "temperature", "absolute", 1999, 2000, None, None), ("apart", "deviation", "deviation", 1999, 2000, 1999, 1999)],
+        spark.read.parquet(f"{root}/layers.parquet").schema,
+    )
+    palettes = [r[0] for r in spark.read.parquet(f"{root}/palettes.parquet").groupBy("palette").count().orderBy(F.desc("count")).limit(2).collect()]
+    layers = layers.withColumn("palette", F.when(F.col("layer") == "warm", palettes[0]).otherwise(palettes[1]))
+    layers.coalesce(1).write.mode("overwrite").parquet(f"{root}/layers.parquet")
+
+
+def test_only_tiles_that_look_different_are_republished(spark, small, tmp_path):
+    root, old, out = small([1999, 2000]), small([1999, 2000], "old"), f"{tmp_path}/out"
+    published = dt.datetime(2000, 9, 1, tzinfo=dt.timezone.utc)
+    readings = spark.read.parquet(f"{root}/readings.parquet")
+    readings.where(F.col("loaded_at") < F.lit(published)).coalesce(1).write.mode("overwrite").parquet(f"{old}/readings.parquet")
+    two_layers(spark, root)
+    two_layers(spark, old)
+    got = jobs.republish_tiles(spark, root, published, out)
+    keys, colors = ["layer", "year", "zoom", "x", "y"], F.struct("red", "green", "blue")
+    after, before = (layer_tile_pixels(spark, r).where("zoom < 2").select(*keys, "px", "py", colors.alias(n)) for r, n in ((root, "a"), (old, "b")))
+    differ = after.join(before, [*keys, "px", "py"], "left").where("b is null or a <> b").groupBy(*keys).count()
+    expected = {tuple(r) for r in differ.collect()}
+    assert expected and {tuple(r) for r in got.where("zoom < 2").select(*keys, "changed_pixels").collect()} == expected
+    assert sum(len([f for f in files if f.endswith(".png")]) for _, _, files in os.walk(f"{out}/target")) == got.count()
+    assert jobs.republish_tiles(spark, root, dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc), f"{tmp_path}/none").count() == 0
+
+
+def test_requested_tiles_below_the_pyramid(spark, small, tmp_path):
+    """Made-up requests: a retry, another spelling, a year out of bounds, and some that name no tile."""
+    root, out = small([1999, 2000]), f"{tmp_path}/out"
+    two_layers(spark, root)
+    asked = [(1, "warm", 2000, 4, 3, 5), (1, "warm", 2000, 4, 3, 5), (2, " WARM", 2012, 4, 3, 5), (3, "apart", 1999, 19, 70000, 9), (4, "warm", None, 4, 3, 5),
+             (5, "warm", 2000, 3, 3, 5), (6, "warm", 2000, 4, 16, 5), (7, "other", 2000, 4, 3, 5), (8, "warm", 2000, 20, 3, 5), (9, None, 2000, 4, 3, 5)]
+    rows = [(i, dt.datetime(2016, 1, 1), "c", *rest) for i, *rest in asked]
+    spark.createDataFrame(rows, "request_id long, requested_at timestamp, client string, layer string, year int, zoom int, x int, y int").write.parquet(f"{root}/tile_requests.parquet")
+    got = {(r.layer, r.year, r.zoom, r.x, r.y): r for r in jobs.render_requested_tiles(spark, root, out).collect()}
+    assert {k: r.requests for k, r in got.items()} == {("warm", 2000, 4, 3, 5): 2, ("apart", 1999, 19, 70000, 9): 1}
+    for r in got.values():
+        with open(f"{out}/{r.path}", "rb") as file:
+            image = decode_rgba(file.read())[2].reshape(-1, 4)
+        assert np.allclose(image.mean(axis=0)[:3], [r.red, r.green, r.blue])
