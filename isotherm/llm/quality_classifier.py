@@ -1,6 +1,7 @@
 """Document quality from a text classifier and from where a document was found.
 
-The classifier is naive Bayes over byte pairs.  Its evidence is combined with
+The classifier is naive Bayes over byte pairs and words said twice in a row.
+Its evidence is combined with
 how good the other documents of the same host and of the same part of that
 host are.  Few documents say little about a site, so each level's rate is
 shrunk toward the level above: part to host, host to all hosts.
@@ -17,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.storage import stored
-from isotherm.llm.words import chunks, text_bytes
+from isotherm.llm.words import chunks, scan, text_bytes
 
 PAIRS = 1 << 16
+# The start of a word that repeats the word before it counts as this event instead of as a byte pair.
+AGAIN = PAIRS
 # Scores are counted in steps of this size when the classifier is calibrated.
 SCORE_STEP = 0.001
 # How many documents a prior weighs as much as, at least and at most.
@@ -27,7 +30,7 @@ PRIOR_DOCUMENTS = (5.0, 1000.0)
 
 
 class Classifier(NamedTuple):
-    """weight: the evidence of each byte pair; slope and offset turn its mean into log odds; prior: those of the labels."""
+    """weight: the evidence of each event; slope and offset turn its mean into log odds; prior: those of the labels."""
 
     weight: np.ndarray
     slope: float
@@ -35,23 +38,28 @@ class Classifier(NamedTuple):
     prior: float
 
 
-def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The byte pairs of all texts and where each text starts; a line feed stands before every text."""
+def _events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The events of all texts, one a byte, and where each text starts; a line feed stands before every text."""
     data, offsets = text_bytes(texts)
     data = np.insert(data, offsets[:-1], 10)
-    return data[:-1].astype(np.uint16) * 256 + data[1:], offsets + np.arange(len(offsets))
+    events = data[:-1].astype(np.int32) * 256 + data[1:]
+    words = scan(texts)
+    text = words.text_of
+    again = np.flatnonzero((words.key[1:] == words.key[:-1]) & (text[1:] == text[:-1])) + 1
+    events[words.start[again] + text[again]] = AGAIN
+    return events, offsets + np.arange(len(offsets))
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((2, PAIRS), np.int64)
+    total = np.zeros((2, AGAIN + 1), np.int64)
     for batch in batches:
         good = batch.column("good").to_pylist()
         for low, high in chunks(batch.column("text")):
-            pairs, first = _pairs(batch.column("text").slice(low, high - low))
+            events, first = _events(batch.column("text").slice(low, high - low))
             for i in range(high - low):
-                total[int(good[low + i])] += np.bincount(pairs[first[i] : max(first[i + 1] - 1, first[i])], minlength=PAIRS)
-    label, pair = np.nonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(label == 1), pa.array(pair.astype(np.int32)), pa.array(total[label, pair])], ["good", "pair", "n"])
+                total[int(good[low + i])] += np.bincount(events[first[i] : max(first[i + 1] - 1, first[i])], minlength=AGAIN + 1)
+    label, event = np.nonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(label == 1), pa.array(event.astype(np.int32)), pa.array(total[label, event])], ["good", "event", "n"])
 
 
 def _scored(weight: np.ndarray):
@@ -59,8 +67,8 @@ def _scored(weight: np.ndarray):
         for batch in batches:
             score = [np.empty(0)]
             for low, high in chunks(batch.column("text")):
-                pairs, first = _pairs(batch.column("text").slice(low, high - low))
-                sums = np.concatenate([[0.0], np.cumsum(weight[pairs])])
+                events, first = _events(batch.column("text").slice(low, high - low))
+                sums = np.concatenate([[0.0], np.cumsum(weight[events])])
                 end = np.maximum(first[1:] - 1, first[:-1])
                 score.append((sums[end] - sums[first[:-1]]) / np.maximum(end - first[:-1], 1))
             other = [c for c in batch.schema.names if c != "text"]
@@ -72,13 +80,13 @@ def _scored(weight: np.ndarray):
 def train(labelled: DataFrame) -> Classifier:
     """Fit the classifier to all rows (text, good: boolean) of ``labelled``.
 
-    Only counts reach the driver: of byte pairs per label, and of scores in
+    Only counts reach the driver: of events per label, and of scores in
     small steps.  Rows without a label are left out.
     """
     labelled = labelled.select("text", "good").where("good is not null")
-    counts = np.ones((2, PAIRS))
-    for r in labelled.mapInArrow(_counts, "good boolean, pair int, n long").groupBy("good", "pair").agg(F.sum("n").alias("n")).collect():
-        counts[int(r["good"]), r["pair"]] += r["n"]
+    counts = np.ones((2, AGAIN + 1))
+    for r in labelled.mapInArrow(_counts, "good boolean, event int, n long").groupBy("good", "event").agg(F.sum("n").alias("n")).collect():
+        counts[int(r["good"]), r["event"]] += r["n"]
     share = np.log(counts / counts.sum(axis=1, keepdims=True))
     weight = share[1] - share[0]
 

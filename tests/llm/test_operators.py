@@ -152,6 +152,21 @@ def test_quality_classifier_on_unseen_texts(spark):
     assert empty.count() == 0
 
 
+def test_quality_classifier_sees_repeated_words(spark):
+    """The same words in good and bad texts; only the bad ones stammer."""
+    draw = random.Random(4)
+
+    def text(good: bool) -> str:
+        words = ["".join(draw.choices("etaoinshr", k=draw.randint(2, 8))) for _ in range(30)]
+        return " ".join(words if good else [w for w in words[:5] for _ in range(6)])
+
+    rows = [(i, i % 3 > 0, text(i % 3 > 0), f"s{i % 5}", None) for i in range(300)]
+    rows += [(300 + i, None, t, None, None) for i, t in enumerate(ODD)]
+    df = spark.createDataFrame(rows, "doc_id long, good boolean, text string, source string, lang string")
+    got = quality_classifier.classified(df.where("doc_id >= 150"), quality_classifier.train(df.where("doc_id < 150"))).collect()
+    assert len(got) == 150 + len(ODD) and all(r.good == r.kept for r in got if r.good is not None)
+
+
 def test_archives(spark, tmp_path):
     """Records of both versions, with line feeds inside payloads, survive the way to WARC and back."""
     long = b"same " * 300
