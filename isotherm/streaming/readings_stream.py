@@ -180,21 +180,21 @@ def stream_tile_request_counts(
 ) -> DataFrame:
     """Hourly distinct-request counts per layer id from the request log read as a stream.
 
-    Every micro-batch stores its request ids by day and counts again the hours
+    Every micro-batch stores its request ids by month and counts again the hours
     that it has requests of.  So a retry counts once and a late request still
     counts, however late it is.
     """
     table, ckpt = _paths(spark, "tile_request_counts", output, checkpoint)
     requests = stream_source(spark, root, "tile_requests", TILE_REQUESTS_SCHEMA, source)
     hour = utc_hour(F.col("requested_at")).alias("window_start")
-    seen = requests.select("request_id", layer_id(F.col("layer")).alias("layer_id"), hour, utc_date(F.col("requested_at")).alias("day"))
+    seen = requests.select("request_id", layer_id(F.col("layer")).alias("layer_id"), hour, F.trunc(utc_date(F.col("requested_at")), "month").alias("month"))
 
     def count_hours(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.distinct(), batch_id, f"{table}_ids", "day")
+        _write_batch(batch.distinct(), batch_id, f"{table}_ids", "month")
         ids = read_if_exists(spark, f"{table}_ids")
         if ids is not None:
-            hours = ids.where(F.col("batch") == batch_id).select("day", "window_start").distinct()
-            counts = ids.join(hours, ["day", "window_start"], "left_semi").groupBy("window_start", "layer_id")
+            hours = ids.where(F.col("batch") == batch_id).select("month", "window_start").distinct()
+            counts = ids.join(hours, ["month", "window_start"], "left_semi").groupBy("window_start", "layer_id")
             _write_batch(counts.agg(F.count_distinct("request_id").alias("requests")), batch_id, table)
 
     q = seen.writeStream.option("checkpointLocation", ckpt).foreachBatch(count_hours).start()
