@@ -174,7 +174,7 @@ def station_tiles(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> D
     years = samples.select("year").distinct()
     tiles = tile_ops.tile_pyramid(years).select(*tile_ops.TILE_KEYS)
     pixels = tile_ops.explode_pixels(tiles).select("zoom", "x", "y", "p", "px", "py", "lat", "lon")
-    values = idw(pixels, samples, ["zoom", "x", "y", "p"], ["year"], target_partitions=_pixel_partitions(samples))
+    values = idw(pixels, samples, ["zoom", "x", "y", "p"], ["year"])
     located = values.select("zoom", "x", "y", (F.col("p") % 256).alias("px"), (F.col("p") / 256).cast("int").alias("py"), "value")
     c = ramp(F.col("value"), TEMPERATURE_SCALE)
     return located.select(

@@ -10,6 +10,11 @@ from isotherm.plans import climate_jobs, grid_queries, interpolation_queries, ma
 from tests.conftest import duck
 
 CHEAP = {
+    "scan_stations": (station_queries.scan_stations, station_queries.SCAN_STATIONS_SQL),
+    "scan_readings": (reading_queries.scan_readings, reading_queries.SCAN_READINGS_SQL),
+    "scan_years": (reading_queries.scan_years, reading_queries.SCAN_YEARS_SQL),
+    "fill_station_keys": (reading_queries.fill_station_keys, reading_queries.FILL_STATION_KEYS_SQL),
+    "reading_dates": (reading_queries.reading_dates, reading_queries.READING_DATES_SQL),
     "yearly_location_means": (reading_queries.yearly_location_means, reading_queries.YEARLY_LOCATION_MEANS_SQL),
     "station_coverage": (reading_queries.station_coverage, reading_queries.STATION_COVERAGE_SQL),
     "monthly_location_means": (reading_queries.monthly_location_means, reading_queries.MONTHLY_LOCATION_MEANS_SQL),
@@ -67,7 +72,8 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
     for c in df.columns:
         if str(df[c].dtype).startswith("datetime64"):
             s = pd.to_datetime(df[c])
-            df[c] = (s.dt.tz_localize(None) if s.dt.tz is not None else s).astype("datetime64[us]").astype(str)
+            text = (s.dt.tz_localize(None) if s.dt.tz is not None else s).astype("datetime64[us]").astype(str)
+            df[c] = text.astype(object).where(s.notna(), None)
         elif df[c].dtype == object:
             df[c] = df[c].map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v))
     return df
