@@ -68,8 +68,8 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of every page."""
-    return html_text.extract_text(_table(spark, folder, "pages").select("page_id", "html")).withColumn("n_chars", F.length("text").cast("long"))
+    """The address and main text of every page."""
+    return html_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def converted_archives(spark: SparkSession, arcs: DataFrame) -> DataFrame:

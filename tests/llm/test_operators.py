@@ -12,7 +12,7 @@ import plain
 import pytest
 from pyspark.sql import functions as F
 
-from isotherm.llm import archives, chat_format, html_text, near_duplicates, packing, quality_classifier, quality_rules, sharding
+from isotherm.llm import archives, chat_format, html_text, near_duplicates, packing, quality_classifier, quality_rules, queries, sharding
 from isotherm.llm.decontamination import contamination
 from isotherm.llm.substring_dedup import cut_repeats
 
@@ -212,6 +212,14 @@ def test_main_text():
     assert html_text.main_text("<div>" * 20000 + "deep") == "deep"
 
 
+def test_page_texts_keep_addresses(spark, tmp_path):
+    rows = [(1, "http://h/1", "<p>Some text."), (2, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = queries.page_texts(spark, str(tmp_path))
+    assert got.columns == ["page_id", "url", "text", "n_chars"]
+    assert sorted(map(tuple, got.collect())) == [(1, "http://h/1", "Some text.", 10), (2, None, "", 0)]
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     assert near_duplicates.near_duplicates(docs).count() == 0
