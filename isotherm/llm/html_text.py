@@ -25,24 +25,34 @@ BLOCKS = frozenset(
     "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements that never hold article text.
-OUTSIDE = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+OUTSIDE = frozenset("aside button canvas dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
+# Elements that belong into the head; any other start tag opens the body.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+# Elements that show where the article is.
+HEADLINES = frozenset("article h1 main".split())
 # Words in class, id or role that mark what surrounds an article.
 SURROUNDING = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
     "disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination popup promo promotion related replies search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# First words of names that tell how a page is laid out, as in "with-sidebar", and not what a node is.
+LAYOUT = frozenset("has hide is no not show with without".split())
 # An element of the second kind ends an open one of the first.
 ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 LISTS = frozenset("ul ol dl table body".split())
 
 
 class Page(HTMLParser):
-    """The tree of a page: per node its tag, parent and whether it is outside the article; and texts in page order."""
+    """The tree of a page: per node its tag, parent and what speaks against article text; and texts in page order.
+
+    ``outside`` holds for elements that never have article text and all inside
+    them, ``marked`` for a node whose name or kind only suggests it.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.outside, self.link = ["html"], [-1], [False], [False]
+        self.tags, self.parents, self.outside, self.marked, self.link = ["html"], [-1], [False], [False], [False]
         self.open, self.count = [0], Counter()
         self.texts: list[tuple[int, int, str]] = []  # node, block, text
         self.block = 0
@@ -52,6 +62,8 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "body") and len(self.open) == 1 and tag == "html":
             return
+        if tag == "body" or tag not in IN_HEAD and self.tags[self.open[-1]] == "head":
+            self._end("head", ())
         if tag in BLOCKS:
             self.block += 1
             self._end("p", ())
@@ -65,20 +77,27 @@ class Page(HTMLParser):
         self.tags.append(tag)
         self.parents.append(up)
         self.link.append(self.link[up] or tag == "a")
-        self.outside.append(self.outside[up] or self._surrounds(tag, attrs))
+        self.outside.append(self.outside[up] or self._never(tag, dict(attrs)))
+        self.marked.append(self._surrounds(tag, dict(attrs)))
         self.open.append(len(self.tags) - 1)
         self.count[tag] += 1
 
-    def _surrounds(self, tag: str, attrs: list) -> bool:
+    def _never(self, tag: str, values: dict) -> bool:
         if tag in ("body", "main", "article"):
             return False
         if tag in OUTSIDE or tag == "header" and not self.count["article"] and not self.count["main"]:
             return True
-        values = dict(attrs)
-        if "hidden" in values or values.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", values.get("style") or ""):
-            return True
+        return "hidden" in values or values.get("aria-hidden") == "true" or bool(re.search(r"display\s*:\s*none", values.get("style") or ""))
+
+    def _surrounds(self, tag: str, values: dict) -> bool:
+        if tag in ("body", "main", "article"):
+            return False
         names = " ".join(values.get(k) or "" for k in ("class", "id", "role"))
-        return not SURROUNDING.isdisjoint(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower().replace("-", " ").replace("_", " ").split())
+        for name in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().replace("_", "-").split():
+            words = name.split("-")
+            if words[0] not in LAYOUT and not SURROUNDING.isdisjoint(words):
+                return True
+        return tag == "form"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -100,10 +119,36 @@ class Page(HTMLParser):
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self.open[-1]] == "head" and data.strip():
+            self._end("head", ())
         if not self.outside[self.open[-1]]:
             self.texts.append((self.open[-1], self.block, data))
 
 
+def surrounding_nodes(page: Page, unlinked: list[int]) -> list[bool]:
+    """For each node, whether it lies outside the article; ``unlinked`` counts the characters of its own text outside links.
+
+    A mark doesn't count on a node that holds most of the page's unlinked
+    text, unless the headline or the article element is elsewhere: then it is
+    a long discussion or notice beside a short article.
+    """
+    size = len(page.tags)
+    if not any(page.marked):
+        return page.outside
+    held, heads, free = unlinked[:], [int(t in HEADLINES and not o) for t, o in zip(page.tags, page.outside)], [True] * size
+    for node in range(1, size):
+        free[node] = free[page.parents[node]] and not page.marked[node]
+    elsewhere = any(h and f for h, f in zip(heads, free))
+    for node in range(size - 1, 0, -1):
+        held[page.parents[node]] += held[node]
+        heads[page.parents[node]] += heads[node]
+    out = page.outside[:]
+    for node in range(1, size):
+        main = 2 * held[node] > held[0] and (heads[node] > 0 or not elsewhere)
+        out[node] = out[node] or out[page.parents[node]] or page.marked[node] and not main
+    return out
+
+
 def content_nodes(page: Page) -> list[bool]:
     """For each node, whether its own text belongs to the article."""
     size = len(page.tags)
@@ -111,10 +156,11 @@ def content_nodes(page: Page) -> list[bool]:
     for node, _, text in page.texts:
         own[node] += len(text) - text.count(" ")
     chars, linked = own[:], [n if a else 0 for n, a in zip(own, page.link)]
-    tags, anchors = [int(not o) for o in page.outside], [int(t == "a") for t in page.tags]
+    outside = surrounding_nodes(page, [n - m for n, m in zip(own, linked)])
+    tags, anchors = [int(not o) for o in outside], [int(t == "a") for t in page.tags]
     for node in range(size - 1, 0, -1):
         up = page.parents[node]
-        if not page.outside[node]:
+        if not outside[node]:
             chars[up] += chars[node]
             linked[up] += linked[node]
             tags[up] += tags[node]
@@ -123,7 +169,7 @@ def content_nodes(page: Page) -> list[bool]:
 
     def density(node: int) -> float:
         c, l = chars[node], linked[node]
-        if not c or page.outside[node]:
+        if not c or outside[node]:
             return 0.0
         base = math.log(c / max(c - l, 1) * l + share * c + math.e)
         return c / max(tags[node], 1) * math.log(c / max(l, 1) * max(tags[node], 1) / max(anchors[node], 1) + 1) / math.log(base + 1)
@@ -132,7 +178,7 @@ def content_nodes(page: Page) -> list[bool]:
     sums = [float(n) for n in own]
     for node in range(size - 1, 0, -1):
         sums[page.parents[node]] += dense[node]
-    core = max(range(size), key=lambda n: (sums[n], -n) if not page.outside[n] else (-1.0, 0))
+    core = max(range(size), key=lambda n: (sums[n], -n) if not outside[n] else (-1.0, 0))
     way, node = [dense[core]], core
     while page.parents[node] >= 0 and page.tags[node] != "body":
         node = page.parents[node]
@@ -148,7 +194,7 @@ def content_nodes(page: Page) -> list[bool]:
     for node in range(size):
         up = page.parents[node]
         links = 2 * linked[node] > chars[node] and dense[node] < least and page.tags[node] in BLOCKS
-        inside[node] = not page.outside[node] and (up < 0 or inside[up]) and (node in top or not links)
+        inside[node] = not outside[node] and (up < 0 or inside[up]) and (node in top or not links)
     return inside
 
 

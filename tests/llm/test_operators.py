@@ -212,6 +212,21 @@ def test_main_text():
     assert html_text.main_text("<div>" * 20000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("page", [
+    '<body><div class="content with-sidebar">{}<div class="sidebar">More</div></div>',
+    '<body><div id="no-comments">{}</div>',
+    '<body><div class="page widget"><h1></h1>{}</div><div class="widget">More</div>',
+    "<body><form action=/>{}</form>",
+    "<html><head><title>T</title><body>{}",
+    "<head><meta charset=utf-8><title>T</title>{}",
+    '<body><h1></h1>{}<div class="comments">' + "<p>A long remark of a reader.</p>" * 50 + "</div>",
+    '<body><article>{}</article><div class="ad">' + "Buy this. " * 50 + "</div>",
+])
+def test_marks_do_not_lose_the_article(page):
+    article = "<p>First paragraph, long enough to be one.</p><p>Second paragraph, about as long.</p>"
+    assert html_text.main_text(page.format(article)) == "First paragraph, long enough to be one.\n\nSecond paragraph, about as long."
+
+
 def test_page_texts_keep_addresses(spark, tmp_path):
     rows = [(1, "http://h/1", "<p>Some text."), (2, None, None)]
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
