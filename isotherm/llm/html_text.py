@@ -36,6 +36,12 @@ SURROUNDING = frozenset(
     "disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination popup promo promotion related replies search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that are parts of a text, and parts of those; never a whole article.
+PASSAGES = frozenset("blockquote dl figure ol p pre table ul".split()) | HEADINGS
+PIECES = frozenset("dd dt figcaption li tbody td tfoot th thead tr".split())
+# Names that say that a node is the article.
+ARTICLE = frozenset("article articlebody main".split())
 # First words of names that tell how a page is laid out, as in "with-sidebar", and not what a node is.
 LAYOUT = frozenset("has hide is no not show with without".split())
 # An element of the second kind ends an open one of the first.
@@ -46,13 +52,15 @@ LISTS = frozenset("ul ol dl table body".split())
 class Page(HTMLParser):
     """The tree of a page: per node its tag, parent and what speaks against article text; and texts in page order.
 
-    ``outside`` holds for elements that never have article text and all inside
-    them, ``marked`` for a node whose name or kind only suggests it.
+    ``article`` holds for a node that is named as the article, ``outside`` for
+    elements that never have article text and all inside them, ``marked`` for
+    a node whose name or kind only suggests it.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.outside, self.marked, self.link = ["html"], [-1], [False], [False], [False]
+        self.tags, self.parents, self.link = ["html"], [-1], [False]
+        self.article, self.outside, self.marked = [False], [False], [False]
         self.open, self.count = [0], Counter()
         self.texts: list[tuple[int, int, str]] = []  # node, block, text
         self.block = 0
@@ -79,6 +87,7 @@ class Page(HTMLParser):
         self.link.append(self.link[up] or tag == "a")
         self.outside.append(self.outside[up] or self._never(tag, dict(attrs)))
         self.marked.append(self._surrounds(tag, dict(attrs)))
+        self.article.append(tag in ARTICLE or any((v or "").lower() in ARTICLE for k, v in attrs if k in ("id", "role", "itemprop")))
         self.open.append(len(self.tags) - 1)
         self.count[tag] += 1
 
@@ -149,6 +158,19 @@ def surrounding_nodes(page: Page, unlinked: list[int]) -> list[bool]:
     return out
 
 
+def _named(page: Page, core: int, chars: list[int], outside: list[bool]) -> int:
+    """The only element inside ``core`` that is named as the article, if it has a fair share of the text; else ``core``."""
+    within = [False] * len(page.tags)
+    within[core] = True
+    found = []
+    for node in range(core + 1, len(page.tags)):
+        within[node] = within[page.parents[node]] and not outside[node]
+        if within[node] and page.article[node]:
+            found.append(node)
+            within[node] = False
+    return found[0] if len(found) == 1 and 4 * chars[found[0]] >= chars[core] else core
+
+
 def content_nodes(page: Page) -> list[bool]:
     """For each node, whether its own text belongs to the article."""
     size = len(page.tags)
@@ -175,26 +197,50 @@ def content_nodes(page: Page) -> list[bool]:
         return c / max(tags[node], 1) * math.log(c / max(l, 1) * max(tags[node], 1) / max(anchors[node], 1) + 1) / math.log(base + 1)
 
     dense = [density(node) for node in range(size)]
-    sums = [float(n) for n in own]
+    sums = [0.0 if o else float(n) for n, o in zip(own, outside)]
     for node in range(size - 1, 0, -1):
         sums[page.parents[node]] += dense[node]
-    core = max(range(size), key=lambda n: (sums[n], -n) if not outside[n] else (-1.0, 0))
-    way, node = [dense[core]], core
-    while page.parents[node] >= 0 and page.tags[node] != "body":
-        node = page.parents[node]
-        way.append(dense[node])
-    least = min(way)
-
-    # The article spans all that is dense enough, and what lies between; lists of links beside the core do not.
-    top = {core}
-    while page.parents[core] >= 0:
-        core = page.parents[core]
-        top.add(core)
+    # The subtree of each node with the greatest sum; the upper one of equals.
+    best = list(range(size))
+    for node in range(size - 1, 0, -1):
+        up = page.parents[node]
+        if not outside[node] and (sums[best[node]], -best[node]) > (sums[best[up]], -best[up]):
+            best[up] = best[node]
+
+    def block(node: int) -> int:
+        while page.parents[node] >= 0 and (page.tags[node] not in BLOCKS or page.tags[node] in PIECES):
+            node = page.parents[node]
+        return node
+
+    core = block(best[0])
+    named = _named(page, core, chars, outside)
+    if named != core:
+        core = block(best[named])
+    way = [core]
+    while page.parents[way[-1]] >= 0 and page.tags[way[-1]] != "body":
+        way.append(page.parents[way[-1]])
+    least, above = min(dense[node] for node in way), set(way)
+    # An element that is said to be the article is taken whole, with its short parts.
+    named = next((node for node in way if page.article[node]), core)
+    chosen = {core, named}
+    others = sum(page.article[node] and not outside[node] and page.parents[node] == page.parents[named] for node in range(size)) != 1
+    for node in range(1, size):
+        up, tag = page.parents[node], page.tags[node]
+        if outside[node] or node in above or page.article[named] and not others:
+            continue
+        if up == page.parents[core] and page.tags[core] in PASSAGES and (tag in PASSAGES or tag not in BLOCKS):
+            chosen.add(node)
+        elif tag in HEADINGS and up in above:
+            chosen.add(node)
+        elif tag in BLOCKS and dense[node] >= least and 2 * linked[node] <= chars[node]:
+            chosen.add(block(best[node]))
     inside = [False] * size
     for node in range(size):
         up = page.parents[node]
         links = 2 * linked[node] > chars[node] and dense[node] < least and page.tags[node] in BLOCKS
-        inside[node] = not outside[node] and (up < 0 or inside[up]) and (node in top or not links)
+        inside[node] = not outside[node] and (up >= 0 and inside[up] and not links or node in chosen and (not links or node in above))
+    if page.tags[core] in PASSAGES:  # text between passages
+        inside[page.parents[core]] = True
     return inside
 
 

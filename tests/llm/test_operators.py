@@ -227,6 +227,17 @@ def test_marks_do_not_lose_the_article(page):
     assert html_text.main_text(page.format(article)) == "First paragraph, long enough to be one.\n\nSecond paragraph, about as long."
 
 
+@pytest.mark.parametrize("page", [
+    "<body><div>{}</div><div class=x1>Buy now</div><div><span>Login</span> <span>Help</span> <span>Shop</span></div>",
+    "<body><div class=x1>Our site uses small files.</div><div><div>{}</div></div><div><div><i>9</i> <i>May</i></div></div>",
+    "<body><div class=x1>Our site uses small files.</div><article>{}</article><div><p>A reader's remark.</p></div>",
+])
+def test_density_finds_the_article_without_names(page):
+    parts = ["Headline", "The first paragraph has many words and no link, as articles do. " * 4, "Short.", "The last paragraph is long as well, and ends the article. " * 4]
+    article = f"<h1>{parts[0]}</h1>" + "".join(f"<p>{p}</p>" for p in parts[1:])
+    assert html_text.main_text(page.format(article)) == "\n\n".join(p.strip() for p in parts)
+
+
 def test_page_texts_keep_addresses(spark, tmp_path):
     rows = [(1, "http://h/1", "<p>Some text."), (2, None, None)]
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
