@@ -92,9 +92,15 @@ def train(labelled: DataFrame) -> Classifier:
 
     scores = labelled.mapInArrow(_scored(weight), "good boolean, score double")
     steps = scores.groupBy("good", F.round(F.col("score") / SCORE_STEP).alias("step")).count().collect()
-    x = np.array([r["step"] * SCORE_STEP for r in steps])
-    y, n = np.array([float(r["good"]) for r in steps]), np.array([float(r["count"]) for r in steps])
-    bad, good = float((n * (1 - y)).sum()) + 1, float((n * y).sum()) + 1
+    slope, offset = fitted([(r["step"] * SCORE_STEP, r["good"], r["count"]) for r in steps])
+    good = sum(r["count"] for r in steps if r["good"]) + 1
+    bad = sum(r["count"] for r in steps if not r["good"]) + 1
+    return Classifier(weight, slope, offset, float(np.log(good / bad)))
+
+
+def fitted(counts: list[tuple[float, bool, int]]) -> tuple[float, float]:
+    """The slope and offset that turn scores into log odds, from (score, label, count)."""
+    x, y, n = np.array(counts, float).reshape(-1, 3).T
     slope, offset = 0.0, 0.0
     for _ in range(50):  # Newton steps of a logistic regression with a light pull to zero
         p = 1 / (1 + np.exp(-np.clip(slope * x + offset, -30, 30)))
@@ -102,7 +108,7 @@ def train(labelled: DataFrame) -> Classifier:
         v = n * p * (1 - p)
         curve = np.array([[(v * x * x).sum() + 1e-3, (v * x).sum()], [(v * x).sum(), v.sum() + 1e-3]])
         slope, offset = np.clip(np.array([slope, offset]) + np.clip(np.linalg.solve(curve, gain), -20, 20), -1000, 1000)
-    return Classifier(weight, float(slope), float(offset), float(np.log(good / bad)))
+    return float(slope), float(offset)
 
 
 def classified(docs: DataFrame, model: Classifier, host: str = "source", part: str = "lang") -> DataFrame:

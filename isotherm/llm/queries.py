@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm import archives, chat_format, decontamination, html_text, near_duplicates, packing, quality_classifier, quality_rules, sharding, substring_dedup
+from isotherm.llm import archives, chat_format, decontamination, html_text, near_duplicates, packing, quality_classifier, quality_rules, sharding, substring_dedup, toxicity
 from isotherm.llm.storage import stored
 from isotherm.session import scratch_dir
 
@@ -48,16 +48,19 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_of_documents(spark: SparkSession, folder: str, most_labels: int = 50_000) -> DataFrame:
-    """How likely each document is of good quality, by its text and its site.
+    """How likely each document is of good quality, by its text and its site, and whether it is toxic.
 
-    The classifier is trained on at most ``most_labels`` labels, drawn by a
-    hash of the document's id, so that they can be sent to the texts.
+    toxic is a verdict of its own: kept speaks of quality only.  Both are
+    trained on at most ``most_labels`` labels, drawn by a hash of the
+    document's id, so that they can be sent to the texts.
     """
     docs = _table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
-    labels = _table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
-    drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(most_labels)
-    model = quality_classifier.train(docs.join(F.broadcast(drawn), "doc_id"))
-    return quality_classifier.classified(docs, model)
+    labels = _table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "good", "toxic").limit(most_labels)
+    labelled = docs.join(F.broadcast(drawn), "doc_id")
+    model, words = quality_classifier.train(labelled), toxicity.train(labelled)
+    found = quality_classifier.classified(toxicity.judged(docs, words), model)
+    return found.select(*(c for c in found.columns if c not in ("p_toxic", "toxic")), "p_toxic", "toxic")
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:

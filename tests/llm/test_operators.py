@@ -12,7 +12,7 @@ import plain
 import pytest
 from pyspark.sql import functions as F
 
-from isotherm.llm import archives, chat_format, html_text, near_duplicates, packing, quality_classifier, quality_rules, queries, sharding
+from isotherm.llm import archives, chat_format, html_text, near_duplicates, packing, quality_classifier, quality_rules, queries, sharding, toxicity
 from isotherm.llm.decontamination import contamination
 from isotherm.llm.substring_dedup import cut_repeats
 
@@ -167,6 +167,25 @@ def test_quality_classifier_sees_repeated_words(spark):
     assert len(got) == 150 + len(ODD) and all(r.good == r.kept for r in got if r.good is not None)
 
 
+def test_few_words_make_a_long_text_toxic(spark):
+    """Made-up insults, one or two in long texts; half of the texts are unseen."""
+    draw = random.Random(6)
+
+    def text(toxic: bool) -> str:
+        words = ["".join(draw.choices("etaoinshr", k=draw.randint(2, 8))) for _ in range(400)]
+        for _ in range(toxic * draw.randint(1, 2)):
+            words[draw.randrange(400)] = draw.choice(["Zounderkite", "muckspout!", "gnashgab"])
+        return " ".join(words)
+
+    rows = [(i, i % 4 == 0, text(i % 4 == 0)) for i in range(800)] + [(800 + i, None, t) for i, t in enumerate(ODD)]
+    df = spark.createDataFrame(rows, "doc_id long, label boolean, text string")
+    model = toxicity.train(df.where("doc_id < 400").withColumnRenamed("label", "toxic"))
+    got = toxicity.judged(df.where("doc_id >= 400"), model).collect()
+    assert len(got) == 400 + len(ODD) and all(r.toxic == bool(r.label) for r in got)
+    nothing = toxicity.train(df.where("false").withColumnRenamed("label", "toxic"))
+    assert toxicity.judged(df, nothing).count() == len(rows)
+
+
 def test_archives(spark, tmp_path):
     """Records of both versions, with line feeds inside payloads, survive the way to WARC and back."""
     long = b"same " * 300
