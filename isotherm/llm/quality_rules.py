@@ -1,7 +1,8 @@
 """Quality rules for documents, and for the hosts they come from.
 
-Everything runs as built-in column functions.  A single breach of a rule may
-be chance; on a host that breaks the rule again and again it is not.
+Everything runs as built-in column functions.  A slight breach of a rule may
+be chance; on a host that breaks the rule again and again it is not.  A clear
+breach is never chance.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ MOST_REPEATED_PERCENT = 30
 HOST_RATE = 0.05
 # Bounds for how many documents the prior weighs as much as.
 PRIOR_DOCUMENTS = (2.0, 1000.0)
-# The rules that hosts are judged by; no rule fails without words.
+# The rules that hosts are judged by; no breach without words.
 HOST_RULES = {
     "symbols": "4 * n_symbols > n_words",
     "short_words": "word_chars < 2 * n_words",
@@ -24,10 +25,19 @@ HOST_RULES = {
     "repeated_lines": "n_dup_lines >= 3 and 20 * n_dup_lines > n_words",
 }
 
+# Breaches so clear that the document goes on any host.
+CLEAR_BREACHES = {
+    "symbols": "n_symbols > 2 * n_words",
+    "short_words": "2 * word_chars < 3 * n_words",
+    "long_words": "word_chars > 100 * n_words",
+    "repeated_lines": "n_dup_lines >= 3 and 2 * n_dup_lines >= n_lines",
+}
+
 
 def measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed.
+    """``docs`` with n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words and base_failed.
 
+    n_lines counts the lines that aren't blank.
     n_repeat_words counts the words inside any window of eight that occurs
     twice or more in the text.  Null reads as empty; columns of these names
     are replaced.
@@ -39,6 +49,7 @@ def measured(docs: DataFrame) -> DataFrame:
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
+        "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "_words": F.transform("_words", lambda w: F.xxhash64(w)),
     })
@@ -85,13 +96,14 @@ def host_rates(measures: DataFrame, host: str) -> DataFrame:
 def judged(measures: DataFrame, host: str = "source") -> DataFrame:
     """``measures`` with kept: whether a document passes its own rules and those of its host.
 
-    A document goes when it fails the base rules, or breaks a rule that its
-    host breaks at a rate of HOST_RATE or more.  ``measures`` is read twice,
+    A document goes when it fails the base rules, breaks a rule clearly, or
+    breaks one slightly that its host breaks at a rate of HOST_RATE or more.  ``measures`` is read twice,
     so it should be a stored table.
     """
     rates = host_rates(measures, host)
     df = measures.join(rates, F.col(host).eqNullSafe(F.col("_host")), "left")
     broken = F.lit(False)
     for rule, sql in HOST_RULES.items():
-        broken = broken | (F.expr(sql) & (F.col("n_words") > 0) & (F.col(f"{rule}_rate") >= HOST_RATE))
+        counts = F.expr(CLEAR_BREACHES[rule]) | (F.col(f"{rule}_rate") >= HOST_RATE)
+        broken = broken | (F.expr(sql) & (F.col("n_words") > 0) & counts)
     return df.withColumn("kept", ~F.col("base_failed") & ~broken).drop(*rates.columns)

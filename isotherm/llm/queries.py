@@ -67,7 +67,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The measures of every document, and whether it passes its own rules and those of its source."""
     docs = quality_rules.measured(_table(spark, folder, "documents").select("doc_id", "source", "text"))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    return quality_rules.judged(stored(docs.select("source", *columns), "measures")).select(*columns, "kept")
+    return quality_rules.judged(stored(docs.select("source", "n_lines", *columns), "measures")).select(*columns, "kept")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

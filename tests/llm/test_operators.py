@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from isotherm.llm import archives, chat_format, html_text, near_duplicates, packing, quality_classifier, quality_rules, queries, sharding, toxicity
 from isotherm.llm.decontamination import contamination
+from isotherm.llm.storage import stored
 from isotherm.llm.substring_dedup import cut_repeats
 
 ODD = [None, "", " \n\t ", "one", "two words", "\n\n", "é è", "a" * 5000]
@@ -136,6 +137,16 @@ def test_hosts_decide_on_single_breaches(spark):
     assert {(r.source, r.n_symbols > 0): r["count"] for r in kept.groupBy("source", "n_symbols").count().collect()} == {("bad", False): 30, ("good", False): 200, ("good", True): 1}
 
 
+def test_clear_breaches_go_on_every_host(spark):
+    """Junk made for the test: 4 % on a large, clean host, below the rate at which slight breaches count."""
+    clean = " ".join(f"word{i}" for i in range(30))
+    junk = {"symbols": " ".join(f"word{i}###" for i in range(30)), "lines": "\n".join([f"w{i} x{i} y{i} z{i}" for i in range(4)] * 2 + [clean]), "long": " ".join("x" * 200 + str(i) for i in range(30)), "short": " ".join("abcdefghijklmnopqrstuvwxyz")}
+    rows = [("s", "clean", clean)] * 384 + [("s", k, t) for k, t in junk.items() for _ in range(4)]
+    df = spark.createDataFrame(rows, "source string, kind string, text string")
+    got = quality_rules.judged(stored(quality_rules.measured(df), "measures")).where("kept").groupBy("kind").count().collect()
+    assert {r.kind: r["count"] for r in got} == {"clean": 384}
+
+
 def test_quality_classifier_on_unseen_texts(spark):
     draw = random.Random(3)
 
