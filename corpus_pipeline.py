@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from isotherm.llm import decontamination, near_duplicates, packing, quality_rules, substring_dedup
 from isotherm.llm.storage import stored
 
+# Shorter benchmark items are phrases that any text may contain.
+LEAST_ITEM_WORDS = 8
+
 
 def passing_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules and those of their source."""
@@ -34,9 +37,15 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without any passage of the benchmark."""
+    """Documents without any passage of the benchmark.
+
+    Items of fewer than LEAST_ITEM_WORDS words, such as "yes" or "the answer",
+    are too short to identify a passage: no document goes for them alone.
+    """
     keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    words = F.array_remove(F.split("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", -1), "")
+    benchmark = benchmark.where(F.size(words) >= LEAST_ITEM_WORDS)
     found = decontamination.contamination(keyed.select("_row", "text"), benchmark).where("n_hit > 0")
     return keyed.join(found.select("_row"), "_row", "left_anti").select(*docs.columns)
 

@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 import plain
 import pytest
@@ -92,6 +93,14 @@ def test_contamination(spark):
     same(got, plain.contamination(rows, items, 10))
 
 
+def test_short_items_do_not_cost_documents(spark, tmp_path):
+    question = "which of these nine words is the longest one"
+    items = [(1, "yes"), (2, "The answer"), (3, question), (4, None), (5, "- - - - - - - - - yes")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = frame(spark, [(1, "Yes, the answer is here."), (2, f"Tell me: {question}?"), (3, "Nothing.")])
+    assert sorted(r.doc_id for r in corpus_pipeline.without_benchmark(spark, docs, str(tmp_path)).collect()) == [1, 3]
+
+
 def test_packing(spark):
     from tokenizers import Tokenizer
 
