@@ -45,13 +45,28 @@ def rebalance(shard_of: np.ndarray, weight: np.ndarray, shards: int) -> np.ndarr
     return shard_of
 
 
-def shard(docs: DataFrame, shards: int = 16) -> tuple[DataFrame, DataFrame]:
+def _newest(earlier: DataFrame, shards: int) -> tuple[int, np.ndarray]:
+    """The newest version of a stored map and its shards; slots of shards that are no more are dealt in turn."""
+    version = earlier.agg(F.max("version")).first()[0]
+    if version is None:
+        raise ValueError("the earlier map is empty")
+    shard_of = np.full(SLOTS, -1)
+    for r in earlier.where(F.col("version") == version).select("virtual_slot", "shard").collect():  # SLOTS rows
+        shard_of[r["virtual_slot"]] = r["shard"]
+    gone = np.flatnonzero((shard_of < 0) | (shard_of >= shards))
+    shard_of[gone] = gone % shards
+    return version, shard_of
+
+
+def shard(docs: DataFrame, shards: int = 16, earlier: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Deal ``docs`` (doc_id, text) to shards of nearly equal bytes.
 
     Returns the placed documents (doc_id, size, text_crc32, virtual_slot,
     shard, and slot: the gapless place in the shard) and the stored map
     (version, virtual_slot, shard, bytes).  Version 1 deals the slots in turn,
-    version 2 is edited by their bytes.  size is the UTF-8 bytes of the text
+    version 2 is edited by their bytes.  With the map of an ``earlier`` run,
+    its newest version is edited instead, so that few slots move; the result
+    is added to that map as the next version.  size is the UTF-8 bytes of the text
     plus one, so null and empty texts count as one.  A record's virtual slot
     comes from its id and its text; repeated rows share it.
     """
@@ -62,17 +77,19 @@ def shard(docs: DataFrame, shards: int = 16) -> tuple[DataFrame, DataFrame]:
     weight, rows = np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int64)
     for r in sized.groupBy("virtual_slot").agg(F.sum("size").alias("b"), F.count("*").alias("n")).collect():  # SLOTS rows at most
         weight[r["virtual_slot"]], rows[r["virtual_slot"]] = r["b"], r["n"]
-    even = np.arange(SLOTS) % shards
-    edited = rebalance(even, weight, shards)
+    version, start = _newest(earlier, shards) if earlier is not None else (1, np.arange(SLOTS) % shards)
+    edited = rebalance(start, weight, shards)
     before = np.zeros(SLOTS, np.int64)
     for s in range(shards):
         own = np.flatnonzero(edited == s)
         before[own] = np.cumsum(rows[own]) - rows[own]
-    lines = [(v, i, int(m[i]), int(weight[i]), int(before[i])) for v, m in ((1, even), (2, edited)) for i in range(SLOTS)]
+    lines = [(v, i, int(m[i]), int(weight[i]), int(before[i])) for v, m in ((version, start), (version + 1, edited)) for i in range(SLOTS)]
     table = docs.sparkSession.createDataFrame(lines, "version int, virtual_slot int, shard int, bytes long, before long")
+    if earlier is not None:
+        table = earlier.select("version", "virtual_slot", "shard", "bytes", F.lit(None).cast("long").alias("before")).unionByName(table.where(F.col("version") > version))
     table = stored(table, "slot-map")
 
     within = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size"))
-    current = F.broadcast(table.where("version = 2").select("virtual_slot", "shard", "before"))
+    current = F.broadcast(table.where(F.col("version") == version + 1).select("virtual_slot", "shard", "before"))
     placed = sized.withColumn("within", within).join(current, "virtual_slot").withColumn("slot", F.col("before") + F.col("within") - 1)
     return placed.drop("before", "within"), table.drop("before")

@@ -129,6 +129,23 @@ def test_sharding(spark):
     assert table.groupBy("version").count().collect() and table.count() == 2 * sharding.SLOTS
 
 
+def test_sharding_starts_from_the_earlier_map(spark):
+    rows = made_up(11, 400)
+    _, first = sharding.shard(frame(spark, rows), 4)
+    again, same_map = sharding.shard(frame(spark, rows), 4, first)
+    _, grown = sharding.shard(frame(spark, rows + [(10_000 + i, f"new text {i} " * 9) for i in range(40)]), 4, same_map)
+    maps = {}
+    for r in grown.collect():
+        maps.setdefault(r.version, {})[r.virtual_slot] = r.shard
+    assert sorted(maps) == [1, 2, 3, 4] and all(len(m) == sharding.SLOTS for m in maps.values())
+    assert maps[3] == maps[2] and {r.virtual_slot: r.shard for r in again.collect()}.items() <= maps[2].items()
+    _, fresh = sharding.shard(frame(spark, rows + [(10_000 + i, f"new text {i} " * 9) for i in range(40)]), 4)
+    dealt = {r.virtual_slot: r.shard for r in fresh.where("version = 2").collect()}
+    moved, moved_afresh = (sum(m[s] != maps[2][s] for s in m) for m in (maps[4], dealt))
+    print("MOVED", moved, moved_afresh)
+    assert moved < moved_afresh
+
+
 def test_quality_rules(spark):
     rows = made_up(13)
     docs = frame(spark, rows).withColumn("source", F.when(F.col("doc_id") % 3 > 0, "s"))
