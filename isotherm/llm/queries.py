@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.llm import archives, chat_format, decontamination, html_text, near_duplicates, packing, quality_classifier, quality_rules, sharding, substring_dedup, toxicity
+from isotherm.llm import archives, chat_format, decontamination, html_text, near_duplicates, packing, periodic_runs, quality_classifier, quality_rules, sharding, substring_dedup, toxicity, vector_search, whitening
 from isotherm.llm.storage import stored
 from isotherm.session import scratch_dir
 
@@ -100,3 +100,36 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document (doc_id, text), the one with the most periods, and what is left without them.
+
+    Of runs with equally many periods the first one counts, then the one with
+    the smallest period.
+    """
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    more = lambda best, r: F.when(best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r).otherwise(best)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    found = found.withColumn("best", F.aggregate("runs", F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>"), more))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period", F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along the eight directions of greatest variance, a row per vector and direction.
+
+    Entries are rounded down to 1024ths and lifted by 100,000, so that sums are
+    exact.  deviation is null where it exceeds a long.
+    """
+    rows, model = whitening.whiten(_table(spark, folder, "embeddings"), 8, 1024, 100_000)
+    n, error = (model.n, model.error) if model else (0, 0.0)
+    deviation = F.col("deviation").try_cast("long")
+    return rows.select("vec_id", "component", F.lit(n).cast("long").alias("n"), deviation.alias("deviation"), "whitened", "explained", F.lit(error).alias("identity_error"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches, by inner product, of every embedding whose id 20 divides."""
+    return vector_search.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20, 64)

@@ -21,6 +21,8 @@ CHUNK_BYTES = 1 << 20
 _M1 = np.uint64(0x9E3779B97F4A7C15)
 _M2 = np.uint64(0xC2B2AE3D27D4EB4F)
 _S29, _S32 = np.uint64(29), np.uint64(32)
+# A multiplier and shift that spread every bit of a block over all 64 (the finalizer of MurmurHash3).
+_M3, _M4, _S33 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53), np.uint64(33)
 _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 
 
@@ -58,6 +60,20 @@ class Words(NamedTuple):
         return np.arange(len(self.start)) + size <= last
 
 
+def spaced_texts(words: Words, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words marked in ``keep``, joined by one space in each text: all bytes, and where each text starts."""
+    data, text = words.data, words.text_of
+    start, end, own = words.start[keep], words.end[keep], text[keep]
+    follows = np.append(own[1:] == own[:-1], False) if len(own) else np.empty(0, bool)
+    edges = np.zeros(len(data) + 2, np.int8)
+    edges[start] += 1
+    np.subtract.at(edges, end + follows, 1)
+    sizes = np.zeros(len(words.first), np.int64)
+    np.add.at(sizes, own + 1, end + follows - start)
+    inside = np.cumsum(edges[: len(data)], dtype=np.int8).astype(bool)
+    return np.where(SPACED[data], data, np.uint8(32))[inside], np.cumsum(sizes)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in a row and the n + 1 positions between them; null reads as empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -98,6 +114,13 @@ def _runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
+def _spread(key: np.ndarray) -> np.ndarray:
+    """A one-to-one mapping of 64-bit values that lets each input bit reach every output bit."""
+    key = (key ^ (key >> _S33)) * _M3
+    key = (key ^ (key >> _S33)) * _M4
+    return key ^ (key >> _S33)
+
+
 def fingerprints(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """One fingerprint for each byte range, read eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -109,8 +132,7 @@ def fingerprints(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     while len(live):
         left = size[live] - step
         block = eights[start[live] + step] & _KEEP[np.minimum(left, 8)]
-        mixed = (key[live] ^ block) * _M1
-        key[live] = mixed ^ (mixed >> _S32)
+        key[live] = _spread(key[live] ^ block)
         step += 8
         live = live[left > 8]
     return key
