@@ -15,26 +15,31 @@ def read_bilinear(grid: np.ndarray, lats: np.ndarray, lons: np.ndarray) -> np.nd
     nodes = grid.reshape(180, 360)
     north, south, west, east = np.ceil(lats), np.floor(lats), np.floor(lons), np.ceil(lons)
 
-    def at(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
-        return nodes[np.ix_((90 - lat).astype(int), (lon + 180).astype(int) % 360)]
-
+    left, right = ((lon + 180).astype(int) % 360 for lon in (west, east))
     fx, fy = (lons - west)[None, :], (north - lats)[:, None]
-    top = at(north, west) + fx * (at(north, east) - at(north, west))
-    bottom = at(south, west) + fx * (at(south, east) - at(south, west))
+
+    def along(lat: np.ndarray) -> np.ndarray:
+        rows = nodes.take((90 - lat).astype(int), axis=0)
+        start = rows.take(left, axis=1)
+        return start + fx * (rows.take(right, axis=1) - start)
+
+    top, bottom = along(north), along(south)
     return top + fy * (bottom - top)
 
 
 def ramp_argb(values: np.ndarray, thresholds: np.ndarray, channels: list[np.ndarray], alpha: int) -> np.ndarray:
     """Packed colors of values on a scale sorted by threshold; without stops, black."""
-    packed = np.full(values.shape, alpha, dtype=np.int64)
     if not len(thresholds):
-        return (packed << 24).astype(np.int32)
+        return np.full(values.shape, alpha << 24, dtype=np.int64).astype(np.int32)
+    # What holds between two stops, by the number of stops at or below the value.
+    low = np.maximum(np.arange(len(thresholds) + 1) - 1, 0)
+    high = np.minimum(low + 1, len(thresholds) - 1)
+    high[0] = 0
     place = np.searchsorted(thresholds, values, side="right")
-    low, high = np.maximum(place - 1, 0), np.minimum(place, len(thresholds) - 1)
-    between = low < high
-    width = np.where(between, thresholds[high] - thresholds[low], 1.0)
-    part = np.where(between, (values - thresholds[low]) / width, 0.0)
+    part = (values - thresholds[low].take(place)) / np.where(low < high, thresholds[high] - thresholds[low], 1.0).take(place)
+    part[(low == high).take(place)] = 0.0
+    packed = np.full(values.shape, alpha, dtype=np.uint32)
     for channel in channels:
-        start = channel[low]
-        packed = packed << 8 | np.floor(part * (channel[high] - start) + start + 0.5).astype(np.int64)
-    return packed.astype(np.int32)
+        start, rise = channel[low].astype(float), (channel[high] - channel[low]).astype(float)
+        packed = packed << np.uint32(8) | (part * rise.take(place) + start.take(place) + 0.5).astype(np.uint32)
+    return packed.view(np.int32)

@@ -208,17 +208,6 @@ def attach_grids(df: DataFrame, arrays: DataFrame, keys: Sequence[str] = ("year"
     return df.join(side, list(keys), "inner")
 
 
-def group_of(keys: Sequence[str], groups: int) -> Column:
-    """Which of so many groups a grid belongs to."""
-    return F.pmod(F.hash(*keys), F.lit(groups))
-
-
-def grid_groups(arrays: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """Stored grid arrays in groups of about ``MAX_BROADCAST_GRIDS`` at most, each small enough to broadcast."""
-    groups = -(-arrays.count() // MAX_BROADCAST_GRIDS) or 1
-    return [arrays] if groups == 1 else [arrays.where(group_of(keys, groups) == i) for i in range(groups)]
-
-
 def grid_arrays(grids: DataFrame, value: str = "temp_c", keys: Sequence[str] = ("year",)) -> DataFrame:
     """Each grid as one array of 64,800 values in node order (index + 1 for ``element_at``).
 

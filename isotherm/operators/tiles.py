@@ -6,20 +6,18 @@ zoom + 8).  A grid tile colors each pixel with the grid interpolated
 bilinearly at that corner; a station tile runs the interpolation at every
 pixel directly.
 
-Rendering keeps a tile as one row until the last moment: the row meets its
-year's grid, an array of 64,800 node values, and the whole tile is drawn at
-once with NumPy.  Pixel rows are unfolded from the finished tile only where a
+Rendering keeps a tile as one row until the last moment: all tiles of a grid
+meet its array of 64,800 node values in one row, and are drawn one after the
+other with NumPy.  Pixel rows are unfolded from the finished tile only where a
 caller wants them, and no pixel row is ever shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,12 +25,13 @@ from pyspark.sql import types as T
 from isotherm.functions.color import TILE_ALPHA, Stop, scale_array
 from isotherm.functions.geo import TILE_PIXEL_ZOOM, TILE_SIZE, cell_corners, pow2, tile_lat, tile_lon
 from isotherm.functions.pixels import ramp_argb, read_bilinear
-from isotherm.operators.grids import grid_groups, group_of
 
 PIXELS_PER_TILE = TILE_SIZE * TILE_SIZE
 MAX_PYRAMID_ZOOM = 3
 TILE_KEYS = ["zoom", "x", "y"]
-TILES_PER_TASK = 64
+# Tiles of one grid that are drawn in one call, and those that leave it at once (256 KB each).
+TILES_PER_CALL = 256
+TILES_PER_BATCH = 16
 
 
 def with_tile_location(df: DataFrame) -> DataFrame:
@@ -108,45 +107,63 @@ def tile_rasters(
     compared = ["before"] if "before" in arrays.columns else []
     if scale is not None:
         arrays = arrays.withColumn("scale", scale_array(scale))
-    at_zoom = F.col("zoom") + TILE_PIXEL_ZOOM
-    steps = F.sequence(F.lit(0), F.lit(TILE_SIZE - 1))
+    # Layers that show the same grid are drawn together, so that it is interpolated once for all of them.
+    arrays = arrays.withColumn("_same", F.xxhash64("grid", *compared))
+    fields = arrays.groupBy("_same").agg(*(F.first(c).alias(c) for c in ("grid", *compared)))
     names = tiles.columns
-    located = tiles.select(
-        *names,
-        F.transform(steps, lambda p: tile_lat(F.col("y").cast("long") * TILE_SIZE + p, at_zoom)).alias("lats"),
-        F.transform(steps, lambda p: tile_lon(F.col("x").cast("long") * TILE_SIZE + p, at_zoom)).alias("lons"),
-    )
-    # Every tile row takes its 0.5 MB grid to Python, so tasks are kept to a few dozen tiles.
-    tasks = max(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-tiles.count() // TILES_PER_TASK))
-    spread = located.repartition(tasks, *keys, *TILE_KEYS)
-    groups = grid_groups(arrays, keys)
-    own = [spread] if len(groups) == 1 else [spread.where(group_of(keys, len(groups)) == i) for i in range(len(groups))]
-    with_grid = reduce(DataFrame.unionByName, (t.join(F.broadcast(g), list(keys), "inner") for t, g in zip(own, groups)))
+    wanted = tiles.join(arrays.select(*keys, "_same", "scale"), list(keys)).select(*names, "_same", "scale")
+    most = wanted.groupBy("_same").count().agg(F.max("count"), F.sum("count")).first()
+    if most[0] is None:
+        most = (1, 1)
+    parts = -(-most[0] // TILES_PER_CALL)
+    part = F.pmod(F.xxhash64(*TILE_KEYS), F.lit(parts))
+    calls = wanted.groupBy("_same", part.alias("_part")).agg(F.sort_array(F.collect_list(F.struct(*TILE_KEYS, F.struct(*names).alias("tile"), "scale"))).alias("tiles"))
+    tasks = max(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-most[1] // TILES_PER_CALL))
+    schema = T.StructType([*(tiles.schema[c] for c in names), T.StructField("argb", T.ArrayType(T.IntegerType()))])
+    if compared:
+        schema = schema.add("changed", "long")
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                colors = _colors(row, "grid", alpha)
-                columns = [*(row.column(c) for c in names), pa.ListArray.from_arrays([0, len(colors)], colors)]
-                if compared:
-                    old = _colors(row, "before", alpha) if row.column("before")[0].is_valid else None
-                    same = pc.sum(pc.equal(colors.fill_null(0), old.fill_null(0))).as_py() if old else 0
-                    columns.append(pa.array([len(colors) - same], pa.int64()))
-                yield pa.RecordBatch.from_arrays(columns, schema.names)
+                nodes = [batch.column(c)[i].values for c in ("grid", *compared)]
+                tiles = batch.column("tiles")[i].values
+                for low in range(0, len(tiles), TILES_PER_BATCH):
+                    yield _drawn(tiles[low : low + TILES_PER_BATCH], nodes, alpha, schema.names)
 
-    schema = T.StructType([*(tiles.schema[c] for c in names), T.StructField("argb", T.ArrayType(T.IntegerType()))])
-    if compared:
-        schema = schema.add("changed", "long")
-    return with_grid.select(*names, "grid", *compared, "lats", "lons", "scale").mapInArrow(draw, schema)
+    return calls.join(fields, "_same").repartition(tasks).select("grid", *compared, "tiles").mapInArrow(draw, schema)
 
 
-def _colors(row: pa.RecordBatch, grid: str, alpha: int) -> pa.Array:
-    """The packed colors of one tile; null where a pixel lacks a node."""
-    nodes, lats, lons, stops = (row.column(c)[0].values for c in (grid, "lats", "lons", "scale"))
-    values = read_bilinear(*(v.to_numpy(zero_copy_only=False) for v in (nodes, lats, lons))).ravel()
-    thresholds, *channels = (f.to_numpy(zero_copy_only=False) for f in stops.flatten())
-    return pa.array(ramp_argb(values, thresholds, channels, alpha), mask=np.isnan(values) if nodes.null_count else None)
+def _drawn(tiles: pa.StructArray, nodes: list[pa.Array | None], alpha: int, names: list[str]) -> pa.RecordBatch:
+    """A few tiles of one grid with their packed colors, null where a pixel lacks a node.
+
+    With an earlier grid behind the present one, the pixels that had another
+    color are counted.
+    """
+    colors, changed, place, values = [], [], None, []
+    for tile in tiles:
+        at, stops = tuple(tile[k].as_py() for k in TILE_KEYS), tile["scale"].values
+        if at != place:
+            place, values = at, [_values(n, *at) for n in nodes]
+        thresholds, *channels = (f.to_numpy(zero_copy_only=False) for f in stops.flatten())
+        now, *old = (None if v is None else np.where(v[1], 0, ramp_argb(v[0], thresholds, channels, alpha)) for v in values)
+        colors.append(pa.array(now, mask=values[0][1] if values[0][1].any() else None))
+        if old:
+            changed.append(PIXELS_PER_TILE if old[0] is None else int((now != old[0]).sum()))
+    sizes = pa.array(np.arange(len(colors) + 1, dtype=np.int32) * PIXELS_PER_TILE)
+    columns = [*tiles.field("tile").flatten(), pa.ListArray.from_arrays(sizes, pa.concat_arrays(colors))]
+    return pa.RecordBatch.from_arrays([*columns, *([pa.array(changed, pa.int64())] if changed else [])], names)
+
+
+def _values(nodes: pa.Array | None, zoom: int, x: int, y: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """The grid at every pixel's corner of a tile, row by row, and where a node is missing for it."""
+    if nodes is None:
+        return None
+    steps, side = np.arange(TILE_SIZE), 2.0 ** (zoom + TILE_PIXEL_ZOOM)
+    lats = np.degrees(np.arctan(np.sinh(np.pi * (1.0 - 2.0 * (y * TILE_SIZE + steps) / side))))
+    lons = (x * TILE_SIZE + steps) / side * 360.0 - 180.0
+    values = read_bilinear(nodes.to_numpy(zero_copy_only=False), lats, lons).ravel()
+    return values, np.isnan(values) if nodes.null_count else np.zeros(1, bool)
 
 
 def raster_pixels(rasters: DataFrame, keys: Sequence[str] = ("year",), alpha: int = TILE_ALPHA) -> DataFrame:
@@ -155,8 +172,8 @@ def raster_pixels(rasters: DataFrame, keys: Sequence[str] = ("year",), alpha: in
     return rasters.select(*keys, *TILE_KEYS, F.posexplode("argb").alias("p", "color")).select(
         *keys,
         *TILE_KEYS,
-        (p % TILE_SIZE).alias("px"),
-        (p / TILE_SIZE).cast("int").alias("py"),
+        p.bitwiseAND(F.lit(TILE_SIZE - 1)).alias("px"),
+        F.shiftright(p, TILE_SIZE.bit_length() - 1).alias("py"),
         F.shiftright(c, 16).bitwiseAND(F.lit(255)).alias("red"),
         F.shiftright(c, 8).bitwiseAND(F.lit(255)).alias("green"),
         c.bitwiseAND(F.lit(255)).alias("blue"),
