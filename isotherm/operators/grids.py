@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.geo import GRID_NODES, GRID_WIDTH, bilinear, cell_corners, node_index, node_lon
+from isotherm.functions.sums import sum_parts, total
 from isotherm.operators.common import checked_small
 from isotherm.operators.interpolate import DEFAULT_POWER, idw
 
@@ -61,11 +62,14 @@ def make_grids(samples: DataFrame, power: float = DEFAULT_POWER, partitions: int
 
 def normals(grids: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Per node, the unweighted mean of the yearly grids over first..last and how many years."""
-    return (
-        grids.where(F.col("year").between(first_year, last_year))
-        .groupBy("grid_lat", "grid_lon")
-        .agg(F.avg("temp_c").alias("temp_c"), F.count(F.lit(1)).cast("int").alias("years"))
-    )
+    base = grids.where(F.col("year").between(first_year, last_year))
+    return mean_grid(base, []).select("grid_lat", "grid_lon", "temp_c", "years")
+
+
+def mean_grid(grids: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and node, the mean temp_c and the number of years; equal bits with any number of tasks."""
+    sums = grids.groupBy(*keys, "grid_lat", "grid_lon").agg(*sum_parts("temp_c", "temp"), F.count(F.lit(1)).cast("int").alias("years"))
+    return sums.withColumn("temp_c", total("temp") / F.col("years"))
 
 
 def deviations(grids: DataFrame, normal_grid: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ broadcast, each target row streams past it, and the two weighted sums and
 the snap candidate are folded by one hash aggregate in the same stage.  The
 targets are hash-partitioned by their key before the join, which already
 satisfies the aggregate's distribution, so the aggregate needs no exchange.
-When the samples are too many to broadcast, both sides are salted: targets
-go to one of S buckets and samples are copied into every bucket, so the
-pairs of one group are spread over S tasks instead of one.
+When the samples are too many to broadcast, both sides are cut into blocks
+of bounded size, and every block of targets meets every block of samples in a
+task of its own.  The sums of a target's blocks are then added up, so more
+data means more tasks, not larger ones.
 
 The snap tie-break (least lat, then lon) is turned into a numeric sequence
 number assigned after a distributed sort of the samples, so ``min_by`` can
@@ -34,8 +35,9 @@ from isotherm.functions.geo import EARTH_RADIUS_M, SNAP_DISTANCE_M, great_circle
 from isotherm.operators.common import checked_small, materialize
 
 DEFAULT_POWER = 6.0
-# Target buckets of the salted join used when samples cannot be broadcast.
-DEFAULT_SALT_BUCKETS = 64
+# Rows of each side that meet in one task when samples cannot be broadcast.
+TARGET_BLOCK_ROWS = 20_000
+SAMPLE_BLOCK_ROWS = 50_000
 # How much wider search cells are than the distance they must cover, so that rounding never hides a neighbour.
 CELL_MARGIN = 1.01
 
@@ -69,6 +71,26 @@ def _weight(d, power: float):
     return F.pow(d, F.lit(-float(power)))
 
 
+def paired_in_blocks(targets: DataFrame, samples: DataFrame, match_cols: Sequence[str] = ()) -> DataFrame:
+    """Every target with every sample that has equal ``match_cols``, a pair of blocks to a task.
+
+    Blocks are drawn by hashing whole rows and hold about TARGET_BLOCK_ROWS and
+    SAMPLE_BLOCK_ROWS.  Tasks are set by their number of pairs, as adaptive
+    execution would merge them by their few bytes.
+    """
+    many_t = math.ceil(targets.count() / TARGET_BLOCK_ROWS) or 1
+    many_s = math.ceil(samples.count() / SAMPLE_BLOCK_ROWS) or 1
+
+    def block(df: DataFrame, own: str, count: int, other: str, copies: int) -> DataFrame:
+        dealt = df.withColumn(own, F.pmod(F.xxhash64(*df.columns), F.lit(count)).cast("int"))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+
+    keys = ["t_block", "s_block", *match_cols]
+    t = block(targets, "t_block", many_t, "s_block", many_s).repartition(many_t * many_s, *keys)
+    s = block(samples, "s_block", many_s, "t_block", many_t).repartition(many_t * many_s, *keys)
+    return t.join(s, keys).drop("t_block", "s_block")
+
+
 def idw(
     targets: DataFrame,
     samples: DataFrame,
@@ -79,7 +101,6 @@ def idw(
     snap_m: float = SNAP_DISTANCE_M,
     radius: float = EARTH_RADIUS_M,
     exclude_same_location: bool = False,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
     target_partitions: int | None = None,
 ) -> DataFrame:
     """Interpolate ``samples`` (group_cols, lat, lon, value) at ``targets``.
@@ -108,19 +129,10 @@ def idw(
     n_parts = target_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     if small:
-        t = t.repartition(n_parts, *target_keys)
-        s = F.broadcast(prepared)
-        join_keys = list(match_cols)
-    else:
-        salt = F.pmod(F.xxhash64(*target_keys), F.lit(salt_buckets))
-        t = t.withColumn("salt", salt)
-        s = prepared.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        join_keys = ["salt", *match_cols]
-
-    if join_keys:
-        pairs = t.join(s, join_keys, "inner")
+        t, s = t.repartition(n_parts, *target_keys), F.broadcast(prepared)
+        pairs = t.join(s, list(match_cols), "inner") if match_cols else t.join(s, how="inner")
     else:
-        pairs = t.join(s, how="inner")
+        pairs = paired_in_blocks(t, prepared, match_cols)
     if exclude_same_location:
         pairs = pairs.where(~((F.col("s_lat") == F.col("t_lat")) & (F.col("s_lon") == F.col("t_lon"))))
 
@@ -204,7 +216,7 @@ def distances_to_locations(
     """Every target paired with every location, with the distance in meters.
 
     This is the full pair table by definition; the location side is checked
-    for size before it is broadcast, and salted otherwise.
+    for size before it is broadcast, and paired in blocks otherwise.
     """
     stored, small = checked_small(locations.select("lat", "lon").distinct())
     phi = F.radians(F.col("lat"))
@@ -221,13 +233,7 @@ def distances_to_locations(
         F.sin(F.radians("lat")).alias("s_sin"),
         F.cos(F.radians("lat")).alias("s_cos"),
     )
-    if small:
-        pairs = t.join(F.broadcast(s), how="inner")
-    else:
-        buckets = DEFAULT_SALT_BUCKETS
-        t = t.withColumn("salt", F.pmod(F.xxhash64(*target_keys), F.lit(buckets)))
-        s = s.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-        pairs = t.join(s, "salt")
+    pairs = t.join(F.broadcast(s), how="inner") if small else paired_in_blocks(t, s)
     d = great_circle_from_trig("t_sin", "t_cos", "t_lon", "s_sin", "s_cos", "s_lon", radius)
     return pairs.select(*target_keys, F.col("s_lat").alias("lat"), F.col("s_lon").alias("lon"), d.alias("meters"))
 

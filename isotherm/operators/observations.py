@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.functions.sums import merged_parts, sum_parts, total
 from isotherm.operators.readings import valid_observations
 from isotherm.operators.stations import clean_stations
 
@@ -41,16 +42,14 @@ def locate_temperatures(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def station_sums(readings: DataFrame, keys: tuple[str, ...] = ("year",)) -> DataFrame:
-    """Valid readings summed per (filled station key, *keys): total and count."""
+    """Valid readings summed per (filled station key, *keys): the parts of their total, and count."""
     obs = valid_observations(readings)
     extra = []
     if "month" in keys:
         obs = obs.withColumn("month", F.month("date"))
     for k in keys:
         extra.append(F.col(k))
-    return obs.groupBy("stn", "wban", *extra).agg(
-        F.sum("temp_c").alias("temp_sum"), F.count(F.lit(1)).alias("readings")
-    )
+    return obs.groupBy("stn", "wban", *extra).agg(*sum_parts("temp_c", "temp"), F.count(F.lit(1)).alias("readings"))
 
 
 def located_sums(readings: DataFrame, stations: DataFrame, keys: tuple[str, ...] = ("year",)) -> DataFrame:
@@ -68,10 +67,8 @@ def location_means(
     means and ``()`` one mean per location over all years together.
     """
     joined = located_sums(readings, stations, keys)
-    return joined.groupBy(*keys, "lat", "lon").agg(
-        (F.sum("temp_sum") / F.sum("readings")).alias("temp_c"),
-        F.sum("readings").cast("long").alias("readings"),
-    )
+    sums = joined.groupBy(*keys, "lat", "lon").agg(*merged_parts("temp"), F.sum("readings").cast("long").alias("readings"))
+    return sums.select(*keys, "lat", "lon", (total("temp") / F.col("readings")).alias("temp_c"), "readings")
 
 
 def yearly_location_means(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -105,6 +102,17 @@ def samples(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return yearly_location_means(readings, stations).select("year", "lat", "lon", F.col("temp_c").alias("value"))
 
 
+def year_fingerprints(means: DataFrame) -> DataFrame:
+    """(year, source): a number that changes with any of the year's ``means`` (year, lat, lon, temp_c).
+
+    Means have equal bits however the readings are dealt to tasks, and the
+    hashes are added exactly, so the same readings always give the same number.
+    """
+    drawn = F.xxhash64("lat", "lon", "temp_c")
+    halves = [F.sum(F.shiftrightunsigned(drawn, by).bitwiseAND(F.lit(0x7FFFFFFF))) for by in (0, 31)]
+    return means.groupBy("year").agg(F.xxhash64(F.count(F.lit(1)), *halves).alias("source"))
+
+
 def top_value_thresholds(values: DataFrame, group: str, value: str, k: int, buckets: int = TOP_VALUE_BUCKETS) -> DataFrame:
     """Per group, the k-th largest value counting repeats (or the least value when fewer).
 

@@ -15,11 +15,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotherm.operators.common import checked_small
-from isotherm.operators.tiles import TILE_KEYS, tile_pyramid
+from isotherm.operators.tiles import TILE_KEYS
 
-# Key rows, each possibly holding a 0.5 MB grid array, that are broadcast to the pixels.
-MAX_IMAGE_KEYS = 64
+# Pixels of an image that one row stands for until a task unfolds it.
+PIXELS_PER_RANGE = 1 << 16
 
 
 def map_tiles(
@@ -32,12 +31,16 @@ def map_tiles(
 
     ``data`` must have a ``year`` column.  ``fn`` receives a pandas frame of
     the year's rows with the tile's year, zoom, x and y as columns and
-    returns rows of ``schema``.  A year's rows are copied to each of its
-    tiles, so ``data`` should be per-year summaries (such as location
-    means), not raw readings.  Call order is not defined.
+    returns rows of ``schema``.  A year's rows travel to one task, which calls
+    ``fn`` for all tiles, so ``data`` should be per-year summaries (such as
+    location means), not raw readings.  Call order is not defined.
     """
-    tiles = tile_pyramid(data.select("year").distinct(), max_zoom)
-    return tiles.join(data, "year").groupBy("year", *TILE_KEYS).applyInPandas(fn, schema)
+    places = [(zoom, x, y) for zoom in range(max_zoom + 1) for x in range(2**zoom) for y in range(2**zoom)]
+
+    def all_tiles(year: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([fn(year.assign(**dict(zip(TILE_KEYS, place)))) for place in places], ignore_index=True)
+
+    return data.groupBy("year").applyInPandas(all_tiles, schema)
 
 
 def render_custom(
@@ -58,21 +61,18 @@ def render_custom(
     and blue columns, so the value is computed once per pixel.
     ``locate(px, py)`` returns (lat, lon).  ``measure`` may read columns of
     ``keys`` (for example a year and its grid array); each key row gets an
-    image; a few keys are broadcast to the pixels, or the pixels to many keys.
+    image.  Rows travel as ranges of pixels, which the tasks unfold, so
+    neither the image nor the keys are ever broadcast.
     """
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pixels = spark.range(0, width * height, 1, n).select(
-        (F.col("id") % width).cast("int").alias("px"), (F.col("id") / width).cast("int").alias("py")
-    )
+    out_keys = [k for k in keys.columns if k != "grid"] if keys is not None else []
+    size = width * height
+    ranges = (spark.range(1).select() if keys is None else keys).withColumn("_first", F.explode(F.sequence(F.lit(0), F.lit(size - 1), F.lit(PIXELS_PER_RANGE))))
+    ranges = ranges.repartition(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    last = F.least(F.col("_first") + (PIXELS_PER_RANGE - 1), F.lit(size - 1))
+    pixels = ranges.withColumn("_at", F.explode(F.sequence("_first", last)))
+    pixels = pixels.withColumns({"px": (F.col("_at") % width).cast("int"), "py": F.expr(f"cast(_at div {width} as int)")})
     lat, lon = locate(F.col("px"), F.col("py"))
-    located = pixels.select("px", "py", lat.alias("lat"), lon.alias("lon"))
-    out_keys: list[str] = []
-    if keys is not None:
-        stored, small = checked_small(keys, MAX_IMAGE_KEYS)
-        out_keys = [k for k in keys.columns if k != "grid"]
-        # Every key row gets every pixel.  Of many keys the pixels are the
-        # smaller side: their number is fixed by the size of the image.
-        located = located.join(F.broadcast(stored), how="inner") if small else stored.join(F.broadcast(located), how="inner")
+    located = pixels.withColumns({"lat": lat, "lon": lon})
     valued = located.select(*out_keys, "px", "py", measure(F.col("lat"), F.col("lon")).alias("value"))
     c = paint(F.col("value"))
     return valued.select(

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +24,13 @@ from isotherm.operators import stations as station_ops
 from isotherm.operators import tiles as tile_ops
 from isotherm.operators.common import materialize
 from isotherm.operators.layers import affected_layer_years, caption, deeper_tiles
-from isotherm.operators.observations import locate_temperatures, yearly_location_means
+from isotherm.operators.observations import locate_temperatures, year_fingerprints, yearly_location_means
 from isotherm.operators.rasters import encode_grouped_pngs, mean_color, with_png
 from isotherm.plans.grid_queries import DEFAULT_BASELINE, deviation_grids
 from isotherm.plans.map_queries import layer_grid_arrays
 from isotherm.session import output_root
-from isotherm.sources.sinks import read_if_exists, replace_years, tile_path, write_binary_files, write_partitioned
+from isotherm.sources.png import encode_argb
+from isotherm.sources.sinks import clear_years, read_if_exists, replace_years, tile_path, write_binary_files, write_partitioned
 from isotherm.sources.tables import read_readings, read_readings_csv, read_stations, read_stations_csv, read_table
 
 TILE_TABLE_KEYS = ["layer", "year", "zoom", "x", "y"]
@@ -119,22 +121,31 @@ def merge_deduplicated(spark: SparkSession, root: str, output: str | None = None
 # --- grids -----------------------------------------------------------------
 
 
+def _with_source(grids: DataFrame, means: DataFrame) -> DataFrame:
+    """Grids with the fingerprint of the means that each year's was made from."""
+    return grids.join(F.broadcast(year_fingerprints(means)), "year").select("year", "grid_lat", "grid_lon", "temp_c", "source")
+
+
 def write_yearly_grids(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Write every year's grid partitioned by year; a restart computes only missing years."""
+    """Write every year's grid partitioned by year; a restart computes only what is missing or out of date.
+
+    Beside each grid stands the fingerprint of the location means that it was
+    made from.  A year is computed again when its means have changed since, and
+    cleared when it has none any more.
+    """
     out = _out(spark, output)
     path = f"{out}/grids"
-    samples = yearly_location_means(read_readings(spark, root), read_stations(spark, root)).select(
-        "year", "lat", "lon", F.col("temp_c").alias("value")
-    )
-    stored = read_if_exists(spark, path)
-    if stored is not None:
-        done = materialize(stored.select("year").distinct())
-        samples = samples.join(F.broadcast(done), "year", "left_anti")
-    grids = grid_ops.make_grids(samples)
+    means = materialize(yearly_location_means(read_readings(spark, root), read_stations(spark, root)))
+    pending, stored = means, read_if_exists(spark, path)
+    if stored is not None and "source" in stored.columns:
+        done = materialize(stored.select("year", "source").distinct())
+        fresh = materialize(year_fingerprints(means).join(done, ["year", "source"], "left_anti").select("year"))
+        pending = means.join(F.broadcast(fresh), "year", "left_semi")
+        clear_years(stored, path, done.join(means.select("year").distinct(), "year", "left_anti"))
+    grids = _with_source(grid_ops.make_grids(pending.select("year", "lat", "lon", F.col("temp_c").alias("value"))), means)
     write_partitioned(grids, path, ["year"])
-    if read_if_exists(spark, path) is None:
-        return grids
-    return spark.read.parquet(path).select("year", "grid_lat", "grid_lon", "temp_c")
+    written = read_if_exists(spark, path)
+    return (grids if written is None else written).select("year", "grid_lat", "grid_lon", "temp_c")
 
 
 def grids_from_csv(spark: SparkSession, stations: str, readings: str | list[str], output: str | None = None) -> DataFrame:
@@ -149,7 +160,7 @@ def grids_from_csv(spark: SparkSession, stations: str, readings: str | list[str]
     replace_years(reading_ops.reading_quarantine(delivered), f"{out}/quarantine/readings", years)
     means = materialize(yearly_location_means(delivered, read_stations_csv(spark, stations)))
     replace_years(means, f"{out}/means", years)
-    grids = materialize(grid_ops.make_grids(means.select("year", "lat", "lon", F.col("temp_c").alias("value"))))
+    grids = materialize(_with_source(grid_ops.make_grids(means.select("year", "lat", "lon", F.col("temp_c").alias("value"))), means))
     replace_years(grids, f"{out}/grids", years)
     return grids.select("year", "grid_lat", "grid_lon", "temp_c")
 
@@ -188,9 +199,39 @@ def _write_tiles(spark: SparkSession, arrays: DataFrame, out: str, redo: bool =
     return table.join(F.broadcast(arrays.select("layer", "year")), ["layer", "year"], "left_semi")
 
 
-def _render_layer_grids(spark: SparkSession, grids: DataFrame, value: str, layer: str, scale, out: str, redo: bool = False) -> DataFrame:
-    """Render the pyramid of each grid as layer ``layer``; skip years whose tiles are up to date."""
-    arrays = grid_ops.grid_arrays(grids, value).withColumns({"layer": F.lit(layer), "scale": scale_array(scale)})
+def _clear_tiles(spark: SparkSession, out: str, gone: DataFrame) -> None:
+    """Put a clear image over every stored tile of the (layer, year) rows of ``gone``, and take them off the tile table.
+
+    Files stay where viewers may still ask for them, but show nothing.
+    """
+    stored = read_if_exists(spark, f"{out}/tiles")
+    if stored is None:
+        return
+    gone = materialize(stored.select("layer", "year").distinct().join(gone, ["layer", "year"], "left_semi"))
+    clear = encode_argb(np.zeros(tile_ops.PIXELS_PER_TILE, np.int32), tile_ops.TILE_SIZE, tile_ops.TILE_SIZE)
+    files = stored.join(F.broadcast(gone), ["layer", "year"], "left_semi").select("path", F.lit(clear).alias("png"))
+    write_binary_files(files, out).write.format("noop").mode("overwrite").save()
+    none = spark.createDataFrame([], TILE_TABLE_SCHEMA).drop("layer", "year")
+    for r in gone.toLocalIterator():  # configured layers times years
+        none.write.mode("overwrite").parquet(f"{out}/tiles/layer={r['layer']}/year={r['year']}")
+
+
+def _clear_unlisted(spark: SparkSession, out: str, layers: DataFrame, arrays: DataFrame) -> None:
+    """Clear the stored tiles of ``layers`` for years that ``arrays`` no longer has."""
+    stored = read_if_exists(spark, f"{out}/tiles")
+    if stored is not None:
+        offered = stored.select("layer", "year").distinct().join(layers.select("layer").distinct(), "layer", "left_semi")
+        _clear_tiles(spark, out, offered.join(arrays.select("layer", "year"), ["layer", "year"], "left_anti"))
+
+
+def _render_layer_grids(spark: SparkSession, grids: DataFrame, value: str, layer: str, scale, out: str, redo: bool = False, whole: bool = True) -> DataFrame:
+    """Render the pyramid of each grid as layer ``layer``; skip years whose tiles are up to date.
+
+    With ``whole``, ``grids`` holds all years of the layer, and tiles of others are cleared.
+    """
+    arrays = materialize(grid_ops.grid_arrays(grids, value).withColumns({"layer": F.lit(layer), "scale": scale_array(scale)}))
+    if whole:
+        _clear_unlisted(spark, out, spark.createDataFrame([(layer,)], "layer string"), arrays)
     return _write_tiles(spark, arrays, out, redo).select(*TILE_TABLE_KEYS, "path", "width", "height")
 
 
@@ -216,16 +257,26 @@ def deviation_tiles(
 
 
 def write_tiles(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Write every temperature tile as a PNG file, over those of earlier runs; one row per file written."""
-    tiles = temperature_tiles(spark, root, output, redo=True)
-    return tiles.select("year", "zoom", "x", "y", "path")
+    """Write every temperature tile as a PNG file, over those of earlier runs; one row per file written.
+
+    The list of files is kept as a new version in ``tile_files``: the files of
+    its greatest version are those that show something.
+    """
+    out = _out(spark, output)
+    tiles = temperature_tiles(spark, root, out, redo=True).select("year", "zoom", "x", "y", "path")
+    earlier = read_if_exists(spark, f"{out}/tile_files")
+    version = 1 if earlier is None else earlier.agg(F.max("version")).first()[0] + 1
+    tiles.write.parquet(f"{out}/tile_files/version={version}")
+    return spark.read.parquet(f"{out}/tile_files/version={version}")
 
 
 def render_layers(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Render every configured layer and year to PNGs, the tile table and a manifest."""
     out = _out(spark, output)
     grids = write_yearly_grids(spark, root, out)
-    manifest = _write_tiles(spark, layer_grid_arrays(spark, root, grids), out).select(
+    arrays = materialize(layer_grid_arrays(spark, root, grids))
+    _clear_unlisted(spark, out, read_table(spark, root, "layers"), arrays)
+    manifest = _write_tiles(spark, arrays, out).select(
         *TILE_TABLE_KEYS, "path", caption(F.col("layer"), F.col("year")).alias("caption")
     )
     manifest.write.mode("overwrite").parquet(f"{out}/manifest")
@@ -282,8 +333,8 @@ def refresh_year(spark: SparkSession, root: str, year: int = 2000, output: str |
     Only partition ``year`` of the means and grid tables and only that
     year's tile files and tile-table partition are rewritten; the readings
     scan is pruned to the year.  Rerunning gives the same stored state.  A
-    year without readings is left empty in all tables; its old tile files stay
-    on disk but are no longer listed.
+    year without readings is left empty in all tables, and clear images take the
+    place of its old tiles.
     """
     out = _out(spark, output)
     readings = read_readings(spark, root).where(F.col("year") == year)
@@ -291,12 +342,11 @@ def refresh_year(spark: SparkSession, root: str, year: int = 2000, output: str |
     this = spark.createDataFrame([(year,)], "year int")
     means = materialize(means)
     replace_years(means, f"{out}/means", this)
-    grid = materialize(grid_ops.make_grids(means.select("year", "lat", "lon", F.col("temp_c").alias("value"))))
+    grid = materialize(_with_source(grid_ops.make_grids(means.select("year", "lat", "lon", F.col("temp_c").alias("value"))), means))
     replace_years(grid, f"{out}/grids", this)
-    _render_layer_grids(spark, grid, "temp_c", "temperatures", TEMPERATURE_SCALE, out, redo=True)
-    if grid.isEmpty() and read_if_exists(spark, f"{out}/tiles") is not None:
-        none = spark.createDataFrame([], TILE_TABLE_SCHEMA).drop("layer", "year")
-        none.write.mode("overwrite").parquet(f"{out}/tiles/layer=temperatures/year={year}")
+    _render_layer_grids(spark, grid, "temp_c", "temperatures", TEMPERATURE_SCALE, out, redo=True, whole=False)
+    if grid.isEmpty():
+        _clear_tiles(spark, out, spark.createDataFrame([("temperatures", year)], "layer string, year int"))
     return grid.select("year", "grid_lat", "grid_lon", "temp_c")
 
 

@@ -40,7 +40,7 @@ def color_brackets(spark: SparkSession, root: str) -> DataFrame:
 
 COLOR_BRACKETS_SQL = f"""
 WITH {JOINED_READINGS_CTE},
-v AS (SELECT year, lat, lon, avg(temp_c) AS value FROM joined GROUP BY 1, 2, 3),
+v AS (SELECT year, lat, lon, favg(temp_c) AS value FROM joined GROUP BY 1, 2, 3),
 p AS (SELECT DISTINCT palette FROM palettes)
 SELECT v.year, v.lat, v.lon, p.palette,
   (SELECT s.stop_no FROM palettes s WHERE s.palette = p.palette AND s.threshold <= v.value
@@ -59,7 +59,7 @@ def color_ramp(spark: SparkSession, root: str) -> DataFrame:
 
 COLOR_RAMP_SQL = f"""
 WITH {JOINED_READINGS_CTE},
-v AS (SELECT year, lat, lon, avg(temp_c) AS value FROM joined GROUP BY 1, 2, 3),
+v AS (SELECT year, lat, lon, favg(temp_c) AS value FROM joined GROUP BY 1, 2, 3),
 p AS (SELECT DISTINCT palette FROM palettes),
 b AS (
   SELECT v.*, p.palette,
@@ -237,7 +237,7 @@ def layer_grid_arrays(spark: SparkSession, root: str, grids: DataFrame | None =
     )
     baselines = layers.where(F.col("kind") == "deviation").select("base_from", "base_to").distinct()
     in_base = g.join(F.broadcast(baselines), F.col("year").between(F.col("base_from"), F.col("base_to")))
-    normal = in_base.groupBy("base_from", "base_to", "grid_lat", "grid_lon").agg(F.avg("temp_c").alias("normal"))
+    normal = grid_ops.mean_grid(in_base, ["base_from", "base_to"]).select("base_from", "base_to", "grid_lat", "grid_lon", F.col("temp_c").alias("normal"))
     deviation = (
         ly.where(F.col("kind") == "deviation")
         .join(g, "year")

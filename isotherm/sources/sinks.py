@@ -33,9 +33,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -
 def replace_years(df: DataFrame, path: str, years: DataFrame) -> None:
     """Replace every year of ``years`` in the table at ``path`` by its rows in ``df``, also by none."""
     write_partitioned(df, path, ["year"])
-    empty = years.select("year").distinct().join(df.select("year").distinct(), "year", "left_anti")
-    for row in empty.toLocalIterator():
-        df.drop("year").limit(0).write.mode("overwrite").parquet(f"{path}/year={row['year']}")
+    clear_years(df, path, years.select("year").distinct().join(df.select("year").distinct(), "year", "left_anti"))
+
+
+def clear_years(like: DataFrame, path: str, years: DataFrame) -> None:
+    """Leave no rows for ``years`` in the table at ``path``, which has the columns of ``like``."""
+    for row in years.toLocalIterator():
+        like.drop("year").limit(0).write.mode("overwrite").parquet(f"{path}/year={row['year']}")
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

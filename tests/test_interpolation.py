@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from isotherm.operators.interpolate import idw, nearest_locations, snap_samples
+from isotherm.operators import interpolate
+from isotherm.operators.interpolate import distances_to_locations, idw, nearest_locations, snap_samples
 from isotherm.operators.observations import yearly_location_means
 from isotherm.plans.jobs import grids_from_csv
 from isotherm.sources.tables import read_readings_csv, read_stations_csv
@@ -113,3 +114,31 @@ def test_raw_files_become_grids(spark, tmp_path):
     assert [tuple(r) for r in grids.groupBy("year", F.round("temp_c", 9)).count().collect()] == [(1999, 15.0, 64800)]
     assert [(r.lat, r.lon, r.year) for r in spark.read.parquet(f"{out}/means").collect()] == [(10.0, 20.0, 1999)]
     assert sorted(r.temp for r in spark.read.parquet(f"{out}/quarantine/readings").collect()) == ["*", "99.0"]
+
+
+def test_blocks_of_samples_equal_a_broadcast(spark, monkeypatch):
+    """With a broadcast limit of ten rows, pairs are made in many blocks and their sums added up."""
+    rng = np.random.default_rng(8)
+    draw = lambda n: [(i, 2000 + i % 3, float(a), float(b), float(v)) for i, (a, b, v) in enumerate(zip(rng.uniform(-90, 90, n), rng.uniform(-180, 180, n), rng.normal(10, 9, n)))]
+    rows = draw(120)
+    near = [(120, 2000, rows[0][2] + 0.001, rows[0][3], 5.0), (121, 2000, rows[0][2] + 0.002, rows[0][3], 6.0)]
+    samples = spark.createDataFrame(rows + near, "i int, year int, lat double, lon double, value double")
+    targets = spark.createDataFrame([r[:4] for r in draw(90)] + [(90, 2000, *rows[0][2:4])], "site int, year int, lat double, lon double")
+
+    def results():
+        free = idw(targets.drop("year"), samples, ["site"])
+        matched = idw(targets, samples, ["site", "year"], match_cols=["year"], power=2.0)
+        pairs = distances_to_locations(targets, samples, ["site"])
+        return [sorted(map(tuple, df.collect())) for df in (free, matched, pairs)]
+
+    expected = results()
+    monkeypatch.setattr(interpolate, "TARGET_BLOCK_ROWS", 9)
+    monkeypatch.setattr(interpolate, "SAMPLE_BLOCK_ROWS", 13)
+    spark.conf.set("isotherm.broadcast.maxRows", "10")
+    try:
+        got = results()
+    finally:
+        spark.conf.unset("isotherm.broadcast.maxRows")
+    assert [len(x) for x in got] == [3 * 91, 91, 91 * 122]
+    for a, b in zip(got, expected):
+        assert np.allclose(np.array(a, float), np.array(b, float), rtol=1e-12)

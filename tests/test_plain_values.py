@@ -110,3 +110,38 @@ def test_tile_callback_gets_the_years_samples(spark, root):
     for zoom in (0, 3):
         got = tiles.where(F.col("zoom") == zoom).groupBy("year").agg(F.sum("samples")).collect()
         assert {tuple(r) for r in got} == set(counts)
+
+
+def test_layer_pixels(spark, root):
+    """A few pixels of every layer and a few years, from the stored grids and palettes by plain Python."""
+    con = duck(root)
+    stops: dict = {}
+    for palette, *stop in con.execute("SELECT palette, threshold, red, green, blue FROM palettes ORDER BY palette, threshold, stop_no").fetchall():
+        kept = stops.setdefault(palette, [])
+        if not kept or kept[-1][0] < stop[0]:
+            kept.append(stop)
+    grids: dict = {}
+    for r in grid_queries.yearly_grids(spark, root).collect():
+        grids.setdefault(r.year, np.empty((180, 360)))[90 - r.grid_lat, r.grid_lon + 180] = r.temp_c
+    spots = [(0, 0, 0, 3, 200), (2, 3, 1, 255, 0), (3, 5, 6, 77, 130)]
+    wanted = spark.createDataFrame(spots, "zoom int, x int, y int, px int, py int")
+    rows = map_queries.layer_tile_pixels(spark, root).join(F.broadcast(wanted), wanted.columns, "left_semi").collect()
+    got = {(r.layer, r.year, r.zoom, r.x, r.y, r.px, r.py): (r.red, r.green, r.blue) for r in rows}
+    expected = {}
+    for layer, palette, kind, first, last, low, high in con.execute("SELECT layer, palette, kind, min_year, max_year, base_from, base_to FROM layers").fetchall():
+        base = [g for y, g in grids.items() if kind == "deviation" and low <= y <= high]
+        for year in [y for y in grids if first <= y <= last and (base or kind == "absolute")]:
+            field = grids[year] - (np.mean(base, axis=0) if base else 0)
+            for zoom, x, y, px, py in spots:
+                side = 2 ** (zoom + 8)
+                lon = (256 * x + px) / side * 360 - 180
+                lat = math.degrees(math.atan(math.sinh(math.pi * (1 - 2 * (256 * y + py) / side))))
+                at = lambda a, b: field[90 - a, (b + 180) % 360]
+                north, south, west, east = math.ceil(lat), math.floor(lat), math.floor(lon), math.ceil(lon)
+                top, bottom = (at(a, west) + (lon - west) * (at(a, east) - at(a, west)) for a in (north, south))
+                value = top + (north - lat) * (bottom - top)
+                threshold, *channels = np.array(stops.get(palette, [[0, 0, 0, 0]]), float).T
+                expected[layer, year, zoom, x, y, px, py] = [math.floor(np.interp(value, threshold, c) + 0.5) for c in channels]
+    assert got.keys() == expected.keys() and {k[0] for k in got} >= {"surface_mean", "surface_anomaly", "retired_view"}
+    off = np.abs(np.array([got[k] for k in expected]) - np.array(list(expected.values())))
+    assert off.max() <= 1 and off.mean() < 0.01

@@ -13,6 +13,7 @@ from isotherm.functions.parse import utc_date, utc_hour
 from isotherm.operators import grids as grid_ops
 from isotherm.operators import tiles as tile_ops
 from isotherm.plans import jobs
+from isotherm.plans.grid_queries import grid_normals
 from isotherm.plans.map_queries import layer_tile_pixels
 from isotherm.sources.png import decode_rgba
 from isotherm.sources.sinks import file_writer
@@ -152,3 +153,52 @@ def test_requested_tiles_below_the_pyramid(spark, small, tmp_path):
         with open(f"{out}/{r.path}", "rb") as file:
             image = decode_rgba(file.read())[2].reshape(-1, 4)
         assert np.allclose(image.mean(axis=0)[:3], [r.red, r.green, r.blue])
+
+
+def test_grids_follow_changed_readings(spark, small, tmp_path):
+    """After a delivery that changes one year and lacks another, both are up to date and the third is left alone."""
+    out = f"{tmp_path}/out"
+    root = small([1998, 1999, 2000])
+    before = {(r.year, r.grid_lat, r.grid_lon): r.temp_c for r in jobs.write_yearly_grids(spark, root, out).collect()}
+    jobs.temperature_tiles(spark, root, out)
+    kept = {f: os.stat(f"{out}/grids/year=1998/{f}").st_mtime_ns for f in os.listdir(f"{out}/grids/year=1998")}
+    tile = tmp_path / "out/target/temperatures/1998/0/0-0.png"
+    written = tile.stat().st_mtime_ns
+    later = small([1998, 1999], "later")
+    warmer = F.when((F.col("year") == 1999) & F.col("temp").rlike("^[0-9.]+$"), (F.col("temp").cast("double") + 18).cast("string")).otherwise(F.col("temp"))
+    spark.read.parquet(f"{root}/readings.parquet").where("year < 2000").withColumn("temp", warmer).coalesce(1).write.mode("overwrite").parquet(f"{later}/readings.parquet")
+    tiles = jobs.temperature_tiles(spark, later, out)
+    after = {(r.year, r.grid_lat, r.grid_lon): r.temp_c for r in spark.read.parquet(f"{out}/grids").collect()}
+    assert {k[0] for k in after} == {1998, 1999} and all(after[k] == before[k] for k in after if k[0] == 1998)
+    assert all(after[k] > before[k] + 5 for k in after if k[0] == 1999)
+    assert {f: os.stat(f"{out}/grids/year=1998/{f}").st_mtime_ns for f in os.listdir(f"{out}/grids/year=1998")} == kept
+    assert tile.stat().st_mtime_ns == written and {r.year for r in tiles.select("year").distinct().collect()} == {1998, 1999}
+    gone = decode_rgba((tmp_path / "out/target/temperatures/2000/3/5-2.png").read_bytes())
+    assert gone[:2] == (256, 256) and not gone[2].any()
+
+
+def test_other_file_splits_leave_finished_tiles_alone(spark, small, tmp_path):
+    """A restart with readings in other files, and another number of tasks, gives equal bits."""
+    years, out = list(range(1975, 1990)), f"{tmp_path}/out"
+    root, split = small(years), small(years, "split")
+    spark.read.parquet(f"{root}/readings.parquet").orderBy(F.rand(3)).repartition(7).write.mode("overwrite").parquet(f"{split}/readings.parquet")
+    jobs.deviation_tiles(spark, root, 1975, 1989, out)
+    files = sorted(os.path.join(d, f) for d, _, fs in os.walk(f"{out}/target") for f in fs if f.endswith(".png"))
+    times = [os.stat(f).st_mtime_ns for f in files]
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "5")
+        assert jobs.deviation_tiles(spark, split, 1975, 1989, out).count() == len(files) == 15 * 85
+        again = grid_normals(spark, split).exceptAll(spark.read.parquet(f"{out}/normals/1975-1989"))
+        assert again.isEmpty()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    assert [os.stat(f).st_mtime_ns for f in files] == times
+
+
+def test_file_lists_are_kept_by_version(spark, small, tmp_path):
+    out = f"{tmp_path}/out"
+    assert jobs.write_tiles(spark, small([1999, 2000]), out).count() == 170
+    assert jobs.write_tiles(spark, small([2000], "later"), out).count() == 85
+    lists = spark.read.parquet(f"{out}/tile_files")
+    assert {tuple(r) for r in lists.groupBy("version", "year").count().collect()} == {(1, 1999, 85), (1, 2000, 85), (2, 2000, 85)}
