@@ -91,6 +91,10 @@ def assert_same(got: pd.DataFrame, expected: pd.DataFrame) -> None:
             a = pd.to_numeric(got[c]).to_numpy(float)
             b = pd.to_numeric(expected[c]).to_numpy(float)
             assert np.allclose(a, b, rtol=1e-7, atol=1e-7, equal_nan=True), c
+        elif c in ("red", "green", "blue"):
+            # A blend that lies on a half goes either way with the last digit of the mean.
+            off = np.abs(got[c].to_numpy() - expected[c].to_numpy())
+            assert off.max() <= 1 and (off > 0).mean() < 0.001, c
         else:
             a = got[c].astype(str).to_numpy()
             b = expected[c].astype(str).to_numpy()
