@@ -12,6 +12,7 @@ import base64
 import gzip
 import hashlib
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,16 +23,27 @@ from pyspark.sql import functions as F
 LEAST_SHARED_BYTES = 1000
 RECORDS_PER_FILE = 2000
 RECORD_END = "\r\n\r\n"
+EMPTY_MEMBER = gzip.compress(b"", mtime=0).decode("latin-1")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The names of the fields by which both ARC versions are read.
 URL, ADDRESS, DATE, KIND, LENGTH = "URL", "IP-address", "Archive-date", "Content-type", "Archive-length"
 
 
 def arc_records(name: str, data: bytes) -> Iterator[dict]:
-    """The records of one ARC file, in order; one cut off at the end of the file has what is left."""
+    """The records of one ARC file, plain or compressed by gzip, in order.
+
+    Of a file that is cut off, the last record has what is left of it, and is
+    left out when its header line is incomplete.
+    """
+    data = unpacked(data)
     line, at = _line(data, 0)
+    if not line:
+        return
     length = int(line.rsplit(b" ", 1)[1])
-    fields = data[at : at + length].split(b"\n")[1].decode("latin-1").split(" ")
+    about = data[at : at + length].split(b"\n")
+    if len(about) < 3:
+        return
+    fields = about[1].decode("latin-1").rstrip("\r").split(" ")
     at += length
     while at < len(data):
         if data[at : at + 1] in (b"\n", b"\r"):
@@ -39,6 +51,8 @@ def arc_records(name: str, data: bytes) -> Iterator[dict]:
             continue
         start = at
         line, at = _line(data, at)
+        if not line:
+            return
         values = dict(zip(fields, line.decode("utf-8", "replace").rsplit(" ", len(fields) - 1)))
         body = data[at : at + int(values[LENGTH])]
         at += len(body)
@@ -57,20 +71,35 @@ def arc_records(name: str, data: bytes) -> Iterator[dict]:
 
 
 def _line(data: bytes, at: int) -> tuple[bytes, int]:
-    end = data.index(b"\n", at)
-    return data[at:end].rstrip(b"\r"), end + 1
+    """The line that starts at ``at``, and where the next one does; empty when its end is missing."""
+    end = data.find(b"\n", at)
+    return (data[at:end].rstrip(b"\r"), end + 1) if end >= 0 else (b"", len(data))
+
+
+def members(data: bytes) -> Iterator[bytes]:
+    """What each gzip member of a file holds; of a member that is cut off, what is left."""
+    at = memoryview(data)
+    while len(at):
+        reader = zlib.decompressobj(wbits=31)
+        yield reader.decompress(at) + reader.flush()
+        at = at[len(at) - len(reader.unused_data) :]
+
+
+def unpacked(data: bytes) -> bytes:
+    return b"".join(members(data)) if data[:2] == b"\x1f\x8b" else bytes(data)
 
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers and the block of every record of a WARC file."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8").split("\r\n")[1:]
-        headers = dict(line.split(": ", 1) for line in lines)
-        size = int(headers["Content-Length"])
-        yield headers, data[end + 4 : end + 4 + size]
-        at = end + 4 + size + len(RECORD_END)
+    """The headers and the block of every record of a WARC file, of which each gzip member holds whole ones."""
+    for part in members(data) if data[:2] == b"\x1f\x8b" else [data]:
+        at = 0
+        while at < len(part):
+            end = part.index(b"\r\n\r\n", at)
+            lines = part[at:end].decode("utf-8").split("\r\n")[1:]
+            headers = dict(line.split(": ", 1) for line in lines)
+            size = int(headers["Content-Length"])
+            yield headers, part[end + 4 : end + 4 + size]
+            at = end + 4 + size + len(RECORD_END)
 
 
 _ARC_SCHEMA = "record_id string, url string, address string, date string, kind string, http binary, payload binary, digest string"
@@ -105,17 +134,21 @@ def read_arc(archives: DataFrame) -> DataFrame:
 
 
 def write_warc(records: DataFrame, folder: str, prefer: str = "date") -> None:
-    """Write ``records`` of ``read_arc`` as WARC files, each compressed by gzip, to the new folder ``folder``.
+    """Write ``records`` of ``read_arc`` as WARC files to the new folder ``folder``, each record a gzip member of its own.
 
     Of records with equal payloads of LEAST_SHARED_BYTES or more, the one with
     the greatest ``prefer`` column (then record id) is a response and holds the
     payload; the others are revisits of it and keep only their HTTP headers.
     Spark writes the files itself, so any file system that it knows will do.
+    Between records stands an empty member, which readers of gzip skip.
     """
     size = F.length("payload")
     large = records.where(size >= LEAST_SHARED_BYTES)
     shared = large.groupBy("digest").agg(F.max(F.struct(F.col(prefer).alias("rank"), "record_id", "url", "date")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    df = records.join(shared.select("digest", "first"), "digest", "left")
+    # Smaller payloads refer to nothing; a very common one would only make the join uneven.
+    joined = large.join(shared.select("digest", "first"), "digest", "left")
+    small = records.where((size < LEAST_SHARED_BYTES) | size.isNull())
+    df = joined.unionByName(small.withColumn("first", F.lit(None).cast(joined.schema["first"].dataType)))
     revisit = F.col("first").isNotNull() & (size >= LEAST_SHARED_BYTES) & (F.col("first.record_id") != F.col("record_id"))
     df = df.withColumn("revisit", F.coalesce(revisit, F.lit(False)))
     block = F.when(F.col("revisit"), F.col("http")).otherwise(F.concat("http", "payload"))
@@ -135,9 +168,17 @@ def write_warc(records: DataFrame, folder: str, prefer: str = "date") -> None:
         line("WARC-Payload-Digest", F.col("digest")), F.when(F.col("revisit"), original).otherwise(""), line("Content-Type", kind),
         line("Content-Length", F.length("block").cast("string")), F.lit("\r\n"),
     )
-    # The text writer passes bytes through unchanged and ends each row as WARC ends a record.
-    value = F.concat(F.encode(head, "UTF-8"), F.col("block")).cast("string").alias("value")
-    df.select(value).write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(folder)
+    packed = df.select(F.encode(head, "UTF-8").alias("head"), "block").mapInArrow(_compressed, "value binary")
+    # The text writer passes bytes through unchanged and puts the separator behind each.
+    rows = packed.select(F.col("value").cast("string").alias("value"))
+    rows.write.options(lineSep=EMPTY_MEMBER, encoding="ISO-8859-1", maxRecordsPerFile=RECORDS_PER_FILE).text(folder)
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    end = RECORD_END.encode()
+    for batch in batches:
+        rows = zip(batch.column("head"), batch.column("block"))
+        yield pa.RecordBatch.from_arrays([pa.array([gzip.compress(h.as_py() + (b.as_py() or b"") + end, 6, mtime=0) for h, b in rows], pa.binary())], ["value"])
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +204,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (gzip.decompress(c.as_py()) for b in batches for c in b.column("content"))
+        files = (c.as_py() for b in batches for c in b.column("content"))
         yield from _batches((row(*r) for data in files for r in warc_records(data)), _arrow(_WARC_SCHEMA))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)

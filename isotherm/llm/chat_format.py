@@ -28,22 +28,31 @@ def unescaped(text: Column) -> Column:
 def reply_paths(messages: DataFrame) -> DataFrame:
     """Rows (leaf, message_id, distance) for every message on the way from a leaf to its root.
 
-    ``messages`` has message_id (unique) and parent_id.  Each round joins the
-    table of ancestors with itself and so doubles the distance it spans.  A
-    message whose parent is missing is a root.  Messages whose parents form a
-    circle have no root and are on no path.
+    ``messages`` has message_id (unique) and parent_id.  A message whose
+    parent is missing is a root.  Messages whose parents form a circle, and all
+    that reply to them, have no root and are on no path.
+
+    Each round joins the table of ancestors with itself and so doubles the
+    distance it spans, until no message has an ancestor that far up.  Where a
+    round loses no message, those that remain climb for ever: they hang on a
+    circle.  So the rounds grow with the logarithm of the longest conversation.
     """
     ids = messages.select(F.col("message_id").alias("up"))
     jump = messages.select("message_id", F.col("parent_id").alias("up")).join(ids, "up", "left_semi").select("message_id", "up")
-    jump = stored(jump, "parents")
-    leaves = messages.select("message_id").join(jump.select(F.col("up").alias("message_id")), "message_id", "left_anti")
+    jumps = [stored(jump, "parents")]
+    left, before = jumps[0].count(), -1
+    while left and left != before:
+        jump = jumps[-1]
+        further = jump.join(jump.select(F.col("message_id").alias("up"), F.col("up").alias("next")), "up").select("message_id", F.col("next").alias("up"))
+        jumps.append(stored(further, "ancestors"))
+        left, before = jumps[-1].count(), left
+    endless = jumps.pop()
+    leaves = messages.select("message_id").join(jumps[0].select(F.col("up").alias("message_id")) if jumps else endless, "message_id", "left_anti")
+    leaves = leaves.join(endless.select("message_id"), "message_id", "left_anti")
     paths = leaves.select(F.col("message_id").alias("leaf"), "message_id", F.lit(0).cast("long").alias("distance"))
-    step, total = 1, messages.count()
-    while step <= total and not jump.isEmpty():
-        further = paths.join(jump, "message_id").select("leaf", F.col("up").alias("message_id"), (F.col("distance") + step).alias("distance"))
+    for turn, jump in enumerate(jumps):
+        further = paths.join(jump, "message_id").select("leaf", F.col("up").alias("message_id"), (F.col("distance") + 2**turn).alias("distance"))
         paths = stored(paths.unionByName(further), "paths")
-        jump = stored(jump.join(jump.select(F.col("message_id").alias("up"), F.col("up").alias("next")), "up").select("message_id", F.col("next").alias("up")), "ancestors")
-        step *= 2
     return paths
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from isotherm.llm.columns import set_aside
 from isotherm.llm.storage import stored
 from isotherm.llm.words import ALPHANUMERIC, chunks, scan, sequences
 
@@ -100,8 +101,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10)
     shorter.  n_hit counts the document's words inside any occurrence of a
     window; items is the sorted array of items with an occurring window.  Null
     and blank texts have no words and no hits, an item without words is never
-    found, and repeated items or documents each count for themselves.
+    found, and repeated items or documents each count for themselves.  Columns of
+    ``docs`` with the names of the new ones are replaced.
     """
+    docs, restore = set_aside(docs, ["text"], ["n_words", "n_hit", "items"])
     kind = benchmark.schema["item_id"].dataType.simpleString()
     windows = benchmark.select("item_id", "text").mapInArrow(_item_windows(window_words), f"item_id {kind}, words array<long>, width int, tokens array<long>")
     windows = stored(windows.distinct(), "item-windows")
@@ -132,4 +135,4 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10)
     named = found.select("_place", "window").distinct().join(windows.select("item_id", F.col("words").alias("window")).distinct(), "window")
     items = named.select("_place", "item_id").distinct().groupBy("_place").agg(F.sort_array(F.collect_list("item_id")).alias("items"))
     out = read.drop("stretches").join(covered.join(items, "_place"), "_place", "left").drop("_place")
-    return out.withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)), "items": F.coalesce("items", F.array().cast(f"array<{kind}>"))})
+    return restore(out.withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)), "items": F.coalesce("items", F.array().cast(f"array<{kind}>"))}))

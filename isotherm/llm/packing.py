@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.llm.columns import set_aside
 from isotherm.llm.storage import stored
 from isotherm.llm.words import _LOWER, SPACED, _runs, chunks, fingerprints, text_bytes
 
@@ -108,10 +109,13 @@ def pack(docs: DataFrame, vocabulary_dir: str | None = None, length: int = 2048,
     length of the piece in its document, ids (little-endian unsigned 32-bit),
     doc_tokens, sequence_id and offset in the sequence.  Every document ends
     with ``end_id``; null and blank texts consist of it alone.  All sequences
-    are full but the last.  ``vocabulary_dir`` holds the vocabulary file and
+    are full but the last.  Columns of ``docs`` with the names of the new ones
+    are replaced.  ``vocabulary_dir`` holds the vocabulary file and
     defaults to the environment variable TOKENIZER_DIR.
     """
     path = os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    made = ["start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+    docs, restore = set_aside(docs, ["text"], made)
     columns = [c for c in docs.columns if c != "text"]
     schema = docs.drop("text").schema.add("ids", "binary").add("doc_tokens", "long").add("task", "long").add("ahead", "long")
     tokens = stored(docs.mapInArrow(_tokenized(path, end_id), schema), "tokens")
@@ -126,4 +130,4 @@ def pack(docs: DataFrame, vocabulary_dir: str | None = None, length: int = 2048,
     end = F.least(F.col("doc_tokens"), (F.col("sequence_id") + 1) * length - F.col("at"))
     pieces = pieces.withColumns({"start": begin, "length": end - begin, "offset": (F.col("at") + begin) % length})
     ids = F.expr("substring(ids, cast(start * 4 + 1 as int), cast(length * 4 as int))")
-    return pieces.select(*columns, "start", "length", ids.alias("ids"), "doc_tokens", "sequence_id", "offset")
+    return restore(pieces.withColumn("ids", ids))

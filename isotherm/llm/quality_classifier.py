@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.llm.columns import set_aside
 from isotherm.llm.storage import stored
 from isotherm.llm.words import chunks, scan, text_bytes
 
@@ -115,10 +116,14 @@ def classified(docs: DataFrame, model: Classifier, host: str = "source", part: s
     """``docs`` without text, with p_text, p_host, p_part, p_good and kept.
 
     p_text is the classifier's own verdict; p_host and p_part are the shrunk
-    rates of good documents on the host and on its part; p_good combines them,
+    rates of good ones among the other documents of the host and of its part;
+    p_good combines them,
     and a document is kept from one half on.  Null hosts and parts are sites
-    of their own.  Empty texts have no evidence and follow their site.
+    of their own.  Empty texts have no evidence and follow their site.  Columns
+    of ``docs`` with the names of the new ones are replaced.
     """
+    made = ["p_text", "p_host", "p_part", "p_good", "kept"]
+    docs, restore = set_aside(docs, ["text", host, part], made)
     df = docs.mapInArrow(_scored(model.weight), docs.drop("text").schema.add("score", "double"))
     odds = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), F.col("score") * model.slope + model.offset))
     df = stored(df.withColumn("p_text", 1 / (1 + F.exp(-odds))), "scores")
@@ -128,19 +133,21 @@ def classified(docs: DataFrame, model: Classifier, host: str = "source", part: s
     hosts = parts.groupBy("_host").agg(*(F.sum(c).alias(c) for c in ("n", "good", "squares")))
     total = hosts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     mean = (total["good"] or 0.0) / max(total["n"] or 0, 1)
-    upper = hosts.withColumn("p_host", _shrunk(F.lit(mean), _weight(hosts)))
-    lower = parts.join(upper.select(F.col("_host").alias("_of"), "p_host"), F.col("_host").eqNullSafe(F.col("_of"))).drop("_of")
-    lower = lower.withColumn("p_part", _shrunk(F.col("p_host"), _weight(parts))).select("_host", "_part", "p_host", "p_part")
+    upper = hosts.select(F.col("_host").alias("_of"), F.col("n").alias("_host_n"), F.col("good").alias("_host_good"))
+    sites = parts.join(upper, F.col("_host").eqNullSafe(F.col("_of"))).select("_host", "_part", F.col("n").alias("_n"), F.col("good").alias("_good"), "_host_n", "_host_good")
 
-    df = df.join(lower, F.col(host).eqNullSafe(F.col("_host")) & F.col(part).eqNullSafe(F.col("_part")), "left").drop("_host", "_part")
+    df = df.join(sites, F.col(host).eqNullSafe(F.col("_host")) & F.col(part).eqNullSafe(F.col("_part")), "left")
+    df = df.withColumn("p_host", _shrunk_without("_host_good", "_host_n", F.lit(mean), _weight(hosts)))
+    df = df.withColumn("p_part", _shrunk_without("_good", "_n", F.col("p_host"), _weight(parts)))
     site = F.log(F.greatest(F.col("p_part"), F.lit(1e-6)) / F.greatest(1 - F.col("p_part"), F.lit(1e-6)))
     text = F.log(F.greatest(F.col("p_text"), F.lit(1e-12)) / F.greatest(1 - F.col("p_text"), F.lit(1e-12)))
     p_good = 1 / (1 + F.exp(-(text - model.prior + site)))
-    return df.withColumn("p_good", p_good).withColumn("kept", F.col("p_good") >= 0.5).drop("score")
+    return restore(df.withColumn("p_good", p_good).withColumn("kept", F.col("p_good") >= 0.5))
 
 
-def _shrunk(above: Column, weight: float) -> Column:
-    return (F.col("good") + above * weight) / (F.col("n") + weight)
+def _shrunk_without(good: str, n: str, above: Column, weight: float) -> Column:
+    """A site's rate without the document itself, whose text already speaks for it; shrunk toward the rate ``above``."""
+    return (F.greatest(F.col(good) - F.col("p_text"), F.lit(0.0)) + above * weight) / (F.col(n) - 1 + weight)
 
 
 def _weight(sites: DataFrame) -> float:

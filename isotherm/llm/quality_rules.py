@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.llm.columns import set_aside
+
 WINDOW_WORDS = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
@@ -97,13 +99,16 @@ def judged(measures: DataFrame, host: str = "source") -> DataFrame:
     """``measures`` with kept: whether a document passes its own rules and those of its host.
 
     A document goes when it fails the base rules, breaks a rule clearly, or
-    breaks one slightly that its host breaks at a rate of HOST_RATE or more.  ``measures`` is read twice,
-    so it should be a stored table.
+    breaks one slightly that its host breaks at a rate of HOST_RATE or more.
+    ``measures`` is read twice, so it should be a stored table.  Its other
+    columns stay as they are; one named kept is replaced.
     """
+    used = [host, "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "base_failed"]
+    measures, restore = set_aside(measures, used, ["kept"])
     rates = host_rates(measures, host)
     df = measures.join(rates, F.col(host).eqNullSafe(F.col("_host")), "left")
     broken = F.lit(False)
     for rule, sql in HOST_RULES.items():
         counts = F.expr(CLEAR_BREACHES[rule]) | (F.col(f"{rule}_rate") >= HOST_RATE)
         broken = broken | (F.expr(sql) & (F.col("n_words") > 0) & counts)
-    return df.withColumn("kept", ~F.col("base_failed") & ~broken).drop(*rates.columns)
+    return restore(df.withColumn("kept", ~F.col("base_failed") & ~broken))

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.llm.columns import set_aside
 from isotherm.llm.storage import stored
-from isotherm.llm.words import Words, chunks, joined, scan, sequences
+from isotherm.llm.words import Words, chunks, joined, scan, sequences, spaced_texts, text_bytes
 
 # Longest symbols, in words, that a round may still put together, and so twice that for its new ones.
 ROUND_SPANS = (1, 2)
@@ -147,30 +148,51 @@ def _cut(window: int):
             spans = batch.column("blocks").to_pylist()
             for low, high in chunks(batch.column("text")):
                 words = scan(batch.column("text").slice(low, high - low))
-                for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-                    edges = np.zeros(b - a + 1, np.int64)
+                edges = np.zeros(len(words.start) + 1, np.int64)
+                for i, first in enumerate(words.first[:-1]):
                     for s in spans[low + i] or ():
-                        edges[s["first"]] += 1
-                        edges[s["last"] + window] -= 1
-                    keep = np.flatnonzero(np.cumsum(edges[:-1]) == 0) + a
-                    text = b" ".join(words.data[x:y].tobytes() for x, y in zip(words.start[keep].tolist(), words.end[keep].tolist()))
-                    total.append(b - a)
-                    removed.append(b - a - len(keep))
-                    digest.append(hashlib.sha256(text).hexdigest())
-                    rest.append(text if len(keep) < b - a else None)
+                        edges[first + s["first"]] += 1
+                        edges[first + s["last"] + window] -= 1
+                keep = np.cumsum(edges[:-1]) == 0
+                data, bounds = spaced_texts(words, keep)
+                digest += [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(bounds[:-1], bounds[1:])]
+                rest += _without(words, keep, text_bytes(batch.column("text").slice(low, high - low))[1])
+                total.append(np.diff(words.first))
+                kept = np.concatenate([[0], np.cumsum(keep)])[words.first]
+                removed.append(total[-1] - np.diff(kept))
+            sums = [pa.array(np.concatenate([np.empty(0, np.int64), *x])) for x in (total, removed)]
             names = [*batch.schema.names[:-1], "n_words", "n_removed", "kept_sha256", "rest"]
-            new = [pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(digest, pa.string()), pa.array(rest, pa.binary()).cast(pa.string())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *sums, pa.array(digest, pa.string()), pa.array(rest, pa.string())], names)
 
     return run
 
 
+def _without(words: Words, keep: np.ndarray, offsets: np.ndarray) -> list[str | None]:
+    """Each text without the words that aren't kept and the white space behind them; None where nothing goes.
+
+    Behind the last word of a text, white space stays.
+    """
+    out: list[str | None] = [None] * (len(words.first) - 1)
+    for i in np.unique(words.text_of[~keep]).tolist():
+        a, b = words.first[i], words.first[i + 1]
+        own = keep[a:b]
+        change = np.flatnonzero(np.diff(own, prepend=True, append=True)) + a
+        parts, at = [], offsets[i]
+        for first, behind in zip(change[::2].tolist(), change[1::2].tolist()):
+            parts.append(words.data[at : words.start[first]])
+            at = words.start[behind] if behind < b else words.end[b - 1]
+        out[i] = np.concatenate([*parts, words.data[at : offsets[i + 1]]]).tobytes().decode()
+    return out
+
+
 def cut_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """Take out every word covered by ``window`` words that also start anywhere else in ``docs``.
 
     Returns all columns of ``docs`` (doc_id and text among them) and n_words,
     n_removed, kept_sha256 (of the kept words joined by spaces) and rest: the
-    kept words joined by spaces, or null where nothing was removed.  Windows
+    text without the repeated passages, with all other white space and line
+    breaks as they were, or null where nothing was removed.  Other columns of
+    these names are replaced.  Windows
     are judged on the input, so all copies of a passage go.  Null, blank and
     shorter texts lose nothing; repeated rows are copies of each other.
 
@@ -182,12 +204,15 @@ def cut_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     if window < SHORTEST_WINDOW:
         raise ValueError(f"a window needs {SHORTEST_WINDOW} words or more")
+    made = ["n_words", "n_removed", "kept_sha256", "rest"]
+    docs, restore = set_aside(docs, ["doc_id", "text"], made)
     docs = docs.withColumn("text_key", F.xxhash64("text"))
     keyed = docs.select("doc_id", "text_key", "text")
     place = "doc_id long, text_key long, "
     blocks = stored(keyed.mapInArrow(_blocks(window), place + "near long, whole long, first int, last int"), "blocks")
     shared = blocks.groupBy("near").agg(F.count("*").alias("times")).where("times > 1").select("near")
-    blocks = stored(blocks.join(shared, "near"), "shared-blocks")
+    # Stored first, so that Spark knows its size and splits a passage that very many texts share over tasks.
+    blocks = stored(blocks.join(stored(shared, "shared-keys"), "near"), "shared-blocks")
 
     kinds = blocks.groupBy("near", "whole").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "text_key", "first", "last")).alias("one"))
     kinds = stored(kinds, "kinds")
@@ -209,4 +234,4 @@ def cut_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     columns = docs.drop("text_key").columns
     marked = beside(docs, copies.unionByName(found), "left").select(*columns, "blocks")
     schema = marked.drop("blocks").schema.add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string").add("rest", "string")
-    return marked.mapInArrow(_cut(window), schema)
+    return restore(marked.mapInArrow(_cut(window), schema))

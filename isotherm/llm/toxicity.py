@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.llm.quality_classifier import SCORE_STEP, fitted
+from isotherm.llm.columns import set_aside
 from isotherm.llm.words import ALPHANUMERIC, chunks, scan
 
 MOST_WORDS = 1 << 14
@@ -68,10 +69,10 @@ def _summed(key: np.ndarray, weight: np.ndarray, column: str):
     return run
 
 
-def train(labelled: DataFrame) -> ToxicWords:
+def train(labelled: DataFrame, most_words: int = MOST_WORDS) -> ToxicWords:
     """Learn from all rows (text, toxic: boolean) of ``labelled`` which words speak for a toxic text.
 
-    Only MOST_WORDS words and counts of scores reach the driver.  Rows without
+    Only the ``most_words`` with the strongest evidence and counts of scores reach the driver.  Rows without
     a label are left out.
     """
     labelled = labelled.select("text", "toxic").where("toxic is not null")
@@ -85,7 +86,7 @@ def train(labelled: DataFrame) -> ToxicWords:
 
     evidence = 2 * (part(F.col("a"), both * bad / (bad + other)) + part(F.col("b"), both * other / (bad + other)))
     words = words.withColumns({"evidence": evidence, "weight": F.log((F.col("a") + 0.5) / bad) - F.log((F.col("b") + 0.5) / other)})
-    found = words.where((F.col("weight") > 0) & (F.col("evidence") >= LEAST_EVIDENCE)).orderBy(F.desc("evidence"), "word").limit(MOST_WORDS).collect()
+    found = words.where((F.col("weight") > 0) & (F.col("evidence") >= LEAST_EVIDENCE)).orderBy(F.desc("evidence"), "word").limit(most_words).collect()
     key, weight = np.array([r["word"] for r in found], np.int64).view(np.uint64), np.array([r["weight"] for r in found], float)
     order = np.argsort(key)
     key, weight = key[order], weight[order]
@@ -97,7 +98,11 @@ def train(labelled: DataFrame) -> ToxicWords:
 
 
 def judged(docs: DataFrame, model: ToxicWords) -> DataFrame:
-    """``docs`` with p_toxic, how likely a text is toxic, and toxic: whether that is one half or more."""
+    """``docs`` with p_toxic, how likely a text is toxic, and toxic: whether that is one half or more.
+
+    Columns of these names are replaced.  Null and empty texts hold no toxic word.
+    """
+    docs, restore = set_aside(docs, ["text"], ["p_toxic", "toxic"])
     df = docs.mapInArrow(_summed(model.key, model.weight, "p_toxic"), docs.select("*", F.lit(0.0).alias("p_toxic")).schema)
     odds = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), F.col("p_toxic") * model.slope + model.offset))
-    return df.withColumn("p_toxic", 1 / (1 + F.exp(-odds))).withColumn("toxic", F.col("p_toxic") >= 0.5)
+    return restore(df.withColumn("p_toxic", 1 / (1 + F.exp(-odds))).withColumn("toxic", F.col("p_toxic") >= 0.5))

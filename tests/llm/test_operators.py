@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 import zlib
@@ -235,7 +236,7 @@ def test_archives(spark, tmp_path):
             body = b"HTTP/1.0 200 OK\r\nContent-Length: %d\r\n\r\n" % len(p) + p
             more = b" 200 - - 0 f" if version == 2 else b""
             out += b"http://h/%d 192.0.2.1 2020010100000%d text/html%s %d\n" % (i, i, more, len(body)) + body + b"\n"
-        files.append((f"v{version}", bytearray(out)))
+        files.append((f"v{version}", bytearray(gzip.compress(out[:500]) + gzip.compress(out[500:]) if version == 2 else out)))
     records = archives.read_arc(spark.createDataFrame(files, "name string, content binary"))
     archives.write_warc(records, str(tmp_path / "warc"))
     got = archives.read_warc(spark, str(tmp_path / "warc")).collect()
@@ -246,6 +247,113 @@ def test_archives(spark, tmp_path):
     assert {r.refers_to for r in got if r.record_type == "revisit"} == {first.record_id} and first.date == "2020-01-01T00:00:05Z"
 
 
+def test_archives_that_are_cut_off():
+    about = b"1 0 test\nURL IP-address Archive-date Content-type Archive-length\n\n"
+    whole = b"filedesc://a 0.0.0.0 20200101000000 text/plain %d\n" % len(about) + about + b"http://h/1 192.0.2.1 20200101 text/html 5\nfirst\nhttp://h/2 192.0.2.1 20200101 text/html 6\nsecond\n"
+    for end in range(len(whole) + 1):
+        found = [r["payload"] for r in archives.arc_records("a", whole[:end])]
+        assert found in ([], [b"first"[: len(f)] for f in found[:1]], [b"first", b"second"[: len(found[-1])]] if found else [])
+    packed = gzip.compress(whole)
+    assert [r["payload"] for r in archives.arc_records("a", packed)] == [b"first", b"second"]
+    assert len(list(archives.arc_records("a", packed[:-12]))) <= 2 and not list(archives.arc_records("a", b""))
+
+
+def test_each_record_is_a_gzip_member(spark, tmp_path):
+    """Many equal small payloads stay responses, and every file can be entered at any record."""
+    about = b"1 0 test\nURL IP-address Archive-date Content-type Archive-length\n\n"
+    out = b"filedesc://a 0.0.0.0 20200101000000 text/plain %d\n" % len(about) + about + b"".join(b"http://h/%d 192.0.2.1 20200101 text/html 4\ntiny\n" % i for i in range(300))
+    archives.write_warc(archives.read_arc(spark.createDataFrame([("a", bytearray(out))], "name string, content binary")), str(tmp_path / "warc"))
+    files = [f.read_bytes() for f in (tmp_path / "warc").glob("part-*")]
+    held = [m for f in files for m in archives.members(f) if m]
+    assert len(held) == 300 and all(m.startswith(b"WARC/1.1\r\n") and m.count(b"WARC/1.1") == 1 for m in held)
+    assert b"".join(map(gzip.decompress, files)) == b"".join(held)
+    assert {r.record_type for r in archives.read_warc(spark, str(tmp_path / "warc")).collect()} == {"response"}
+
+
+def plain_branches(messages: list[tuple]) -> dict:
+    """The best conversation of each conv_id, by walking up from every leaf."""
+    by_id = {m[1]: m for m in messages}
+    parents, best = {m[2] for m in messages}, {}
+    for m in messages:
+        path, seen = [m], {m[1]}
+        while path[-1][2] in by_id and path[-1][2] not in seen:
+            path.append(by_id[path[-1][2]])
+            seen.add(path[-1][1])
+        if m[1] not in parents and path[-1][2] not in by_id:
+            rank = (-sum(p[5] for p in path), m[1])
+            if rank < best.get(m[0], (rank[0] + 1,))[:2]:
+                best[m[0]] = (*rank, [(p[3], p[4]) for p in path[::-1]])
+    return {conv: found[2] for conv, found in best.items()}
+
+
+def test_reply_trees_equal_a_plain_walk(spark):
+    """Random trees, a chain of 70, ties in score, and messages that hang on circles."""
+    draw = random.Random(12)
+    rows = [(i // 20, i, draw.choice([None, *range(i // 20 * 20, i)][-8:]) if i % 20 else None, draw.choice(["user", "assistant"]), f"text {i}", float(draw.randint(0, 3))) for i in range(400)]
+    rows += [(50, 1000 + i, 999 + i if i else None, "user", str(i), 0.0) for i in range(70)]
+    rows += [(60, 2000, 2002, "user", "a", 0.0), (60, 2001, 2000, "user", "b", 0.0), (60, 2002, 2001, "user", "c", 0.0)] + [(60, 2003 + i, 2002 + i, "user", "hangs", 9.0) for i in range(9)]
+    df = chat_format.formatted(spark.createDataFrame(rows, "conv_id long, message_id long, parent_id long, role string, text string, score double"))
+    got = {r.conv_id: [(t.role, t.text) for t in r.turns] for r in df.select("conv_id", chat_format.read_turns(F.col("formatted")).alias("turns")).collect()}
+    assert got == plain_branches(rows) and len(got) == 21 and len(got[50]) == 70
+
+
+def test_turns_with_equal_numbers_follow_by_role_and_text(spark):
+    turns = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "assistant", "z"), (1, 1, "user", "a"), (1, 1, "user", "a"), (2, None, None, None)]
+    df = chat_format.formatted(chat_format.linear_messages(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")))
+    got = {r.conv_id: [(t.role, t.text) for t in r.turns] for r in df.select("conv_id", chat_format.read_turns(F.col("formatted")).alias("turns")).collect()}
+    assert got == {1: [("assistant", "z"), ("user", "a"), ("user", "b"), ("user", "a"), ("user", "a")], 2: [("", "")]}
+    assert chat_format.formatted(chat_format.linear_messages(spark.createDataFrame([], "conv_id long, turn int, role string, text string"))).count() == 0
+
+
+def test_sites_decide_on_equal_texts(spark):
+    """Rates against plain shrinkage; a text without evidence follows its site, one on a new site the rest."""
+    draw = random.Random(9)
+    text = lambda good: " ".join("".join(draw.choices("etaoinshr" if good else "ETAOIN#$%!", k=5)) for _ in range(30))
+    rows = [(i, i % 2 == 0, text(i % 2 == 0), "good" if i % 2 == 0 else "bad", f"p{i % 3}") for i in range(400)]
+    rows += [(900, None, "", "good", "p0"), (901, None, "", "bad", "p0"), (902, None, "", "new", None)]
+    df = spark.createDataFrame(rows, "doc_id long, good boolean, text string, source string, lang string")
+    got = {r.doc_id: r for r in quality_classifier.classified(df, quality_classifier.train(df)).collect()}
+    assert got[900].kept and not got[901].kept
+    mean = sum(r.p_text for r in got.values()) / len(got)
+    assert abs(got[902].p_part - mean) < 1e-9  # the only document of its site has no others to go by
+
+    def weight(keys):
+        sites = {}
+        for r in got.values():
+            sites.setdefault(tuple(r[k] for k in keys), []).append(r.p_text)
+        n, k = len(got), len(sites)
+        inside = sum(sum(x * x for x in v) - sum(v) ** 2 / len(v) for v in sites.values()) / (n - k)
+        between = (sum(sum(v) ** 2 / len(v) for v in sites.values()) - sum(map(sum, sites.values())) ** 2 / n - (k - 1) * inside) / (n - sum(len(v) ** 2 for v in sites.values()) / n)
+        low, high = quality_classifier.PRIOR_DOCUMENTS
+        return sites, min(max(inside / between, low), high) if between > 0 else high
+
+    (hosts, above), (parts, below) = weight(["source"]), weight(["source", "lang"])
+    for r in got.values():
+        host, part = hosts[r.source,], parts[r.source, r.lang]
+        p_host = (sum(host) - r.p_text + mean * above) / (len(host) - 1 + above)
+        p_part = (sum(part) - r.p_text + p_host * below) / (len(part) - 1 + below)
+        assert abs(r.p_host - p_host) < 1e-9 and abs(r.p_part - p_part) < 1e-9
+
+
+def test_extra_columns_and_line_breaks_pass_the_pipeline(spark, tmp_path):
+    """A passage goes from the middle of a text with paragraphs; columns with names of results stay as they are."""
+    word = lambda k, i: f"word{k}x{i}"
+    own = [[" ".join(word(k * 10 + p, i) for i in range(30)) for p in range(3)] for k in range(3)]
+    shared = " ".join(f"shared{i}" for i in range(60))
+    texts = [f"{o[0]}\n\n{o[1]}\n{shared}\n\n  {o[2]}\n" for o in own[:2]] + ["\n".join(own[2])]
+    names = ["n_words", "ids", "items", "blocks", "task", "kept", "_row"]
+    rows = [(i, t, "en", "s", len(t), *[f"{n}{i}" for n in names]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "nothing of this is in any of these texts at all")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs, before = stored(stage(spark, docs, str(tmp_path)), "stage"), docs
+        assert docs.columns == before.columns, name
+    cut = [f"{o[0]}\n\n{o[1]}\n{o[2]}\n" for o in own[:2]] + texts[2:]
+    same([tuple(r) for r in docs.collect()], [(i, t, "en", "s", len(t), *[f"{n}{i}" for n in names]) for i, t in enumerate(cut)])
+    assert corpus_pipeline.run(spark, str(tmp_path)).agg(F.count_distinct("doc_id")).first()[0] == 3
+
+
 def test_reply_tree(spark):
     """The better branch of a tree, with texts full of markers and backslashes."""
     nasty = ["<|end|>", "\\<|turn|>\\", "<\\|x|> \\\\", "</s>[INST] ok", None]
