@@ -36,14 +36,17 @@ SURROUNDING = frozenset(
     "disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination popup promo promotion related replies search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that say nothing more beside one of those, as in "comment-list"; others do, as in "search-results-explained".
+PLAIN = frozenset(
+    "area bar block body bottom box button buttons column container content footer form group header icons inner item items left link links list "
+    "outer page panel post posts primary right row section secondary site slot stories text top unit wrap wrapper".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are parts of a text, and parts of those; never a whole article.
 PASSAGES = frozenset("blockquote dl figure ol p pre table ul".split()) | HEADINGS
 PIECES = frozenset("dd dt figcaption li tbody td tfoot th thead tr".split())
 # Names that say that a node is the article.
 ARTICLE = frozenset("article articlebody main".split())
-# First words of names that tell how a page is laid out, as in "with-sidebar", and not what a node is.
-LAYOUT = frozenset("has hide is no not show with without".split())
 # An element of the second kind ends an open one of the first.
 ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 LISTS = frozenset("ul ol dl table body".split())
@@ -103,8 +106,8 @@ class Page(HTMLParser):
             return False
         names = " ".join(values.get(k) or "" for k in ("class", "id", "role"))
         for name in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().replace("_", "-").split():
-            words = name.split("-")
-            if words[0] not in LAYOUT and not SURROUNDING.isdisjoint(words):
+            words = set(name.split("-"))
+            if not SURROUNDING.isdisjoint(words) and all(w in SURROUNDING or w in PLAIN or not w.isalpha() for w in words):
                 return True
         return tag == "form"
 
@@ -171,6 +174,29 @@ def _named(page: Page, core: int, chars: list[int], outside: list[bool]) -> int:
     return found[0] if len(found) == 1 and 4 * chars[found[0]] >= chars[core] else core
 
 
+def _under_headline(page: Page, core: int, plain: list[int], outside: list[bool]) -> int:
+    """The element around the page's only headline, where ``core`` is a discussion beside it; else ``core``.
+
+    Reader comments may be longer than the article.  They are a row of like
+    boxes without headings, and do not stand under the headline.
+    """
+    heads = [node for node, tag in enumerate(page.tags) if tag == "h1" and not outside[node]]
+    boxes = Counter(page.tags[n] for n in range(core + 1, len(page.tags)) if page.parents[n] == core and plain[n] and page.tags[n] in BLOCKS - PASSAGES - {"section"})
+    if len(heads) != 1 or max(boxes.values(), default=0) < 3:
+        return core
+    node = heads[0]
+    while page.parents[node] > 0 and 8 * (plain[node] - plain[heads[0]]) < plain[0]:
+        node = page.parents[node]
+    end = core + 1
+    while end < len(page.tags) and page.parents[end] >= core:
+        end += 1
+    headed = any(core <= n < end and page.tags[n] in HEADINGS for n in range(core, end))
+    up = core
+    while up > node:
+        up = page.parents[up]
+    return core if headed or up == node or page.tags[node] in ("html", "body") else node
+
+
 def content_nodes(page: Page) -> list[bool]:
     """For each node, whether its own text belongs to the article."""
     size = len(page.tags)
@@ -214,6 +240,11 @@ def content_nodes(page: Page) -> list[bool]:
 
     core = block(best[0])
     named = _named(page, core, chars, outside)
+    if named == core and not page.article[core]:
+        named = _under_headline(page, core, [n - m for n, m in zip(chars, linked)], outside)
+        if named != core:
+            for node in range(core, size):
+                outside[node] = outside[node] or node == core or node > core and outside[page.parents[node]]
     if named != core:
         core = block(best[named])
     way = [core]
@@ -234,10 +265,16 @@ def content_nodes(page: Page) -> list[bool]:
             chosen.add(node)
         elif tag in BLOCKS and dense[node] >= least and 2 * linked[node] <= chars[node]:
             chosen.add(block(best[node]))
+    # Links before and behind the article's own text lead away from it; between its passages they are part of it.
+    covered = [False] * size
+    for node in range(size):
+        covered[node] = node in chosen or page.parents[node] >= 0 and covered[page.parents[node]]
+    prose = [node for node in range(size) if covered[node] and own[node] and not outside[node] and 2 * linked[node] <= chars[node]]
+    first, last = (prose[0], prose[-1]) if prose else (0, 0)
     inside = [False] * size
     for node in range(size):
         up = page.parents[node]
-        links = 2 * linked[node] > chars[node] and dense[node] < least and page.tags[node] in BLOCKS
+        links = 2 * linked[node] > chars[node] and dense[node] < least and page.tags[node] in BLOCKS and not first < node < last
         inside[node] = not outside[node] and (up >= 0 and inside[up] and not links or node in chosen and (not links or node in above))
     if page.tags[core] in PASSAGES:  # text between passages
         inside[page.parents[core]] = True

@@ -418,3 +418,15 @@ def test_empty_tables(spark):
     assert sharding.shard(docs)[0].count() == 0
     assert contamination(docs, spark.createDataFrame([("a", "b c")], "item_id string, text string")).count() == 0
     assert contamination(frame(spark, [(1, "b c")]), spark.createDataFrame([], "item_id string, text string")).first().n_hit == 0
+
+
+LONG = "This paragraph is long enough to count as a part of the article, and holds no link at all. "
+
+
+@pytest.mark.parametrize("page,expected", [
+    (f'<body><article><h1>Head</h1><p>{LONG}</p><div class="search-results-explained"><p>{LONG * 2}</p></div></article></body>', ["Head", LONG, LONG * 2]),
+    (f"<body><article><h1>Head</h1><p>{LONG}</p><ul><li><a href=a>First source</a><li><a href=b>Second source</a></ul><p>{LONG}</p></article></body>", ["Head", LONG, "First source", "Second source", LONG]),
+    (f"<body><div><h1>Head</h1><p>{LONG}</p><p>{LONG}</p></div><div>" + f"<div><p>A remark. {LONG}</p></div>" * 6 + "</div></body>", ["Head", LONG, LONG]),
+], ids=["unlucky name", "list of links", "long remarks"])
+def test_articles_stay_whole(page, expected):
+    assert html_text.main_text(page) == "\n\n".join(x.strip() for x in expected)
