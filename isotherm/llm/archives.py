@@ -9,7 +9,6 @@ record types and digests are made here.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import uuid
 import zlib
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 LEAST_SHARED_BYTES = 1000
 RECORDS_PER_FILE = 2000
 RECORD_END = "\r\n\r\n"
-EMPTY_MEMBER = gzip.compress(b"", mtime=0).decode("latin-1")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The names of the fields by which both ARC versions are read.
 URL, ADDRESS, DATE, KIND, LENGTH = "URL", "IP-address", "Archive-date", "Content-type", "Archive-length"
@@ -81,7 +79,8 @@ def members(data: bytes) -> Iterator[bytes]:
     at = memoryview(data)
     while len(at):
         reader = zlib.decompressobj(wbits=31)
-        yield reader.decompress(at) + reader.flush()
+        held, rest = reader.decompress(at), reader.flush()
+        yield held + rest if rest else held
         at = at[len(at) - len(reader.unused_data) :]
 
 
@@ -90,7 +89,7 @@ def unpacked(data: bytes) -> bytes:
 
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers and the block of every record of a WARC file, of which each gzip member holds whole ones."""
+    """The headers and the block of every record of a WARC file; a gzip member of it holds one or more whole ones."""
     for part in members(data) if data[:2] == b"\x1f\x8b" else [data]:
         at = 0
         while at < len(part):
@@ -134,13 +133,12 @@ def read_arc(archives: DataFrame) -> DataFrame:
 
 
 def write_warc(records: DataFrame, folder: str, prefer: str = "date") -> None:
-    """Write ``records`` of ``read_arc`` as WARC files to the new folder ``folder``, each record a gzip member of its own.
+    """Write ``records`` of ``read_arc`` as WARC files, each compressed by gzip, to the new folder ``folder``.
 
     Of records with equal payloads of LEAST_SHARED_BYTES or more, the one with
     the greatest ``prefer`` column (then record id) is a response and holds the
     payload; the others are revisits of it and keep only their HTTP headers.
     Spark writes the files itself, so any file system that it knows will do.
-    Between records stands an empty member, which readers of gzip skip.
     """
     size = F.length("payload")
     large = records.where(size >= LEAST_SHARED_BYTES)
@@ -168,17 +166,9 @@ def write_warc(records: DataFrame, folder: str, prefer: str = "date") -> None:
         line("WARC-Payload-Digest", F.col("digest")), F.when(F.col("revisit"), original).otherwise(""), line("Content-Type", kind),
         line("Content-Length", F.length("block").cast("string")), F.lit("\r\n"),
     )
-    packed = df.select(F.encode(head, "UTF-8").alias("head"), "block").mapInArrow(_compressed, "value binary")
-    # The text writer passes bytes through unchanged and puts the separator behind each.
-    rows = packed.select(F.col("value").cast("string").alias("value"))
-    rows.write.options(lineSep=EMPTY_MEMBER, encoding="ISO-8859-1", maxRecordsPerFile=RECORDS_PER_FILE).text(folder)
-
-
-def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    end = RECORD_END.encode()
-    for batch in batches:
-        rows = zip(batch.column("head"), batch.column("block"))
-        yield pa.RecordBatch.from_arrays([pa.array([gzip.compress(h.as_py() + (b.as_py() or b"") + end, 6, mtime=0) for h, b in rows], pa.binary())], ["value"])
+    # The text writer passes bytes through unchanged and ends each row as WARC ends a record.
+    value = F.concat(F.encode(head, "UTF-8"), F.col("block")).cast("string").alias("value")
+    df.select(value).write.options(lineSep=RECORD_END, maxRecordsPerFile=RECORDS_PER_FILE, compression="gzip").text(folder)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:

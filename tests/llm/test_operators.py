@@ -258,16 +258,19 @@ def test_archives_that_are_cut_off():
     assert len(list(archives.arc_records("a", packed[:-12]))) <= 2 and not list(archives.arc_records("a", b""))
 
 
-def test_each_record_is_a_gzip_member(spark, tmp_path):
-    """Many equal small payloads stay responses, and every file can be entered at any record."""
+def test_equal_small_payloads_are_all_responses(spark, tmp_path):
     about = b"1 0 test\nURL IP-address Archive-date Content-type Archive-length\n\n"
     out = b"filedesc://a 0.0.0.0 20200101000000 text/plain %d\n" % len(about) + about + b"".join(b"http://h/%d 192.0.2.1 20200101 text/html 4\ntiny\n" % i for i in range(300))
     archives.write_warc(archives.read_arc(spark.createDataFrame([("a", bytearray(out))], "name string, content binary")), str(tmp_path / "warc"))
-    files = [f.read_bytes() for f in (tmp_path / "warc").glob("part-*")]
-    held = [m for f in files for m in archives.members(f) if m]
-    assert len(held) == 300 and all(m.startswith(b"WARC/1.1\r\n") and m.count(b"WARC/1.1") == 1 for m in held)
-    assert b"".join(map(gzip.decompress, files)) == b"".join(held)
-    assert {r.record_type for r in archives.read_warc(spark, str(tmp_path / "warc")).collect()} == {"response"}
+    got = archives.read_warc(spark, str(tmp_path / "warc")).collect()
+    assert len(got) == 300 and {(r.record_type, bytes(r.payload)) for r in got} == {("response", b"tiny")}
+
+
+def test_warc_files_with_a_member_for_each_record():
+    """As other tools write them; made up for the test."""
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    for data in (gzip.compress(record) * 3, gzip.compress(record * 3), record * 3):
+        assert [block for _, block in archives.warc_records(data)] == [b"abc"] * 3
 
 
 def plain_branches(messages: list[tuple]) -> dict:
