@@ -54,8 +54,10 @@ class WordTokens:
         if b"<|" not in data.tobytes():  # the strings of special tokens keep their case
             data = _LOWER[data]
         start, end = _runs(SPACED[data], offsets)
-        seam = np.flatnonzero((_LETTER[data[:-1]] & _MARK[data[1:]]) | (_MARK[data[:-1]] & _LETTER[data[1:]])) + 1 if len(data) else start
-        seam = np.setdiff1d(seam, offsets, assume_unique=False)
+        seam = np.zeros(len(data) + 1, bool)
+        seam[1:-1] = (_LETTER[data[:-1]] & _MARK[data[1:]]) | (_MARK[data[:-1]] & _LETTER[data[1:]])
+        seam[offsets] = False
+        seam = np.flatnonzero(seam)
         start, end = np.sort(np.concatenate([start, seam])), np.sort(np.concatenate([end, seam]))
         keys, sample, part = np.unique(fingerprints(data, start, end), return_index=True, return_inverse=True)
         self._learn(data, start[sample], end[sample], keys)
