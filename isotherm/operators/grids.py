@@ -43,15 +43,13 @@ def world_lattice(spark: SparkSession, partitions: int | None = None) -> DataFra
 def make_grids(samples: DataFrame, power: float = DEFAULT_POWER, partitions: int | None = None) -> DataFrame:
     """IDW of each year's samples at every node: year, grid_lat, grid_lon, temp_c.
 
-    Years without samples give no rows.  The lattice is spread over
-    ``partitions`` tasks and every node streams past the broadcast samples
-    of all years; the per-(node, year) sums are folded in the same stage.
+    Years without samples give no rows.
     """
     spark = samples.sparkSession
     nodes = world_lattice(spark, partitions).select(
         "idx", F.col("grid_lat").cast("double").alias("lat"), F.col("grid_lon").cast("double").alias("lon")
     )
-    values = idw(nodes, samples, target_keys=["idx"], group_cols=["year"], power=power, target_partitions=partitions)
+    values = idw(nodes, samples, target_keys=["idx"], group_cols=["year"], power=power)
     return values.select(
         "year",
         (F.lit(90) - F.floor(F.col("idx") / GRID_WIDTH)).cast("int").alias("grid_lat"),

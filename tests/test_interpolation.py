@@ -142,3 +142,15 @@ def test_blocks_of_samples_equal_a_broadcast(spark, monkeypatch):
     assert [len(x) for x in got] == [3 * 91, 91, 91 * 122]
     for a, b in zip(got, expected):
         assert np.allclose(np.array(a, float), np.array(b, float), rtol=1e-12)
+
+
+def test_pairs_of_places_are_no_rows(spark):
+    """Ten years at the same places: distances are found in tasks, and no join makes a row for each pair."""
+    samples = spark.range(400).selectExpr("cast(2000 + id % 10 as int) as year", "cast(id div 10 as double) as lat", "7.0D as lon", "cast(id as double) as value")
+    values = idw(spark.range(3).selectExpr("id as site", "id + 0.25D as lat", "7.0D as lon"), samples, ["site"])
+    assert "NestedLoopJoin" not in values._jdf.queryExecution().toString()
+    lat = np.arange(40.0)
+    for r in values.collect():
+        w = np.abs(lat - r.site - 0.25) ** -6
+        assert r.value == pytest.approx((w * (lat * 10 + r.year - 2000)).sum() / w.sum(), rel=1e-9)
+    assert values.count() == 30
