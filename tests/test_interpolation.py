@@ -154,3 +154,14 @@ def test_pairs_of_places_are_no_rows(spark):
         w = np.abs(lat - r.site - 0.25) ** -6
         assert r.value == pytest.approx((w * (lat * 10 + r.year - 2000)).sum() / w.sum(), rel=1e-9)
     assert values.count() == 30
+
+
+def test_targets_of_one_partition_are_searched_in_many(spark, monkeypatch):
+    parts = []
+    store = interpolate.materialize
+    monkeypatch.setattr(interpolate, "materialize", lambda df: parts.append(df.rdd.getNumPartitions()) or store(df))
+    targets = spark.range(0, 900, 1, 1).selectExpr("id as site", "id % 80 + 0.5D as lat", "id / 10D as lon")
+    places = spark.range(50).selectExpr("cast(id as double) as lat", "cast(id as double) as lon")
+    monkeypatch.setattr(interpolate, "TARGET_BLOCK_ROWS", 50)
+    assert nearest_locations(targets, places, ["site"]).count() == 900
+    assert parts[1] == 18
