@@ -1,6 +1,7 @@
 """Structured Streaming jobs over the reading and request logs.
 
-Sources are Parquet folders read as streams, one file per trigger; stations
+Sources are Parquet folders read as streams, up to BATCH_BYTES of files at a
+time, so a long log in many files takes few micro-batches; stations
 and layers are static tables joined to each micro-batch.  Every query keeps
 its progress and state in a checkpoint folder, so a stopped job restarts
 where it left off without losing or double-counting rows.  Tables that users
@@ -27,16 +28,18 @@ from isotherm.sources.sinks import read_if_exists, write_partitioned
 from isotherm.sources.tables import READINGS_SCHEMA, TILE_REQUESTS_SCHEMA, read_stations, table_path
 
 MICROS_PER_DAY = 86_400_000_000
+# Every micro-batch commits all state and rewrites what it changed, so its files are counted by size.
+BATCH_BYTES = 1 << 30
 
 
 def stream_source(spark: SparkSession, root: str, name: str, schema, source: str | None = None) -> DataFrame:
     """A table read as a stream: ``source`` if given, else ``<root>/<name>.parquet``.
 
-    A Parquet folder is streamed file by file; a single Parquet file is
-    streamed from its parent folder with a file-name filter.
+    A micro-batch takes files of up to BATCH_BYTES, or one larger file.  A single
+    Parquet file is streamed from its parent folder with a file-name filter.
     """
     path = source or table_path(root, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     local = path[len("file:"):] if path.startswith("file:") else path
     if os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path))

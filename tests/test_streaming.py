@@ -89,3 +89,12 @@ def test_late_and_repeated_requests_count_once(spark, data_dir, tmp_path):
     sql = "SELECT epoch_us(date_trunc('hour', requested_at)), lower(trim(layer)), count(DISTINCT request_id) FROM tile_requests GROUP BY 1, 2"
     rows = got.select(F.unix_micros("window_start"), "layer_id", "requests").collect()
     assert sorted(map(str, map(tuple, rows))) == sorted(map(str, duck(root).execute(sql).fetchall()))
+
+
+def test_many_small_files_make_one_batch(spark, data_dir, tmp_path):
+    root, source, out = f"{data_dir}/sf0.001", str(tmp_path / "source"), str(tmp_path / "out")
+    readings = spark.read.parquet(f"{root}/readings.parquet")
+    readings.repartition(12).write.parquet(source)
+    seen = stream_station_last_seen(spark, root, source=source, output=out)
+    assert os.path.isdir(f"{out}/station_last_seen/batch=0") and not os.path.isdir(f"{out}/station_last_seen/batch=1")
+    assert seen.agg(F.sum("rows")).first()[0] == readings.count()
