@@ -135,7 +135,7 @@ FROM grids GROUP BY 1, 2
 
 
 def extreme_grid_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return ops.extreme_nodes(yearly_grid_table(spark, root))
+    return ops.extreme_nodes(stored_grids(spark, root))
 
 
 EXTREME_GRID_NODES_SQL = f"""
