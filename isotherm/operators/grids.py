@@ -43,7 +43,8 @@ def world_lattice(spark: SparkSession, partitions: int | None = None) -> DataFra
 def make_grids(samples: DataFrame, power: float = DEFAULT_POWER, partitions: int | None = None) -> DataFrame:
     """IDW of each year's samples at every node: year, grid_lat, grid_lon, temp_c.
 
-    Years without samples give no rows.
+    Years without samples give no rows.  Every year's nodes end up in one
+    task, so tables stored by year get one file a year.
     """
     spark = samples.sparkSession
     nodes = world_lattice(spark, partitions).select(
@@ -55,7 +56,7 @@ def make_grids(samples: DataFrame, power: float = DEFAULT_POWER, partitions: int
         (F.lit(90) - F.floor(F.col("idx") / GRID_WIDTH)).cast("int").alias("grid_lat"),
         (F.col("idx") % GRID_WIDTH - 180).cast("int").alias("grid_lon"),
         F.col("value").alias("temp_c"),
-    )
+    ).repartition("year")
 
 
 def normals(grids: DataFrame, first_year: int, last_year: int) -> DataFrame:

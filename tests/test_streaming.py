@@ -73,6 +73,7 @@ def test_grids_of_other_years_stay_as_they_are(spark, data_dir, tmp_path):
         got = stream_grid_refresh(spark, root, source=source, output=out, checkpoint=f"{out}/progress")
         files.append({y: sorted(os.listdir(f"{out}/stream_grids/year={y}")) for y in (1999, 2000)})
     assert files[0][1999] == files[1][1999] == files[2][1999]
+    assert all(len([x for x in names if x.endswith(".parquet")]) == 1 for f in files for names in f.values())
     assert len({tuple(f[2000]) for f in files}) == 3
     expected = yearly_grids(spark, root).where("year in (1999, 2000)").withColumnRenamed("temp_c", "expected")
     both = got.join(expected, ["year", "grid_lat", "grid_lon"])
