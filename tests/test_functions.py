@@ -126,3 +126,10 @@ def test_pixel_colors_equal_column_ramp(spark):
         argb = ramp_argb(np.array(values), stops[:, 0], [stops[:, i] for i in (1, 2, 3)], 127)
         assert [tuple(r) for r in rows] == [(c >> 16 & 255, c >> 8 & 255, c & 255) for c in argb.tolist()]
         assert {c >> 24 for c in argb.tolist()} == {127}
+
+
+def test_a_date_parses_each_of_its_texts_once(spark):
+    df = spark.createDataFrame([(2000, "02", "29")], "year int, month string, day string")
+    dated = df.repartition(1).where(calendar_date("year", "month", "day").isNotNull())
+    plan = dated._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"RLIKE(trim({text}#") for text in ("month", "day")] == [1, 1]
