@@ -25,6 +25,8 @@ from isotherm.plans.sql import JOINED_READINGS_CTE
 from isotherm.sources.tables import read_readings, read_stations, read_table
 
 TILE_ROW_KEYS = ["year", "zoom", "x", "y"]
+# Tasks that a year's 85 tiles are dealt to when each of their pixels is interpolated.
+TILES_DEALT = 64
 
 
 def location_values(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +174,8 @@ def station_tiles(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> D
     """Tiles of one year colored from IDW at every pixel, without a grid."""
     samples = yearly_samples(spark, root).where(F.col("year") == year)
     years = samples.select("year").distinct()
-    tiles = tile_ops.tile_pyramid(years).select(*tile_ops.TILE_KEYS)
+    # One year's tiles come from one row, so they are dealt out before each becomes 65,536 pixels.
+    tiles = tile_ops.tile_pyramid(years).select(*tile_ops.TILE_KEYS).repartition(TILES_DEALT, *tile_ops.TILE_KEYS)
     pixels = tile_ops.explode_pixels(tiles).select("zoom", "x", "y", "p", "px", "py", "lat", "lon")
     values = idw(pixels, samples, ["zoom", "x", "y", "p"], ["year"])
     located = values.select("zoom", "x", "y", (F.col("p") % 256).alias("px"), (F.col("p") / 256).cast("int").alias("py"), "value")

@@ -112,3 +112,14 @@ def test_tile_files_written_whole(spark, tmp_path, data_dir):
     before = sorted(os.listdir(os.path.join(out, "grids")))
     refresh_year(spark, f"{data_dir}/sf0.001", 2000, out)
     assert sorted(os.listdir(os.path.join(out, "grids"))) == before
+
+
+def test_pixels_of_one_year_are_dealt_to_many_tasks(spark, data_dir, monkeypatch):
+    from isotherm.plans import map_queries
+
+    met = []
+    interpolate = map_queries.idw
+    monkeypatch.setattr(map_queries, "idw", lambda pixels, *rest: met.append(pixels) or interpolate(pixels.limit(10), *rest))
+    map_queries.station_tiles(spark, f"{data_dir}/sf0.001", 2000)
+    filled = met[0].groupBy(F.spark_partition_id()).count().count()
+    assert filled > 8
