grids_from_csv: parse the delivered files twice instead of four times

Symptom: One run of grids_from_csv parsed every delivered reading four times: for the list of years, for the rejected rows, again for the years of these, and for the means.
Evidence: With 7,650,412 readings (0.08 GB) the tasks read 38,384,104 rows; two of the four parses served only to list years.
Fix: Rejected rows and the sums per station and year are stored once, and the list of years comes from these two small tables, as every reading is in one of them.
Effect: at 1 GB of input CPU 1065 -> 885 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 3.50 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 5019 -> 3460 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 41.05 -> 21.00 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1086 -> 833 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 3.61 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -52,28 +52,34 @@ def station_sums(readings: DataFrame, keys: tuple[str, ...] = ("year",)) -> Data
     return obs.groupBy("stn", "wban", *extra).agg(*sum_parts("temp_c", "temp"), F.count(F.lit(1)).alias("readings"))
 
 
-def located_sums(readings: DataFrame, stations: DataFrame, keys: tuple[str, ...] = ("year",)) -> DataFrame:
-    """Per-station partial sums attached to every located row of their key."""
-    sums = station_sums(readings, keys)
+def located_sums(
+    readings: DataFrame, stations: DataFrame, keys: tuple[str, ...] = ("year",), sums: DataFrame | None = None
+) -> DataFrame:
+    """Per-station partial sums attached to every located row of their key.
+
+    A caller that has stored the ``station_sums`` of the readings gives them as ``sums``.
+    """
+    if sums is None:
+        sums = station_sums(readings, keys)
     return sums.join(clean_stations(stations), ["stn", "wban"], "inner")
 
 
 def location_means(
-    readings: DataFrame, stations: DataFrame, keys: tuple[str, ...] = ("year",)
+    readings: DataFrame, stations: DataFrame, keys: tuple[str, ...] = ("year",), sums: DataFrame | None = None
 ) -> DataFrame:
     """Mean Celsius temperature per (*keys, lat, lon) over joined readings.
 
     ``keys=("year",)`` gives yearly means, ``("year", "month")`` monthly
     means and ``()`` one mean per location over all years together.
     """
-    joined = located_sums(readings, stations, keys)
-    sums = joined.groupBy(*keys, "lat", "lon").agg(*merged_parts("temp"), F.sum("readings").cast("long").alias("readings"))
-    return sums.select(*keys, "lat", "lon", (total("temp") / F.col("readings")).alias("temp_c"), "readings")
+    joined = located_sums(readings, stations, keys, sums)
+    merged = joined.groupBy(*keys, "lat", "lon").agg(*merged_parts("temp"), F.sum("readings").cast("long").alias("readings"))
+    return merged.select(*keys, "lat", "lon", (total("temp") / F.col("readings")).alias("temp_c"), "readings")
 
 
-def yearly_location_means(readings: DataFrame, stations: DataFrame) -> DataFrame:
+def yearly_location_means(readings: DataFrame, stations: DataFrame, sums: DataFrame | None = None) -> DataFrame:
     """One row per (year, lat, lon): mean temp_c and the number of joined readings."""
-    return location_means(readings, stations, ("year",)).select("year", "lat", "lon", "temp_c", "readings")
+    return location_means(readings, stations, ("year",), sums).select("year", "lat", "lon", "temp_c", "readings")
 
 
 def monthly_location_means(readings: DataFrame, stations: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from isotherm.operators import stations as station_ops
 from isotherm.operators import tiles as tile_ops
 from isotherm.operators.common import materialize
 from isotherm.operators.layers import affected_layer_years, caption, deeper_tiles
-from isotherm.operators.observations import locate_temperatures, year_fingerprints, yearly_location_means
+from isotherm.operators.observations import locate_temperatures, station_sums, year_fingerprints, yearly_location_means
 from isotherm.operators.rasters import encode_grouped_pngs, mean_color, with_png
 from isotherm.plans.grid_queries import DEFAULT_BASELINE, deviation_grids
 from isotherm.plans.map_queries import layer_grid_arrays
@@ -153,12 +153,16 @@ def grids_from_csv(spark: SparkSession, stations: str, readings: str | list[str]
 
     ``stations`` is the station list and ``readings`` names the yearly files.
     Readings with an impossible date or no numeric temperature are set aside.
+    The files are read twice, for the rejected rows and for the sums of the
+    others.  Every row is in one of these, so both together name all years.
     """
     out = _out(spark, output)
     delivered = read_readings_csv(spark, readings)
-    years = materialize(delivered.select("year").distinct())
-    replace_years(reading_ops.reading_quarantine(delivered), f"{out}/quarantine/readings", years)
-    means = materialize(yearly_location_means(delivered, read_stations_csv(spark, stations)))
+    rejected = materialize(reading_ops.reading_quarantine(delivered))
+    sums = materialize(station_sums(delivered))
+    years = materialize(rejected.select("year").union(sums.select("year")).distinct())
+    replace_years(rejected, f"{out}/quarantine/readings", years)
+    means = materialize(yearly_location_means(delivered, read_stations_csv(spark, stations), sums))
     replace_years(means, f"{out}/means", years)
     grids = materialize(_with_source(grid_ops.make_grids(means.select("year", "lat", "lon", F.col("temp_c").alias("value"))), means))
     replace_years(grids, f"{out}/grids", years)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from isotherm.operators import interpolate
 from isotherm.operators.interpolate import distances_to_locations, idw, nearest_locations, snap_samples
 from isotherm.operators.observations import yearly_location_means
+from isotherm.plans import jobs
 from isotherm.plans.jobs import grids_from_csv
 from isotherm.sources.tables import read_readings_csv, read_stations_csv
 
@@ -116,6 +117,42 @@ def test_raw_files_become_grids(spark, tmp_path):
     assert sorted(r.temp for r in spark.read.parquet(f"{out}/quarantine/readings").collect()) == ["*", "99.0"]
 
 
+def test_raw_files_are_read_twice_and_replace_their_years(spark, tmp_path, monkeypatch):
+    """Made-up deliveries: the second has only bad rows for 1999, an unlisted station for 2000 and an empty file for 2001."""
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    def read(session, paths):
+        delivered = read_readings_csv(session, paths)
+        return delivered.mapInPandas(counted, delivered.schema)
+
+    monkeypatch.setattr(jobs, "read_readings_csv", read)
+    (tmp_path / "stations.csv").write_text("010010,,10.0,20.0\n010010,,10.0,20.0\n,,-30.0,-40.0\n")
+    files, out = [f"{tmp_path}/{year}.csv" for year in (1999, 2000, 2001)], f"{tmp_path}/out"
+
+    def deliver(*texts):
+        for file, text in zip(files, texts):
+            with open(file, "w") as f:
+                f.write(text)
+        grids = grids_from_csv(spark, f"{tmp_path}/stations.csv", files, out)
+        tables = [spark.read.parquet(f"{out}/{name}") for name in ("means", "quarantine/readings", "grids")]
+        means = sorted((r.year, r.lat, round(r.temp_c, 9), r.readings) for r in tables[0].collect())
+        bad = sorted((r.year, r.temp or "") for r in tables[1].collect())
+        years = [sorted(r.year for r in t.select("year").distinct().collect()) for t in (grids, tables[2])]
+        return means, bad, years
+
+    line = "010010,,01,05,50.0\n"
+    first = deliver(2 * line + ",,01,05,68.0\n" + 2 * "010010,,02,30,1.0\n", line, line + "010010,,01,05,\n")
+    assert first == ([(1999, -30.0, 20.0, 1), (1999, 10.0, 10.0, 4), (2000, 10.0, 10.0, 2), (2001, 10.0, 10.0, 2)], [(1999, "1.0"), (1999, "1.0"), (2001, "")], [[1999, 2000, 2001]] * 2)
+    second = deliver("010010,,13,01,50.0\n", "990000,,01,05,50.0\n", "")
+    assert second == ([(2001, 10.0, 10.0, 2)], [(1999, "50.0"), (2001, "")], [[], [2001]])
+    assert rows.value == 2 * (8 + 2)
+
+
 def test_blocks_of_samples_equal_a_broadcast(spark, monkeypatch):
     """With a broadcast limit of ten rows, pairs are made in many blocks and their sums added up."""
     rng = np.random.default_rng(8)
