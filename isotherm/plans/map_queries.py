@@ -13,7 +13,7 @@ from isotherm.functions.color import DEVIATION_SCALE, IMAGE_ALPHA, TEMPERATURE_S
 from isotherm.operators import grids as grid_ops
 from isotherm.operators import tiles as tile_ops
 from isotherm.operators.colors import bracket_values, palette_scales, ramp_values
-from isotherm.operators.common import materialize
+from isotherm.operators.common import checked_small, materialize
 from isotherm.operators.interpolate import idw
 from isotherm.operators.layers import layer_years
 from isotherm.operators.observations import yearly_location_means
@@ -230,25 +230,23 @@ def layer_grid_arrays(spark: SparkSession, root: str, grids: DataFrame | None =
 
     Absolute layers use the year's grid; deviation layers subtract normals
     over their own baseline.  Baselines are found from the layer table and
-    the normals of all of them come from one aggregate over the grids.
+    the normals of all of them come from one aggregate over the grids.  Nodes
+    become arrays once a year and once a baseline, and layers share these.
     """
     g = grids if grids is not None else stored_grids(spark, root)
     layers = read_table(spark, root, "layers")
-    ly = layer_years(layers)
-    absolute = ly.where(F.col("kind") == "absolute").join(g, "year").select(
-        "layer", "palette", "year", "grid_lat", "grid_lon", F.col("temp_c").alias("value")
-    )
     baselines = layers.where(F.col("kind") == "deviation").select("base_from", "base_to").distinct()
     in_base = g.join(F.broadcast(baselines), F.col("year").between(F.col("base_from"), F.col("base_to")))
-    normal = grid_ops.mean_grid(in_base, ["base_from", "base_to"]).select("base_from", "base_to", "grid_lat", "grid_lon", F.col("temp_c").alias("normal"))
-    deviation = (
-        ly.where(F.col("kind") == "deviation")
-        .join(g, "year")
-        .join(normal, ["base_from", "base_to", "grid_lat", "grid_lon"])
-        .select("layer", "palette", "year", "grid_lat", "grid_lon", (F.col("temp_c") - F.col("normal")).alias("value"))
-    )
-    cells = absolute.unionByName(deviation)
-    arrays = grid_ops.grid_arrays(cells, "value", keys=("layer", "palette", "year"))
+    # The years of a node lie in different tasks, where sums of one value each would take more room than the values.
+    normal = grid_ops.mean_grid(in_base.repartition("grid_lat", "grid_lon"), ["base_from", "base_to"])
+    normals = grid_ops.grid_arrays(normal, keys=("base_from", "base_to")).withColumnRenamed("grid", "normal")
+    normals, few = checked_small(normals.withColumn("kind", F.lit("deviation")), grid_ops.MAX_BROADCAST_GRIDS)
+    shown = layer_years(layers).join(grid_ops.grid_arrays(g), "year")
+    compared = shown.join(F.broadcast(normals) if few else normals, ["kind", "base_from", "base_to"], "left")
+    apart = F.zip_with("grid", "normal", lambda value, usual: value - usual)
+    value = F.when(F.col("kind") == "absolute", F.col("grid")).when(F.col("kind") == "deviation", apart)
+    # A year that shares no node with its normals has no map.
+    arrays = compared.select("layer", "palette", "year", value.alias("grid")).where(F.exists("grid", lambda v: v.isNotNull()))
     scales = palette_scales(read_table(spark, root, "palettes"))
     return arrays.join(scales, "palette", "left").select("layer", "year", "grid", F.coalesce("scale", scale_array([])).alias("scale"))
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from isotherm.functions.parse import utc_date, utc_hour
 from isotherm.operators import grids as grid_ops
 from isotherm.operators import tiles as tile_ops
-from isotherm.plans import jobs
+from isotherm.plans import jobs, map_queries
 from isotherm.plans.grid_queries import grid_normals
 from isotherm.plans.map_queries import layer_tile_pixels
 from isotherm.sources.png import decode_rgba
 from isotherm.sources.sinks import file_writer
+from isotherm.sources.tables import LAYERS_SCHEMA, PALETTES_SCHEMA
 
 TABLES = ["stations", "readings", "palettes", "layers"]
 
@@ -122,6 +123,32 @@ def two_layers(spark, root):
     layers.coalesce(1).write.mode("overwrite").parquet(f"{root}/layers.parquet")
 
 
+def test_layers_share_the_arrays_of_their_years(spark, tmp_path):
+    """Made-up grids of few nodes: layers with an unused, an empty and no baseline, and a year that shares no node with its normals."""
+    root = f"{tmp_path}/tables"
+    layers = [("plain", "p", "absolute", 1999, 2003, 1999, 2000), ("apart", "q", "deviation", 1998, 2003, 1999, 2000), ("later", "p", "deviation", 2000, 2001, 2000, 2001),
+              ("lost", "p", "deviation", 1999, 2001, None, None), ("early", "p", "deviation", 1999, 2001, 1900, 1950), ("other", "p", "other", 1999, 2001, 1999, 2000)]
+    spark.createDataFrame(layers, LAYERS_SCHEMA).write.parquet(f"{root}/layers.parquet")
+    spark.createDataFrame([("p", 1, 0.0, 1, 2, 3)], PALETTES_SCHEMA).write.parquet(f"{root}/palettes.parquet")
+    nodes = {(1999, 90, -180): 1.0, (1999, 90, -179): 2.5, (2000, 90, -180): 4.0, (2001, 90, -179): 7.0, (2001, -89, 179): 9.0, (2002, 0, 0): 3.0}
+    arrays = map_queries.layer_grid_arrays(spark, root, spark.createDataFrame([(*k, v) for k, v in nodes.items()], "year int, grid_lat int, grid_lon int, temp_c double"))
+    got = {(r.layer, r.year): ({i: v for i, v in enumerate(r.grid) if v is not None}, len(r.grid), len(r.scale)) for r in arrays.collect()}
+    first, second, last, middle = 0, 1, 64799, 90 * 360 + 180
+    assert got == {
+        ("plain", 1999): ({first: 1.0, second: 2.5}, 64800, 1),
+        ("plain", 2000): ({first: 4.0}, 64800, 1),
+        ("plain", 2001): ({second: 7.0, last: 9.0}, 64800, 1),
+        ("plain", 2002): ({middle: 3.0}, 64800, 1),
+        ("apart", 1999): ({first: -1.5, second: 0.0}, 64800, 0),
+        ("apart", 2000): ({first: 1.5}, 64800, 0),
+        ("apart", 2001): ({second: 4.5}, 64800, 0),
+        ("later", 2000): ({first: 0.0}, 64800, 1),
+        ("later", 2001): ({second: 0.0, last: 0.0}, 64800, 1),
+    }
+    # Nodes are dealt out by year, not once for each layer.
+    assert "hashpartitioning(layer" not in arrays._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_tiles_that_look_different_are_republished(spark, small, tmp_path):
     root, old, out = small([1999, 2000]), small([1999, 2000], "old"), f"{tmp_path}/out"
     published = dt.datetime(2000, 9, 1, tzinfo=dt.timezone.utc)
