@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from isotherm.functions.color import TILE_ALPHA, Stop, scale_array
 from isotherm.functions.geo import TILE_PIXEL_ZOOM, TILE_SIZE, cell_corners, pow2, tile_lat, tile_lon
 from isotherm.functions.pixels import ramp_argb, read_bilinear
+from isotherm.operators.common import materialize
 
 PIXELS_PER_TILE = TILE_SIZE * TILE_SIZE
 MAX_PYRAMID_ZOOM = 3
@@ -109,16 +110,19 @@ def tile_rasters(
         arrays = arrays.withColumn("scale", scale_array(scale))
     # Layers that show the same grid are drawn together, so that it is interpolated once for all of them.
     arrays = arrays.withColumn("_same", F.xxhash64("grid", *compared))
-    fields = arrays.groupBy("_same").agg(*(F.first(c).alias(c) for c in ("grid", *compared)))
     names = tiles.columns
     wanted = tiles.join(arrays.select(*keys, "_same", "scale"), list(keys)).select(*names, "_same", "scale")
-    most = wanted.groupBy("_same").count().agg(F.max("count"), F.sum("count")).first()
-    if most[0] is None:
-        most = (1, 1)
-    parts = -(-most[0] // TILES_PER_CALL)
-    part = F.pmod(F.xxhash64(*TILE_KEYS), F.lit(parts))
-    calls = wanted.groupBy("_same", part.alias("_part")).agg(F.sort_array(F.collect_list(F.struct(*TILE_KEYS, F.struct(*names).alias("tile"), "scale"))).alias("tiles"))
-    tasks = max(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-most[1] // TILES_PER_CALL))
+    # One short row a grid: the number of calls for its tiles, and the keys of the array that is sent to them.
+    parts = F.ceil(F.count(F.lit(1)) / F.lit(TILES_PER_CALL)).cast("int")
+    shares = materialize(wanted.groupBy("_same").agg(parts.alias("_parts"), F.min(F.struct(*keys)).alias("_sent")))
+    tasks = max(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), shares.agg(F.sum("_parts")).first()[0] or 1)
+    call = ["_same", "_part"]
+    dealt = wanted.join(F.broadcast(shares), "_same").withColumn("_part", F.pmod(F.xxhash64(*TILE_KEYS), F.col("_parts")).cast("int"))
+    tile = F.struct(*TILE_KEYS, F.struct(*names).alias("tile"), "scale")
+    calls = dealt.repartition(tasks, *call).groupBy(*call).agg(F.sort_array(F.collect_list(tile)).alias("tiles"))
+    sent = arrays.join(F.broadcast(shares), "_same").where(F.struct(*keys) == F.col("_sent"))
+    sent = sent.select("_same", "grid", *compared, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+    fields = sent.repartition(tasks, *call).groupBy(*call).agg(*(F.first(c).alias(c) for c in ("grid", *compared)))
     schema = T.StructType([*(tiles.schema[c] for c in names), T.StructField("argb", T.ArrayType(T.IntegerType()))])
     if compared:
         schema = schema.add("changed", "long")
@@ -131,7 +135,7 @@ def tile_rasters(
                 for low in range(0, len(tiles), TILES_PER_BATCH):
                     yield _drawn(tiles[low : low + TILES_PER_BATCH], nodes, alpha, schema.names)
 
-    return calls.join(fields, "_same").repartition(tasks).select("grid", *compared, "tiles").mapInArrow(draw, schema)
+    return calls.join(fields, call).select("grid", *compared, "tiles").mapInArrow(draw, schema)
 
 
 def _drawn(tiles: pa.StructArray, nodes: list[pa.Array | None], alpha: int, names: list[str]) -> pa.RecordBatch:

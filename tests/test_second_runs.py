@@ -93,6 +93,24 @@ def test_many_grids_render_like_few(spark, monkeypatch):
     assert colors() == few == [(0, 0, 0, 0, 65536), (1, 70, 35, 18, 65536), (2, 140, 70, 35, 65536), (3, 200, 100, 50, 65536), (4, 200, 100, 50, 65536)]
 
 
+def test_a_grid_is_sent_once_to_each_call_for_its_tiles(spark, monkeypatch):
+    """One grid with most tiles, two years with the same grid, a year listed twice, one without tiles and tiles without a grid."""
+    monkeypatch.setattr(tile_ops, "TILES_PER_CALL", 2)
+    value = {0: 10.0, 1: 20.0, 2: 30.0, 3: 30.0, 4: 40.0}
+    rows = [(year, v, [(0.0, 0, 0, 0), (100.0, 100, 0, 0)]) for year, v in value.items()] + [(1, 20.0, [(0.0, 0, 0, 7)])]
+    arrays = spark.createDataFrame(rows, "year int, v double, scale array<struct<threshold:double,red:int,green:int,blue:int>>")
+    arrays = jobs.materialize(arrays.select("year", F.array_repeat("v", 64800).alias("grid"), "scale"))
+    wanted = [(0, 4, x, 3) for x in range(11)] + [(0, 4, 3, 3), (1, 0, 0, 0), (2, 1, 1, 0), (3, 1, 1, 0), (3, 1, 0, 0), (9, 0, 0, 0), (None, 0, 0, 0)]
+    rasters = tile_ops.tile_rasters(spark.createDataFrame(wanted, "year int, zoom int, x int, y int"), arrays)
+    got = sorted((r.year, r.zoom, r.x, r.y, *r.colors) for r in rasters.select("year", "zoom", "x", "y", F.array_distinct("argb").alias("colors")).collect())
+    color = lambda red, blue=0: (127 << 24) + (red << 16) + blue
+    expected = [(*t, color(int(value[t[0]]))) for t in wanted if t[0] in value] + [(1, 0, 0, 0, color(0, 7))]
+    assert got == sorted(expected)
+    # No grid moves again once it has met its tiles.
+    assert "RoundRobinPartitioning" not in rasters._jdf.queryExecution().executedPlan().toString()
+    assert tile_ops.tile_rasters(spark.createDataFrame([(9, 0, 0, 0)], "year int, zoom int, x int, y int"), arrays).count() == 0
+
+
 def test_files_go_where_their_address_says(tmp_path):
     file_writer(f"file://{tmp_path}/a")("b/c.png", b"x")
     assert (tmp_path / "a/b/c.png").read_bytes() == b"x"
